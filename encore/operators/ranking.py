@@ -28,7 +28,7 @@ def with_row_index(df: DataFrame, name: str = "row_index", start: int | Column =
     # one row per partition: bounded by the partition count, safe to broadcast
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
-    start_col = start if isinstance(start, Column) else F.lit(start)
+    start_col = start if isinstance(start, Column) else F.lit(start).cast("bigint")
     pos = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), _POS_BITS)
     out = tagged.join(F.broadcast(offsets), "_pid").withColumn(
         name, (start_col + F.col("_off") + pos).cast("bigint"))

@@ -1,0 +1,156 @@
+"""Versioned tables on plain Parquet: a base snapshot, an append-only change log and
+a commit log.
+
+Each write is one version. The change log (``changes/``, partitioned by
+``_commit_version``) holds the rows a version inserted, deleted or updated (pre- and
+post-images); ``commits/`` holds one row per version with its time, operation and
+column list; ``base/`` holds the rows of version 0. A version is rebuilt by counting,
+per distinct row, base rows and adding rows minus removing rows up to it
+(:func:`encore.operators.changes.as_of_version`). While no version removed anything,
+the state is just the base plus the added rows, with no shuffle.
+
+Every write goes to a folder of its own, so readers never see a half-written version
+and a retried task cannot change a committed one.
+"""
+
+from __future__ import annotations
+
+from datetime import datetime, timezone
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from encore.operators import changes as C
+
+COMMIT_SCHEMA = ("_commit_version BIGINT, _commit_timestamp TIMESTAMP, operation STRING, "
+                 "columns ARRAY<STRING>")
+
+
+def _now() -> datetime:
+    return datetime.now(timezone.utc).replace(microsecond=0)
+
+
+class VersionedTable:
+    """A table whose every write is a readable version."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    # ------------------------------------------------------------ storage
+    @property
+    def _changes(self) -> str:
+        return f"{self.root}/changes"
+
+    @property
+    def _commits(self) -> str:
+        return f"{self.root}/commits"
+
+    @property
+    def _base(self) -> str:
+        return f"{self.root}/base"
+
+    @classmethod
+    def create(cls, spark: SparkSession, root: str, df: DataFrame, operation: str = "CREATE",
+               timestamp: datetime | None = None) -> "VersionedTable":
+        """Store ``df`` as version 0."""
+        t = cls(spark, root)
+        df.write.mode("errorifexists").parquet(t._base)
+        t._write_commit(0, operation, df.columns, timestamp)
+        return t
+
+    def _write_commit(self, version: int, operation: str, columns: list[str],
+                      timestamp: datetime | None) -> None:
+        row = [(version, timestamp or _now(), operation, list(columns))]
+        self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1) \
+            .write.mode("append").parquet(f"{self._commits}")
+
+    def commits(self) -> DataFrame:
+        return self.spark.read.parquet(self._commits)
+
+    def version(self) -> int:
+        return int(self.commits().agg(F.max("_commit_version")).first()[0])
+
+    def columns(self, version: int | None = None) -> list[str]:
+        v = self.version() if version is None else version
+        row = self.commits().where(F.col("_commit_version") == v).first()
+        if row is None:
+            raise ValueError(f"no version {v}")
+        return list(row["columns"])
+
+    def history(self) -> DataFrame:
+        """Every change row, version 0's rows as inserts; later columns read NULL earlier."""
+        commits = self.commits().select(C.VERSION, C.TIMESTAMP)
+        base = self.spark.read.parquet(self._base).withColumn(C.CHANGE_TYPE, F.lit("insert")) \
+            .withColumn(C.VERSION, F.lit(0).cast("bigint"))
+        base = base.join(F.broadcast(commits), C.VERSION)  # one row per version
+        try:
+            log = self.spark.read.option("mergeSchema", "true").parquet(self._changes)
+        except Exception as err:  # no version has changed rows yet
+            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+                raise
+            return base
+        log = log.join(F.broadcast(commits), C.VERSION)
+        return base.unionByName(log, allowMissingColumns=True)
+
+    # ------------------------------------------------------------ reading
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows as they stood at ``version`` (latest by default), with that version's columns."""
+        v = self.version() if version is None else version
+        cols = self.columns(v)
+        h = self.history().where(F.col(C.VERSION) <= v)
+        if h.where(F.col(C.CHANGE_TYPE).isin(*C.REMOVES)).limit(1).count() == 0:
+            return h.where(F.col(C.CHANGE_TYPE).isin(*C.ADDS)).select(*cols)
+        return C.as_of_version(h, v, cols)
+
+    def summary(self) -> DataFrame:
+        """One row per version: time, operation and rows inserted, updated and deleted."""
+        counts = C.history_summary(self.history()).drop(C.TIMESTAMP)
+        return (self.commits().join(counts, C.VERSION, "left")
+                .select(C.VERSION, C.TIMESTAMP, "operation",
+                        *[F.coalesce(F.col(c), F.lit(0)).alias(c)
+                          for c in ("rows_inserted", "rows_updated", "rows_deleted")])
+                .orderBy(C.VERSION))
+
+    # ------------------------------------------------------------ writing
+    def commit(self, change_rows: DataFrame, operation: str, columns: list[str] | None = None,
+               timestamp: datetime | None = None) -> int:
+        """Append ``change_rows`` (data columns plus ``_change_type``) as the next version."""
+        v = self.version() + 1
+        cols = columns or self.columns()
+        data_cols = [c for c in change_rows.columns if c not in C.META]
+        (change_rows.select(*data_cols, C.CHANGE_TYPE)
+         .withColumn(C.VERSION, F.lit(v).cast("bigint"))
+         .write.mode("append").partitionBy(C.VERSION).parquet(self._changes))
+        self._write_commit(v, operation, cols, timestamp)
+        return v
+
+    def insert(self, rows: DataFrame, timestamp: datetime | None = None) -> int:
+        cur = self.columns()
+        return self.commit(C.with_change(rows.select(*cur), "insert"), "WRITE", cur, timestamp)
+
+    def delete_where(self, cond: Column, timestamp: datetime | None = None) -> int:
+        _, removed = C.delete_where(self.read(), cond)
+        return self.commit(C.with_change(removed, "delete"), "DELETE", None, timestamp)
+
+    def update_where(self, cond: Column, values: dict[str, Column], timestamp: datetime | None = None) -> int:
+        _, pre, post = C.update_where(self.read(), cond, values)
+        rows = C.with_change(pre, "update_preimage").unionByName(C.with_change(post, "update_postimage"))
+        return self.commit(rows, "UPDATE", None, timestamp)
+
+    def upsert(self, source: DataFrame, keys: list[str], timestamp: datetime | None = None) -> int:
+        _, rows = C.upsert(self.read(), source, keys)
+        return self.commit(rows, "MERGE", None, timestamp)
+
+    def append_evolving(self, rows: DataFrame, timestamp: datetime | None = None) -> int:
+        cols = self.columns() + [c for c in rows.columns if c not in self.columns()]
+        return self.commit(C.with_change(rows, "insert"), "WRITE", cols, timestamp)
+
+    def restore(self, version: int, timestamp: datetime | None = None) -> int:
+        cur = self.version()
+        cols_now = self.columns(cur)
+        h = self.history()
+        all_cols = [c for c in h.columns if c not in C.META]
+        rows = C.snapshot_diff(h.where(F.col(C.VERSION) <= cur), cur, version, all_cols) \
+            .select(*[c for c in all_cols if c in cols_now or c in self.columns(version)], C.CHANGE_TYPE)
+        return self.commit(rows, f"RESTORE {version}", self.columns(version), timestamp)
