@@ -36,6 +36,35 @@ class Feed:
         """One row per key: greatest on ``order``, NULL losing, ties on the other columns."""
         return latest_by_key(df.select(*self.columns), self.keys, self.order)
 
+    def reduce_with(self, df: DataFrame, extra_order: list[str]) -> DataFrame:
+        """Like :meth:`reduce`, keeping ``df``'s columns, with ``extra_order`` breaking ties."""
+        return latest_by_key(df, self.keys, self.order + extra_order)
+
+    def diff(self, state: DataFrame, batch: DataFrame) -> DataFrame:
+        """Change rows from merging reduced ``batch`` rows into ``state`` (one row per key
+        each): a new key is an insert; a key whose batch row beats the state row gives an
+        update pre-image and post-image; otherwise nothing changes. Keys match NULL to NULL."""
+        cols = self.columns
+        ranked = self.order + [c for c in cols if c not in self.keys and c not in self.order]
+        b = batch.select(*[F.col(c).alias(f"_b_{c}") for c in cols])
+        s = state.select(*cols, F.lit(True).alias("_s_in"))
+        cond = None
+        for k in self.keys:
+            e = F.col(k).eqNullSafe(F.col(f"_b_{k}"))
+            cond = e if cond is None else cond & e
+        j = b.join(s, cond, "left")
+        b_rank = F.struct(*[F.col(f"_b_{c}").alias(f"f{i}") for i, c in enumerate(ranked)])
+        s_rank = F.struct(*[F.col(c).alias(f"f{i}") for i, c in enumerate(ranked)])
+        present = F.coalesce(F.col("_s_in"), F.lit(False))
+        new_rows = j.select(*[F.col(f"_b_{c}").alias(c) for c in cols], present.alias("_p"),
+                            (b_rank > s_rank).alias("_wins"))
+        olds = j.where(present & (b_rank > s_rank)).select(*cols)
+        inserts = new_rows.where(~F.col("_p")).select(*cols).withColumn("_change_type", F.lit("insert"))
+        posts = new_rows.where(F.col("_p") & F.col("_wins")).select(*cols) \
+            .withColumn("_change_type", F.lit("update_postimage"))
+        pres = olds.withColumn("_change_type", F.lit("update_preimage"))
+        return inserts.unionByName(pres).unionByName(posts)
+
     def silver(self, df: DataFrame, load_time: Column | None = None) -> DataFrame:
         out = self.reduce(self.clean(df))
         return out.withColumn("etl_timestamp", load_time if load_time is not None else F.current_timestamp())
