@@ -455,3 +455,40 @@ def listening_by_gender_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sample_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sample_rows(*_tables(spark, tables_dir, "member_transactions"))
+
+
+# ---------------------------------------------------------------- churn segments
+
+
+def churn_by_segment(labels: DataFrame, members: DataFrame) -> DataFrame:
+    """Churn share per city and sign-up channel, over every label of a member, using the
+    member's most recently landed record (ties by the profile columns, NULL losing).
+
+    Labels are reduced per member first, so the join carries one row per member."""
+    from encore.plans.history import latest_member_rows
+
+    current = latest_member_rows(members.where(F.col("msno").isNotNull())).select("msno", "city", "registered_via")
+    per = (labels.where(F.col("msno").isNotNull() & F.col("is_churn").isNotNull())
+           .groupBy("msno").agg(F.count(F.lit(1)).alias("_n"), F.sum("is_churn").alias("_c")))
+    return (per.join(current, "msno").groupBy("city", "registered_via")
+            .agg(F.sum("_n").cast("bigint").alias("labelled"), F.sum("_c").cast("bigint").alias("churned"))
+            .withColumn("churn_rate", F.col("churned") / F.col("labelled")))
+
+
+def churn_by_segment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return churn_by_segment(*_tables(spark, tables_dir, "churn_labels", "subscribers"))
+
+
+CHURN_BY_SEGMENT_SQL = """
+WITH cur AS (
+  SELECT msno, city, registered_via FROM (
+    SELECT *, row_number() OVER (PARTITION BY msno ORDER BY landed_at DESC NULLS LAST,
+        registration_init_time DESC NULLS LAST, city DESC NULLS LAST, bd DESC NULLS LAST,
+        gender DESC NULLS LAST, registered_via DESC NULLS LAST) AS rn
+    FROM subscribers WHERE msno IS NOT NULL) WHERE rn = 1)
+SELECT cur.city, cur.registered_via, count(*)::BIGINT AS labelled, sum(c.is_churn)::BIGINT AS churned,
+       sum(c.is_churn) / count(*)::DOUBLE AS churn_rate
+FROM churn_labels c JOIN cur ON c.msno = cur.msno
+WHERE c.is_churn IS NOT NULL
+GROUP BY 1, 2
+"""

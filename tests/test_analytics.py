@@ -23,6 +23,7 @@ CASES = [
     ("listening_histogram", A.listening_histogram_job, A.LISTENING_HISTOGRAM_SQL),
     ("tenure_vs_listening", A.tenure_vs_listening_job, A.TENURE_VS_LISTENING_SQL),
     ("listening_by_gender", A.listening_by_gender_job, A.LISTENING_BY_GENDER_SQL),
+    ("churn_by_segment", A.churn_by_segment_job, A.CHURN_BY_SEGMENT_SQL),
 ]
 
 
