@@ -36,6 +36,9 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # commits this object wrote or read: version -> column list (the log stays the truth)
+        self._known: dict[int, list[str]] = {}
+        self._has_removals: bool | None = None
 
     # ------------------------------------------------------------ storage
     @property
@@ -56,6 +59,7 @@ class VersionedTable:
         """Store ``df`` as version 0."""
         t = cls(spark, root)
         df.write.mode("errorifexists").parquet(t._base)
+        t._has_removals = False
         t._write_commit(0, operation, df.columns, timestamp)
         return t
 
@@ -64,19 +68,27 @@ class VersionedTable:
         row = [(version, timestamp or _now(), operation, list(columns))]
         self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1) \
             .write.mode("append").parquet(f"{self._commits}")
+        self._known[version] = list(columns)
 
     def commits(self) -> DataFrame:
         return self.spark.read.parquet(self._commits)
 
+    def _load_commits(self) -> None:
+        for r in self.commits().select(C.VERSION, "columns").collect():  # one row per version
+            self._known[int(r[0])] = list(r[1])
+
     def version(self) -> int:
-        return int(self.commits().agg(F.max("_commit_version")).first()[0])
+        if not self._known:
+            self._load_commits()
+        return max(self._known)
 
     def columns(self, version: int | None = None) -> list[str]:
         v = self.version() if version is None else version
-        row = self.commits().where(F.col("_commit_version") == v).first()
-        if row is None:
+        if v not in self._known:
+            self._load_commits()
+        if v not in self._known:
             raise ValueError(f"no version {v}")
-        return list(row["columns"])
+        return list(self._known[v])
 
     def history(self) -> DataFrame:
         """Every change row, version 0's rows as inserts; later columns read NULL earlier."""
@@ -99,7 +111,9 @@ class VersionedTable:
         v = self.version() if version is None else version
         cols = self.columns(v)
         h = self.history().where(F.col(C.VERSION) <= v)
-        if h.where(F.col(C.CHANGE_TYPE).isin(*C.REMOVES)).limit(1).count() == 0:
+        if self._has_removals is False or (
+                self._has_removals is None
+                and h.where(F.col(C.CHANGE_TYPE).isin(*C.REMOVES)).limit(1).count() == 0):
             return h.where(F.col(C.CHANGE_TYPE).isin(*C.ADDS)).select(*cols)
         return C.as_of_version(h, v, cols)
 
@@ -122,6 +136,7 @@ class VersionedTable:
         (change_rows.select(*data_cols, C.CHANGE_TYPE)
          .withColumn(C.VERSION, F.lit(v).cast("bigint"))
          .write.mode("append").partitionBy(C.VERSION).parquet(self._changes))
+        self._has_removals = None  # the new version may remove rows
         self._write_commit(v, operation, cols, timestamp)
         return v
 
