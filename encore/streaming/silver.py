@@ -5,7 +5,8 @@ reduced to one row per key by the feed's total order, compared with the state bu
 from earlier batches, and written in one append: the reduced rows, the change rows it
 causes (insert, or update pre- and post-image when a key's winning row changes) and the
 rule counts, tagged with the batch id and a write id. The table is the keyed reduction
-of all stored batch rows. Because the reduction is a maximum under a total order,
+of all stored batch rows; a batch compares itself only with the stored rows of its own
+keys (a semi join), so its work grows with the batch, not the table. Because the reduction is a maximum under a total order,
 neither arrival order nor a replayed batch changes the table; a replayed batch's second
 write is ignored by taking one write id per batch id.
 """
@@ -38,14 +39,23 @@ def _store_rows(spark: SparkSession, store: str) -> DataFrame | None:
     return df.join(F.broadcast(first), [BATCH, WRITE])
 
 
-def read_silver(spark: SparkSession, store: str, feed: Feed, before_batch: int | None = None) -> DataFrame | None:
-    """The silver table: one row per key over every stored batch (or those before one)."""
+def read_silver(spark: SparkSession, store: str, feed: Feed, before_batch: int | None = None,
+                keys: DataFrame | None = None) -> DataFrame | None:
+    """The silver table: one row per key over every stored batch (or those before one),
+    optionally only for the ``keys`` given (NULL key parts match NULL)."""
     rows = _store_rows(spark, store)
     if rows is None:
         return None
     rows = rows.where(F.col(KIND) == "row")
     if before_batch is not None:
         rows = rows.where(F.col(BATCH) < before_batch)
+    if keys is not None:
+        k = keys.select(*[F.col(c).alias(f"_k_{c}") for c in feed.keys]).distinct()
+        cond = None
+        for c in feed.keys:
+            e = F.col(c).eqNullSafe(F.col(f"_k_{c}"))
+            cond = e if cond is None else cond & e
+        rows = rows.join(k, cond, "left_semi")
     cols = feed.columns + ["etl_timestamp"]
     # ties on the data columns go to the earliest load time
     ordered = rows.select(*cols, (-F.unix_micros("etl_timestamp")).alias("_first"))
@@ -89,7 +99,8 @@ def process_batch(spark: SparkSession, feed: Feed, store: str, batch: DataFrame,
 
         reduced = feed.reduce(prepared.where(~failed_any)).withColumn("etl_timestamp", F.current_timestamp())
         reduced = reduced.checkpoint(eager=True)
-        state = read_silver(spark, store, feed, before_batch=batch_id)
+        # only keys of this batch can change: reduce just their stored rows
+        state = read_silver(spark, store, feed, before_batch=batch_id, keys=reduced.select(*feed.keys))
         if state is None:
             changes = reduced.select(*feed.columns).withColumn(CHANGE_TYPE, F.lit("insert"))
         else:
