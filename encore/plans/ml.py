@@ -180,7 +180,7 @@ def train_churn_model(spark: SparkSession, tables_dir: str, model_path: str,
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
     model = build_pipeline(train, classifier or default_classifier()).fit(train)
-    model.write().overwrite().save(f"{model_path}/model")
+    model.write().save(f"{model_path}/model")
     m = evaluate(model, test)
     out = spark.createDataFrame([(m["test_rows"], m["weighted_f1"], m["churn_f1"], m["majority_f1"])],
                                 "test_rows BIGINT, weighted_f1 DOUBLE, churn_f1 DOUBLE, majority_f1 DOUBLE")
@@ -221,7 +221,7 @@ def select_classifier(spark: SparkSession, tables_dir: str, model_path: str,
         tried.append((name, str(params), m["weighted_f1"], m["churn_f1"], time.monotonic() - t0))
         if best is None or m["weighted_f1"] > best[1]:
             best = (name, m["weighted_f1"], model)
-    best[2].write().overwrite().save(f"{model_path}/model")
+    best[2].write().save(f"{model_path}/model")
     rows = [(n, p, f, c, s, n == best[0]) for n, p, f, c, s in tried]
     return spark.createDataFrame(rows, "candidate STRING, params STRING, weighted_f1 DOUBLE, "
                                        "churn_f1 DOUBLE, fit_seconds DOUBLE, chosen BOOLEAN")
