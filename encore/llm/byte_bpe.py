@@ -1,15 +1,17 @@
 """Byte-level BPE encoding and decoding.
 
-Text repeats its words, so each slice of rows is turned into its distinct words and, for each
-document, the places of its words in that list. Spark then encodes the distinct words alone: a
-fold over each word's byte tokens merges the adjacent pair of the lowest rank until none is
-left. Encoding needs no shuffle.
+Text repeats its words, so each task lists its distinct words and turns every document into
+the places of its words in that list. Spark then encodes the distinct words alone: a fold over
+each word's byte tokens merges the adjacent pair of the lowest rank until none is left.
+Encoding needs no shuffle.
 """
 
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +23,14 @@ from encore.llm.words import replace_text, slices, texts
 
 #: How text is split before merging: contractions, letters, numbers, other signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Text per slice. Larger slices repeat more words, smaller ones need less memory.
-SLICE_BYTES = 8_000_000
-_NONE = 2**31 - 1
+#: Distinct words that a task holds before it starts a new list.
+LISTED_WORDS = 300_000
+
+#: Bits of a token in packed numbers, the rank that stands for no merge, and the places in the
+#: rank map, which may be filled by half.
+_BITS = 20
+_NONE = 2**19
+_SLOTS = 300_007
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -50,57 +57,92 @@ class _Places(dict):
         return places
 
 
-def _index(documents: list[str], pattern) -> tuple[list[str], list[bytes]]:
-    """The distinct words of the documents, and each document's words as packed places."""
-    words: dict[str, int] = {}
+class _Words:
+    """The distinct words met so far."""
+
+    def __init__(self, pattern):
+        self.pattern, self.places = pattern, {}
+        self.first, self.later = _Places(self._split, ""), _Places(self._split, " ")
 
-    def split(text: str) -> bytes:
-        return np.array([words.setdefault(w, len(words)) for w in pattern.findall(text)], "<i4").tobytes()
+    def _split(self, text: str) -> bytes:
+        places = self.places
+        return array("i", [places.setdefault(word, len(places)) for word in self.pattern.findall(text)]).tobytes()
 
-    first, later, rows = _Places(split, ""), _Places(split, " "), []
-    for text in documents:
+    def index(self, text: str) -> bytes:
+        """The places of a text's words, packed."""
         head, *rest = text.split(" ")
         try:
-            rows.append((first[head] if head else b"") + b"".join(map(later.__getitem__, rest)))
+            return (self.first[head] if head else b"") + b"".join(map(self.later.__getitem__, rest))
         except _Irregular:
-            rows.append(split(text))
-    return list(words), rows
+            return self._split(text)
+
 
+def _slots(pair: Column | int) -> tuple:
+    """The two places in the rank map where a pair of tokens may be."""
+    return pair % _SLOTS, pair % 250_007
 
-def _rank_table(ranks: dict[bytes, int]) -> tuple[Column, int]:
-    """A literal rank map in buckets: token pair, as one number, to the merged token.
 
-    Spark looks a key up by going through a map, so the map is cut into many small ones.
+def _rank_map(ranks: dict[bytes, int]) -> Column:
+    """A literal map from token pairs to the tokens they merge into.
+
+    Spark goes through a map key by key, so this one is a hash table in an array: each pair,
+    with its token, lies in one of two places.
     """
-    pairs = [(ranks[token[:i]] << 32 | ranks[token[i:]], rank) for token, rank in ranks.items()
-             for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks]
-    size = max(1, len(pairs))
-    buckets: list[list[str]] = [[] for _ in range(size)]
-    for pair, rank in pairs:
-        buckets[pair % 2_147_483_629 % size].append(f'"{pair}":{rank}')
-    text = "[" + ",".join("{" + ",".join(bucket) + "}" for bucket in buckets) + "]"
-    return F.from_json(F.lit(text), "array<map<string,int>>").cast("array<map<bigint,int>>"), size
+    table: list[int] = [-1] * _SLOTS
+    for token, rank in ranks.items():
+        for i in range(1, len(token)):
+            if token[:i] not in ranks or token[i:] not in ranks:
+                continue
+            entry = (ranks[token[:i]] << _BITS | ranks[token[i:]]) << _BITS | rank
+            place = _slots(entry >> _BITS)[0]
+            for _ in range(10_000):  # whoever lies there moves to its other place
+                entry, table[place] = table[place], entry
+                if entry < 0:
+                    break
+                place = sum(_slots(entry >> _BITS)) - place
+            else:
+                raise ValueError("the vocabulary has too many token pairs")
+    return F.split(F.lit(",".join(map(str, table))), ",").cast("array<bigint>")
 
 
 def merge(tokens: Column, ranks: dict[bytes, int]) -> Column:
-    """Fold the ranked merges over an array of byte tokens."""
-    table, size = _rank_table(ranks)
+    """Fold the ranked merges over an array of byte tokens.
+
+    While folding, each element holds a token and, above it, the rank of its pair with the next
+    one. The least element is then the next pair to merge, and a merge changes two ranks.
+    """
+    table = _rank_map(ranks)
+
+    def link(left: Column, right: Column) -> Column:
+        """The left token under the rank of the pair; a rank of 2**19 or more means none."""
+        pair = F.shiftleft(left, _BITS).bitwiseOR(right)
+        first, second = (F.abs(F.get(table, place.cast("int")) - F.shiftleft(pair, _BITS)) for place in _slots(pair))
+        rank = F.coalesce(F.least(first, second, F.lit(_NONE)), F.lit(_NONE))
+        return F.shiftleft(rank, _BITS).bitwiseOR(left)
+
+    def token(element: Column) -> Column:
+        return element.bitwiseAND((1 << _BITS) - 1)
+
+    def join(acc: Column, least: Column) -> Column:
+        merged = F.shiftright(least, _BITS)
+
+        def at(place: Column) -> Column:
+            before = F.slice(acc, F.greatest(place - 1, F.lit(1)), F.when(place > 1, 1).otherwise(0))
+            return F.concat(F.slice(acc, F.lit(1), F.greatest(place - 2, F.lit(0))),
+                            F.transform(before, lambda e: link(token(e), merged)),
+                            F.array(link(merged, token(F.get(acc, place + 1)))),
+                            F.slice(acc, place + 2, F.size(acc)))
 
-    def rank(left: Column, right: Column) -> Column:
-        pair = F.shiftleft(left.cast("long"), 32).bitwiseOR(right.cast("long"))
-        return F.coalesce(F.try_element_at(F.get(table, (pair % 2_147_483_629 % size).cast("int")), pair),
-                          F.lit(_NONE))
+        return F.transform(F.array(F.array_position(acc, least).cast("int")), at)[0]
 
     def step(acc: Column, _: Column) -> Column:
-        found = F.zip_with(acc, F.slice(acc, F.lit(2), F.size(acc)), rank)
-        merged = F.transform(F.array(found), lambda r: F.transform(
-            F.array(F.array_min(r)), lambda least: F.when(least == _NONE, acc).otherwise(F.concat(
-                F.slice(acc, F.lit(1), F.array_position(r, least).cast("int") - 1), F.array(least),
-                F.slice(acc, F.array_position(r, least).cast("int") + 2, F.size(acc)))))[0])
-        return merged[0]
+        return F.transform(F.array(F.array_min(acc)), lambda least: F.when(
+            least >= _NONE << _BITS, acc).otherwise(join(acc, least)))[0]
 
-    return F.when(F.size(tokens) < 2, tokens).otherwise(
-        F.aggregate(F.sequence(F.lit(2), F.size(tokens)), tokens, step))
+    longs = tokens.cast("array<bigint>")
+    linked = F.zip_with(longs, F.slice(longs, F.lit(2), F.size(longs)), link)
+    folded = F.aggregate(F.sequence(F.lit(2), F.size(tokens)), linked, step)
+    return F.when(F.size(tokens) < 2, tokens).otherwise(F.transform(folded, lambda e: token(e).cast("int")))
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text",
@@ -110,38 +152,46 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text",
     Each match of ``pattern`` is encoded by itself; special tokens are ordinary text. Null and
     empty texts have no ids.
     """
+    if max(ranks.values()) >= _NONE:
+        raise ValueError(f"ranks must be below {_NONE}")
     kept = [f for f in docs.schema if f.name != text_col]
     row = ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in kept) or "none: int"
     bytes_ = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = regex.compile(pattern)
-        for batch in slices(batches, text_col, SLICE_BYTES):
-            words, places = _index(texts(batch, text_col), split)
-            encoded = [word.encode() for word in words]
+        words = _Words(split)
+        for batch in slices(batches, text_col):
+            if len(words.places) > LISTED_WORDS:
+                words = _Words(split)
+            listed = len(words.places)
+            places = [words.index(text) for text in texts(batch, text_col)]
+            encoded = [word.encode() for word in islice(words.places, listed, None)]
             tokens = bytes_[np.frombuffer(b"".join(encoded), np.uint8)]
             ends = np.cumsum([0, *map(len, encoded)])
             rows = pa.StructArray.from_arrays(
                 [batch.column(f.name) for f in kept] or [pa.nulls(batch.num_rows, pa.int32())],
                 names=[f.name for f in kept] or ["none"])
             yield pa.RecordBatch.from_arrays(
-                [_one(rows), _one(pa.array(places, pa.binary())),
+                [_one(rows), _one(pa.array(places, pa.binary())), pa.array([listed], pa.int32()),
                  _one(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens, pa.int32())))],
-                names=["rows", "places", "words"])
+                names=["rows", "places", "listed", "words"])
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packed: list[bytes] = []
         for batch in batches:
             for i in range(batch.num_rows):
                 rows, places, words = (batch.column(name)[i].values for name in ("rows", "places", "words"))
                 tokens = words.flatten().to_numpy().astype("<u4").tobytes()
                 ends = np.cumsum(np.concatenate([[0], words.value_lengths().to_numpy()])) * 4
-                packed = [tokens[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
-                ids = [b"".join(map(packed.__getitem__, np.frombuffer(p, "<i4").tolist())) for p in places.to_pylist()]
+                del packed[batch.column("listed")[i].as_py():]
+                packed += [tokens[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
+                ids = [b"".join(map(packed.__getitem__, memoryview(p).cast("i"))) for p in places.to_pylist()]
                 yield pa.RecordBatch.from_arrays(
                     [rows.field(f.name) for f in kept] + [pa.array(ids, pa.binary())],
                     names=[f.name for f in kept] + ["token_ids"])
 
-    indexed = docs.mapInArrow(index, f"rows array<struct<{row}>>, places array<binary>, words array<array<int>>")
+    indexed = docs.mapInArrow(index, f"rows array<struct<{row}>>, places array<binary>, listed int, words array<array<int>>")
     merged = indexed.withColumn("words", F.transform("words", lambda word: merge(word, ranks)))
     columns = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in kept)
     return merged.mapInArrow(collect, f"{columns}token_ids binary")
@@ -160,8 +210,8 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "token_id
     pieces = {rank: token for token, rank in ranks.items()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, ids_col, SLICE_BYTES):
-            found = [b"".join(map(pieces.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
+        for batch in slices(batches, ids_col):
+            found = [b"".join(map(pieces.__getitem__, memoryview(ids or b"").cast("I")))
                      for ids in batch.column(ids_col).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.binary())],
                                              names=[*batch.schema.names, "decoded"])

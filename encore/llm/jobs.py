@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import byte_bpe, decontaminate, exact_dedup, language_id, simhash, token_files
+from encore.llm import byte_bpe, decontaminate, exact_dedup, language_id, simhash, surrogates, token_files
 from encore.session import new_workspace
 from encore.sources.tables import load
 
@@ -67,3 +67,9 @@ def encode_bytes(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None
     return byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def pseudonymise(spark: SparkSession, tables_dir: str, key: str = "encore") -> DataFrame:
+    """All documents with surrogates in place of personal data."""
+    docs = load(spark, tables_dir, "documents").select("doc_id", "text")
+    return surrogates.replace_personal_data(docs, key)
