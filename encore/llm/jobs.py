@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import byte_bpe, decontaminate, exact_dedup, language_id, simhash, surrogates, token_files
+from encore.llm import byte_bpe, decontaminate, exact_dedup, language_id, repeated_text, simhash, surrogates, token_files
 from encore.session import new_workspace
 from encore.sources.tables import load
 
@@ -73,3 +73,9 @@ def pseudonymise(spark: SparkSession, tables_dir: str, key: str = "encore") -> D
     """All documents with surrogates in place of personal data."""
     docs = load(spark, tables_dir, "documents").select("doc_id", "text")
     return surrogates.replace_personal_data(docs, key)
+
+
+def remove_repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that repeat."""
+    return repeated_text.remove_repeats(load(spark, tables_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
