@@ -12,7 +12,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import byte_bpe, decontaminate, exact_dedup, language_id, repeated_text, simhash, surrogates, token_files
+from encore.llm import (
+    byte_bpe,
+    decontaminate,
+    exact_dedup,
+    language_id,
+    repeated_text,
+    simhash,
+    surrogates,
+    token_files,
+    toxicity,
+)
 from encore.session import new_workspace
 from encore.sources.tables import load
 
@@ -79,3 +89,13 @@ def remove_repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without passages of 200 bytes that repeat."""
     return repeated_text.remove_repeats(load(spark, tables_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; the labels of a fifth of them are held out from learning."""
+    docs, labels = load(spark, tables_dir, "documents"), load(spark, tables_dir, "labels")
+    held_out = F.coalesce(_remainder(5) == 0, F.lit(False))
+    known = labels.where(~held_out).select("doc_id", "toxic").where("toxic IS NOT NULL")
+    model = toxicity.train(docs.select("doc_id", "text").join(known, "doc_id"))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

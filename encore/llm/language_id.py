@@ -163,13 +163,14 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
     """Fit and calibrate models on rows with a language; rows without one are left out.
 
     Spark draws about ``texts_per_language`` whole texts of each language, by a hash of the
-    text, and counts their words; the counts of that bounded sample come to the driver.
+    text, and counts their words; the counts of that bounded sample come to the driver. Without
+    labelled texts the model knows no language.
     """
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(
         F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     sizes = {row["lang"]: row["count"] for row in rows.groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("there are no labelled texts to learn from")
+        return Model([], [], [], 0.0, np.zeros((0, 2)))
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, texts_per_language / n)])
     drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
     words = (drawn.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
@@ -210,8 +211,12 @@ def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
     ``score`` is the share of the best language when the cross-entropies per letter are turned
     into probabilities. ``rejected`` marks texts whose cross-entropy lies above the calibrated
     limit of their language; the limit is wider for short texts. Texts that are null or have no
-    letter are ``und`` with score 0, and rejected.
+    letter are ``und`` with score 0, and rejected. A model that knows no language calls every text
+    ``und`` and rejects none.
     """
+    if not model.languages:
+        return docs.select(F.col(id_col), F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"),
+                           F.lit(False).alias("rejected"))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     costs = F.transform("costs", lambda c: c / F.col("letters"))
     best = F.array_min("per_letter")
