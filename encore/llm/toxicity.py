@@ -170,7 +170,7 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
         .groupBy("word").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")))
     both = (F.col("bad") + F.col("good")) / (bad + good)
     excess = (F.col("bad") / bad - F.col("good") / good) / F.sqrt(both * (1 - both * 0.999) * (1 / bad + 1 / good))
-    telling = [row["word"] for row in words.orderBy(excess.desc(), "word").limit(LANDMARKS * 2 // 3).collect()]
+    telling = [row["word"] for row in words.orderBy(excess.desc(), "word").limit(LANDMARKS // 2).collect()]
     common = [row["word"] for row in words.orderBy((F.col("bad") + F.col("good")).desc(), "word").limit(LANDMARKS).collect()]
     marks = telling + [word for word in common if word not in telling][:LANDMARKS - len(telling)]
     if not marks:
