@@ -24,7 +24,7 @@ from encore.llm.words import replace_text, slices, texts
 #: How text is split before merging: contractions, letters, numbers, other signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct words that a task holds before it starts a new list.
-LISTED_WORDS = 300_000
+LISTED_WORDS = 200_000
 
 #: Bits of a token in packed numbers, the rank that stands for no merge, and the places in the
 #: rank map, which may be filled by half.
@@ -161,7 +161,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text",
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = regex.compile(pattern)
         words = _Words(split)
-        for batch in slices(batches, text_col):
+        for batch in slices(batches, text_col, 2_000_000):
             if len(words.places) > LISTED_WORDS:
                 words = _Words(split)
             listed = len(words.places)
