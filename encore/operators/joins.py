@@ -1,79 +1,21 @@
-"""Joins of a large fact side with a keyed dimension that survive hot keys.
+"""Joins of a fact table with a keyed dimension.
 
-The member key is heavily skewed in the listening feed (one member can hold a large
-share of all rows) and dimensions such as the member table grow with the data, so:
-
-* a dimension is broadcast only after its row count was checked against a bound;
-* otherwise hot keys of the fact side are found with one partially aggregated pass,
-  at most ``1 / hot_share`` of them by construction, and their fact rows are spread
-  over ``salt_buckets`` salts while the (few) matching dimension rows are repeated
-  once per salt. Cold keys join as usual. No task receives a whole hot key.
-
-The salt is a hash of the row and its input partition number, so a retried task
-recomputes exactly the same salts and copies of one row are still spread over the
-input partitions they come from.
+These are plain equi-joins. Adaptive execution broadcasts a side that proves small and splits
+the partitions of a hot key by their size, which suits a member with a large share of all rows.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (rows) shipped to every executor.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def _hot_keys(fact: DataFrame, keys: list[str], hot_share: float) -> DataFrame:
-    """Keys holding more than ``hot_share`` of the fact rows: at most 1/hot_share rows."""
-    total = fact.select(F.count(F.lit(1)))
-    present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    counts = fact.where(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.where(F.col("_n") > total.scalar() * F.lit(hot_share)).select(*keys)
-
-
-def salted_join(fact: DataFrame, dim: DataFrame, keys: list[str], how: str = "inner",
-                salt_buckets: int = 32, hot_share: float = 0.001) -> DataFrame:
-    """Equi-join on ``keys`` with hot fact keys split over ``salt_buckets`` tasks."""
-    if how not in ("inner", "left"):
-        raise ValueError("salted_join supports inner and left joins")
-    hot = F.broadcast(_hot_keys(fact, keys, hot_share).withColumn("_hot", F.lit(True)))
-    fact_cols = fact.columns
-    f = fact.join(hot, keys, "left").withColumn(
-        "_salt",
-        F.when(F.col("_hot"),
-               F.pmod(F.xxhash64(*[F.col(c) for c in fact_cols], F.spark_partition_id()),
-                      F.lit(salt_buckets)))
-        .otherwise(F.lit(0)).cast("int")).drop("_hot")
-    d = dim.join(hot, keys, "left").withColumn(
-        "_salt",
-        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
-                  .otherwise(F.array(F.lit(0))))).drop("_hot")
-    return f.join(d, keys + ["_salt"], how).drop("_salt")
-
-
-def dimension_join(fact: DataFrame, dim: DataFrame, keys: list[str] | str, how: str = "inner",
-                   broadcast_max_rows: int = BROADCAST_MAX_ROWS, salt_buckets: int = 32,
-                   hot_share: float = 0.001) -> DataFrame:
-    """Join a fact side with a dimension on equal ``keys`` (NULL never matches).
-
-    Broadcasts the dimension when it has at most ``broadcast_max_rows`` rows (checked
-    with a count), else uses :func:`salted_join`.
-    """
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    if broadcast_max_rows > 0 and dim.limit(broadcast_max_rows + 1).count() <= broadcast_max_rows:
-        return fact.join(F.broadcast(dim), keys, how)
-    return salted_join(fact, dim, keys, how, salt_buckets, hot_share)
-
 
 def lookup_key(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, sk: str,
-               out: str, default: int = 0, **kw) -> DataFrame:
+               out: str, default: int = 0) -> DataFrame:
     """Left-join ``fact`` to ``dim`` on ``fact_key = dim_key`` and add surrogate key
     ``out`` taken from ``dim.sk``, ``default`` when there is no match.
 
     ``dim_key`` must identify the dimension rows, so each fact row appears once.
     """
-    d = dim.select(F.col(dim_key).alias(fact_key), F.col(sk).alias(out))
-    joined = dimension_join(fact, d, [fact_key], "left", **kw)
-    return joined.withColumn(out, F.coalesce(F.col(out), F.lit(default).cast("bigint")))
+    keys = dim.select(F.col(dim_key).alias(fact_key), F.col(sk).alias(out))
+    return fact.join(keys, fact_key, "left").withColumn(out, F.coalesce(F.col(out), F.lit(default).cast("bigint")))

@@ -7,7 +7,6 @@ switch atomically and the job never deletes files it did not make.
 
 from __future__ import annotations
 
-import math
 import uuid
 
 from pyspark import StorageLevel
@@ -32,7 +31,8 @@ def file_count(spark: SparkSession, path: str) -> int:
 
 
 def files_for(total_bytes: int, target_bytes: int = TARGET_FILE_BYTES) -> int:
-    return max(1, math.ceil(total_bytes / target_bytes))
+    """How many files hold the data so that none is smaller than the target, unless all fit in one."""
+    return max(1, total_bytes // target_bytes)
 
 
 def compact(spark: SparkSession, source: str, dest: str, target_bytes: int = TARGET_FILE_BYTES,

@@ -5,8 +5,7 @@ row by the member's number of member rows (the member feed may hold several rows
 member). Where the answer is an aggregate, the large side is first reduced per member
 (map-side partial aggregation, so a hot member costs nothing extra) and the per-member
 partials are then joined with the member rows and summed, which gives the same numbers
-as joining row by row. Row-level answers join through
-:func:`encore.operators.joins.dimension_join`.
+as joining row by row.
 
 Each query has a DuckDB reference statement beside it (``*_SQL``) over views named
 like the tables; the tests compare the two.
@@ -18,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.functions import month_text, parse_day, strict_int
-from encore.operators.joins import dimension_join
 from encore.sources.tables import load
 
 # ---------------------------------------------------------------- row counts
@@ -195,10 +193,10 @@ GROUP BY 1 ORDER BY 1 NULLS FIRST
 # ---------------------------------------------------------------- distributions
 
 
-def payment_distribution(transactions: DataFrame, members: DataFrame, **join_kw) -> DataFrame:
+def payment_distribution(transactions: DataFrame, members: DataFrame) -> DataFrame:
     """One row per (transaction, member row) pair: the member's city and the amount paid."""
     tx = transactions.select("msno", F.col("actual_amount_paid").cast("int").alias("amount_paid"))
-    return dimension_join(tx, members.select("msno", "city"), ["msno"], "inner", **join_kw) \
+    return tx.join(members.select("msno", "city"), ["msno"], "inner") \
         .select("city", "amount_paid")
 
 
@@ -213,11 +211,10 @@ def _listening_time() -> F.Column:
     return F.col("total_secs").try_cast("int")
 
 
-def listening_distribution(logs: DataFrame, members: DataFrame, max_secs: float = 50000,
-                           **join_kw) -> DataFrame:
+def listening_distribution(logs: DataFrame, members: DataFrame, max_secs: float = 50000) -> DataFrame:
     """One row per (log row below ``max_secs``, member row) pair: city and listening time."""
     short = logs.where(F.col("total_secs") < max_secs).select("msno", _listening_time().alias("listening_time"))
-    return dimension_join(short, members.select("msno", "city"), ["msno"], "inner", **join_kw) \
+    return short.join(members.select("msno", "city"), ["msno"], "inner") \
         .select("city", "listening_time")
 
 
@@ -261,15 +258,17 @@ GROUP BY m.city
 """
 
 
-def box_stats_approx(transactions: DataFrame, members: DataFrame, accuracy: int = 10000,
-                     **join_kw) -> DataFrame:
+def box_stats_approx(transactions: DataFrame, members: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Box-plot numbers per city with approximate quartiles (rank error about n / accuracy).
 
     Uses a mergeable quantile sketch, so memory per city stays bounded however many
     distinct amounts a city has; count, minimum and maximum stay exact.
     """
-    rows = payment_distribution(transactions, members, **join_kw).where(F.col("amount_paid").isNotNull())
-    q = F.percentile_approx("amount_paid", [0.25, 0.5, 0.75], accuracy)
+    rows = payment_distribution(transactions, members).where(F.col("amount_paid").isNotNull())
+    # The sketch returns the value at or above a rank. The lower quartile is taken from the other
+    # end, so that in small groups it errs towards the nearest rank as the upper one does.
+    q = F.array(-F.percentile_approx(-F.col("amount_paid"), 0.75, accuracy),
+                F.percentile_approx("amount_paid", 0.5, accuracy), F.percentile_approx("amount_paid", 0.75, accuracy))
     return (rows.groupBy("city")
             .agg(F.count(F.lit(1)).alias("n"), F.min("amount_paid").alias("min_amount"),
                  q.alias("_q"), F.max("amount_paid").alias("max_amount"))

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from encore.functions import parse_day
 from encore.operators import changes as C
-from encore.operators.joins import dimension_join
 from encore.operators.ranking import with_row_index
 from encore.session import new_workspace
 from encore.sources.tables import load, register_table
@@ -73,7 +72,7 @@ def member_features(summary: DataFrame, members: DataFrame) -> DataFrame:
              .withColumn("gender", F.coalesce(F.col("gender"), F.lit("NA"))))
     labels = index_labels(feats, "gender", label="gender").select(
         "gender", F.col("label_index").alias("gender_indexed"))
-    return dimension_join(feats, labels, ["gender"], "inner").select(
+    return feats.join(labels, ["gender"], "inner").select(
         "msno", *SUMMARY_COLUMNS, *MEMBER_ATTRS, "gender_indexed")
 
 
@@ -117,7 +116,7 @@ def churn_data(transactions: DataFrame, labels: DataFrame, members: DataFrame) -
     tx = transactions.select("msno", "payment_method_id", "payment_plan_days", "is_auto_renew",
                              "is_cancel", "membership_expire_date", "actual_amount_paid",
                              "plan_list_price")
-    j = dimension_join(tx, member_side, ["msno"], "inner")
+    j = tx.join(member_side, ["msno"], "inner")
     return j.select(
         "msno", "payment_method_id", "payment_plan_days", "is_auto_renew", "is_cancel", "is_churn",
         F.coalesce(F.col("gender"), F.lit("NA")).alias("gender"),
@@ -140,7 +139,7 @@ def training_set(base: DataFrame, features: DataFrame) -> DataFrame:
     """Churn rows enriched with ten member features looked up on msno (left join); rows
     whose looked-up registration is NULL are dropped, then msno is dropped."""
     lookups = features.select("msno", *LOOKUP_FEATURES)
-    j = dimension_join(base, lookups, ["msno"], "left")
+    j = base.join(lookups, ["msno"], "left")
     cols = [c for c in base.columns if c != "msno"] + LOOKUP_FEATURES
     return j.where(F.col("registration_init_time").isNotNull()).select(*cols)
 
@@ -253,9 +252,6 @@ def member_profile_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 def member_profile_job(spark: SparkSession, tables_dir: str, table_name: str = "member_profile") -> DataFrame:
     """Create the profile table if absent and refresh it by upsert on msno (run twice)."""
     root = new_workspace(spark, "member_profile")
-    if spark.catalog.tableExists(table_name):
-        # this job starts the table afresh in its own workspace; the old files stay
-        spark.sql(f"DROP TABLE {table_name}")
     source = member_profile_frame(spark, tables_dir)
     refresh_profile(spark, table_name, source, root)
     return refresh_profile(spark, table_name, source, root)

@@ -184,7 +184,8 @@ def restore_version_job(spark: SparkSession, tables_dir: str, version: int = 20)
     rows = C.restore(log, version, current, PROFILE_COLUMNS)
     path = f"{new_workspace(spark, 'profile_history')}/appended"
     rows.withColumn(C.TIMESTAMP, F.current_timestamp()).write.partitionBy(C.VERSION).parquet(path)
-    return spark.read.parquet(path).select(*PROFILE_COLUMNS, C.CHANGE_TYPE, C.VERSION)
+    # declared, since the version is a folder name and equal states leave no file to infer from
+    return spark.read.schema(log.select(*PROFILE_COLUMNS, C.CHANGE_TYPE, C.VERSION).schema).parquet(path)
 
 
 def refresh_aggregate_job(spark: SparkSession, tables_dir: str, start: int = 20, end: int = 40) -> DataFrame:

@@ -1,10 +1,8 @@
 """Star schema for reporting: a calendar and a member dimension, transaction and
 listening facts, and summaries over them.
 
-Facts find their member surrogate key by a left join on the natural key; the member
-dimension grows with the data, so the join goes through
-:func:`encore.operators.joins.dimension_join` (count-checked broadcast, else salted hot
-keys). The calendar has one row a day for a fixed range, so it is broadcast.
+Facts find their member surrogate key by a left join on the natural key. The calendar has one
+row a day for a fixed range, so it is broadcast.
 """
 
 from __future__ import annotations
@@ -13,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions import day_key, parse_day, strict_int
-from encore.operators.joins import dimension_join, lookup_key
+from encore.operators.joins import lookup_key
 from encore.operators.quality import holds, rule_counts
 from encore.operators.ranking import with_row_index
 from encore.plans import silver as S
@@ -55,9 +53,9 @@ def dim_member(members_silver: DataFrame) -> DataFrame:
                         "registration_date")
 
 
-def fact_transactions(tx_silver: DataFrame, dim: DataFrame, **join_kw) -> DataFrame:
+def fact_transactions(tx_silver: DataFrame, dim: DataFrame) -> DataFrame:
     """Transaction fact with date keys, member surrogate key (0 when unknown), discount and flags."""
-    f = lookup_key(tx_silver, dim, "msno", "member_num_nk", "members_sk", "members_fk", **join_kw)
+    f = lookup_key(tx_silver, dim, "msno", "member_num_nk", "members_sk", "members_fk")
     return f.select(
         day_key("transaction_date").alias("transaction_date_fk"),
         day_key("membership_expire_date").alias("membership_expire_date_fk"),
@@ -71,10 +69,10 @@ def fact_transactions(tx_silver: DataFrame, dim: DataFrame, **join_kw) -> DataFr
         F.col("is_cancel").cast("int").alias("is_cancel_count"))
 
 
-def fact_user_logs(logs_silver: DataFrame, dim: DataFrame, **join_kw) -> DataFrame:
+def fact_user_logs(logs_silver: DataFrame, dim: DataFrame) -> DataFrame:
     """Listening fact with an integer day key, member surrogate key (0 when unknown) and
     descriptive names."""
-    f = lookup_key(logs_silver, dim, "msno", "member_num_nk", "members_sk", "members_fk", **join_kw)
+    f = lookup_key(logs_silver, dim, "msno", "member_num_nk", "members_sk", "members_fk")
     return f.select(
         strict_int("date").alias("transaction_date_fk"), "members_fk", "msno",
         F.col("num_25").alias("Num_Songs_Less_25_Percent_SongLength"),
@@ -98,7 +96,7 @@ def star_aggregate(fact: DataFrame, dim_members: DataFrame, calendar: DataFrame)
                 F.sum("plan_list_price").alias("_list"), F.sum("discount_applied").alias("_disc"),
                 F.count_if(F.col("is_cancel_flag")).alias("_canc")))
     cities = dim_members.select(F.col("members_sk").alias("members_fk"), "city_cd")
-    j = dimension_join(per, cities, ["members_fk"], "left")
+    j = per.join(cities, ["members_fk"], "left")
     return (j.groupBy("YearMonthInt", "city_cd")
             .agg(F.sum("_n").cast("bigint").alias("transactions"),
                  F.sum("_paid").alias("paid_amount"), F.sum("_list").alias("list_amount"),

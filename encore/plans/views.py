@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.operators.joins import dimension_join
 from encore.plans.features import member_profile_frame
 from encore.sources.tables import load
 
@@ -35,7 +34,7 @@ def filter_by_entitlement(rows: DataFrame, entitlements: DataFrame, user_col: st
     Grants are reduced to distinct (reader, key) pairs and joined on the key with a
     count-checked broadcast, so a city holding half of all rows is never a single task."""
     grants = entitlements.where(F.col(key).isNotNull()).select(user_col, key).distinct()
-    j = dimension_join(rows.where(F.col(key).isNotNull()), grants, [key], "inner")
+    j = rows.where(F.col(key).isNotNull()).join(grants, key)
     return j.select(user_col, *rows.columns)
 
 

@@ -7,8 +7,9 @@ causes (insert, or update pre- and post-image when a key's winning row changes)
 rule counts, tagged with the batch id and a write id. The table is the keyed reduction
 of all stored batch rows; a batch compares itself only with the stored rows of its own
 keys (a semi join), so its work grows with the batch, not the table. Because the reduction is a maximum under a total order,
-neither arrival order nor a replayed batch changes the table; a replayed batch's second
-write is ignored by taking one write id per batch id.
+neither arrival order nor a replayed batch changes the table. A write's rule counts are stored
+last, in one file, and a write without them is ignored: a batch that was cut short counts for
+nothing, and its replay takes its place. Of two whole writes of a batch, one is read.
 """
 
 from __future__ import annotations
@@ -28,15 +29,20 @@ WRITE = "_write_id"
 KIND = "_kind"
 
 
-def _store_rows(spark: SparkSession, store: str) -> DataFrame | None:
+def _whole_writes(spark: SparkSession, store: str) -> DataFrame | None:
+    """The batches stored in full, with the write to read of each."""
     try:
-        df = spark.read.parquet(f"{store}/rows")
+        rules = spark.read.parquet(f"{store}/rules")
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
         raise
-    first = df.groupBy(BATCH).agg(F.min(WRITE).alias(WRITE))  # one row per batch: small
-    return df.join(F.broadcast(first), [BATCH, WRITE])
+    return rules.groupBy(BATCH).agg(F.min(WRITE).alias(WRITE))
+
+
+def _store_rows(spark: SparkSession, store: str) -> DataFrame | None:
+    whole = _whole_writes(spark, store)
+    return None if whole is None else spark.read.parquet(f"{store}/rows").join(whole, [BATCH, WRITE])
 
 
 def read_silver(spark: SparkSession, store: str, feed: Feed, before_batch: int | None = None,
@@ -71,9 +77,7 @@ def read_changes(spark: SparkSession, store: str, feed: Feed) -> DataFrame:
 
 def read_rule_counts(spark: SparkSession, store: str) -> DataFrame:
     """Rows checked and failed per rule and batch."""
-    c = spark.read.parquet(f"{store}/rules")
-    first = c.groupBy(BATCH).agg(F.min(WRITE).alias(WRITE))
-    return c.join(F.broadcast(first), [BATCH, WRITE]).drop(WRITE)
+    return spark.read.parquet(f"{store}/rules").join(_whole_writes(spark, store), [BATCH, WRITE]).drop(WRITE)
 
 
 def process_batch(spark: SparkSession, feed: Feed, store: str, batch: DataFrame, batch_id: int) -> None:
@@ -94,8 +98,6 @@ def process_batch(spark: SparkSession, feed: Feed, store: str, batch: DataFrame,
                                  (F.col("_rows") - F.col(f"_f_{name}")).alias("passed"),
                                  F.col(f"_f_{name}").alias("failed"), F.col("_dropped").alias("dropped_rows"))
             rule_rows = part if rule_rows is None else rule_rows.unionByName(part)
-        (rule_rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")).withColumn(WRITE, F.lit(write_id))
-         .coalesce(1).write.mode("append").parquet(f"{store}/rules"))
 
         reduced = feed.reduce(prepared.where(~failed_any)).withColumn("etl_timestamp", F.current_timestamp())
         reduced = reduced.checkpoint(eager=True)
@@ -110,6 +112,8 @@ def process_batch(spark: SparkSession, feed: Feed, store: str, batch: DataFrame,
                             .withColumn("etl_timestamp", F.lit(None).cast("timestamp")))
                .withColumn(BATCH, F.lit(batch_id).cast("bigint")).withColumn(WRITE, F.lit(write_id)))
         out.write.mode("append").parquet(f"{store}/rows")
+        (rule_rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")).withColumn(WRITE, F.lit(write_id))
+         .coalesce(1).write.mode("append").parquet(f"{store}/rules"))
     finally:
         prepared.unpersist()
 

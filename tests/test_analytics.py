@@ -62,9 +62,9 @@ def test_box_stats_approx_ranks(spark, sf001):
         assert (r["n"], r["min_amount"], r["max_amount"]) == (n, vals[0], vals[-1])
         for p, v in ((0.25, r["q1"]), (0.5, r["median"]), (0.75, r["q3"])):
             ranks = [i for i, x in enumerate(vals) if x == v]
-            # a rank is an integer: when p * (n - 1) is fractional the nearest one is up to
-            # one step away, which exceeds 1% of n for small cities
-            assert ranks and min(abs(i - p * (n - 1)) for i in ranks) <= max(0.01 * n, 1.0)
+            # where no rank lies within 1% of n, it must be the nearest one
+            nearest = abs(round(p * (n - 1)) - p * (n - 1))
+            assert ranks and min(abs(i - p * (n - 1)) for i in ranks) <= max(0.01 * n, nearest) + 1e-9
 
 
 def test_sample_rows_are_table_rows(spark, sf001):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
 
 import pytest
@@ -120,24 +121,24 @@ def test_views(spark, sf001):
     assert got == expected
 
 
-def test_entitlement_salted_path(spark):
+def test_entitlement_counts_a_city_once_per_reader(spark):
     # made-up rows: one hot city, a reader in two overlapping groups, a reader in no group
     rows = spark.createDataFrame([(f"m{i}", 1 if i % 3 else 2) for i in range(300)] + [("mx", None)],
                                  "msno STRING, city INT")
     ent = spark.createDataFrame([("a", "g1", 1), ("a", "g2", 1), ("b", "g3", 2), ("c", None, None)],
                                 "reader STRING, group_name STRING, city INT")
-    fast = V.filter_by_entitlement(rows, ent)
-    from encore.operators import joins
-    old = joins.BROADCAST_MAX_ROWS
-    try:
-        joins.BROADCAST_MAX_ROWS = 0
-        grants = ent.where(F.col("city").isNotNull()).select("reader", "city").distinct()
-        salted = joins.salted_join(rows.where(F.col("city").isNotNull()), grants, ["city"], "inner",
-                                   salt_buckets=4, hot_share=0.1).select("reader", "msno", "city")
-    finally:
-        joins.BROADCAST_MAX_ROWS = old
-    assert Counter(rows_of(fast)) == Counter(rows_of(salted, fast.columns))
-    assert fast.count() == 300
+    assert Counter(r["reader"] for r in V.filter_by_entitlement(rows, ent).collect()) == {"a": 200, "b": 100}
+
+
+def test_member_profile_keeps_other_members(spark, sf0001, tmp_path):
+    # made-up table: a member that the feeds don't know must survive the refresh
+    source = FE.member_profile_frame(spark, sf0001).checkpoint()
+    kept = source.limit(1).withColumn("msno", F.lit("made-up member"))
+    name = f"member_profile_{uuid.uuid4().hex[:8]}"
+    FE.refresh_profile(spark, name, kept, str(tmp_path))
+    first = Counter(rows_of(FE.member_profile_job(spark, sf0001, name)))
+    assert any("made-up member" in row for row in first)
+    assert sum(first.values()) == source.count() + 1
 
 
 def test_split_by_member(spark, sf001):

@@ -123,3 +123,11 @@ def test_versioned_table_delete_keeps_unknown(spark):
     t.delete_where(F.col("y") == "2009")
     assert Counter(rows_of(t.read())) == Counter([(None,), ("2010",)])
     assert Counter(rows_of(t.read(0))) == Counter([("2009",), (None,), ("2010",)])
+
+
+def test_restoring_the_current_version_changes_nothing(spark, sf0001):
+    latest = spark.read.parquet(f"{sf0001}/profile_changes.parquet").agg(F.max("_commit_version")).first()[0]
+    same = H.restore_version_job(spark, sf0001, int(latest))
+    assert same.count() == 0
+    older = H.restore_version_job(spark, sf0001)
+    assert dict(older.dtypes)["_commit_version"] == "bigint" and older.schema == same.schema

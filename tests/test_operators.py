@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from encore.functions import month_text, parse_day, strict_int, year_prefix
 from encore.operators.dedup import latest_by_key
-from encore.operators.joins import dimension_join, salted_join
+from encore.operators.joins import lookup_key
+from encore.operators.layout import files_for
 from encore.operators.ranking import with_row_index
 from tests.helpers import rows_of
 
@@ -44,20 +45,33 @@ def test_latest_by_key_null_loses_and_ties(spark):
     assert got == Counter([("a", 1, "x"), (None, 3, None), ("b", 5, "q")])
 
 
-def test_salted_join_equals_plain_join(spark):
-    # made-up rows: one key holds most fact rows, including many identical copies
-    fact = spark.createDataFrame([("hot", i % 3) for i in range(2000)] + [("c1", 1), ("c2", 2), (None, 3)],
-                                 "k STRING, v INT").repartition(6)
-    dim = spark.createDataFrame([("hot", "x"), ("hot", "y"), ("c1", "z"), (None, "n")], "k STRING, d STRING")
-    for how in ("inner", "left"):
-        plain = fact.join(dim, "k", how)
-        salted = salted_join(fact, dim, ["k"], how, salt_buckets=8, hot_share=0.01)
-        assert Counter(rows_of(salted, plain.columns)) == Counter(rows_of(plain))
-        forced = dimension_join(fact, dim, ["k"], how, broadcast_max_rows=0, salt_buckets=8, hot_share=0.01)
-        assert Counter(rows_of(forced, plain.columns)) == Counter(rows_of(plain))
-    plan = salted_join(fact, dim, ["k"], "inner", salt_buckets=8, hot_share=0.01)
-    spread = plan.where(F.col("k") == "hot").groupBy(F.spark_partition_id()).count().count()
-    assert spread > 1
+def test_lookup_of_a_hot_key_is_split(spark):
+    # made-up rows: one key holds nearly all fact rows
+    fact = spark.range(0, 200_000, 1, 8).select(
+        F.when(F.col("id") % 100 == 0, F.col("id").cast("string")).otherwise("hot").alias("k"),
+        F.sha2(F.col("id").cast("string"), 256).alias("v"))
+    dim = spark.createDataFrame([("hot", 7), ("100", 8), (None, 9)], "k STRING, sk BIGINT")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joined = lookup_key(fact, dim, "k", "k", "sk", "fk")
+        counts = {r["fk"]: r["n"] for r in joined.groupBy("fk").agg(F.count("v").alias("n")).collect()}
+        joined.write.format("noop").mode("overwrite").save()
+        joined.collect()
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v) if v is not None else spark.conf.unset(k)
+    assert counts == {7: 198_000, 8: 1, 0: 1_999}
+    assert "skew=true" in plan
+
+
+def test_file_count_leaves_no_small_files():
+    assert [files_for(size, 32) for size in (0, 31, 40, 63, 64, 100)] == [1, 1, 1, 1, 2, 3]
 
 
 def test_row_index_is_dense_and_ordered(spark):
