@@ -105,14 +105,12 @@ def _rank_map(ranks: dict[bytes, int]) -> Column:
     return F.split(F.lit(",".join(map(str, table))), ",").cast("array<bigint>")
 
 
-def merge(tokens: Column, ranks: dict[bytes, int]) -> Column:
+def merge(tokens: Column, table: Column) -> Column:
     """Fold the ranked merges over an array of byte tokens.
 
     While folding, each element holds a token and, above it, the rank of its pair with the next
     one. The least element is then the next pair to merge, and a merge changes two ranks.
     """
-    table = _rank_map(ranks)
-
     def link(left: Column, right: Column) -> Column:
         """The left token under the rank of the pair; a rank of 2**19 or more means none."""
         pair = F.shiftleft(left, _BITS).bitwiseOR(right)
@@ -192,7 +190,9 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text",
                     names=[f.name for f in kept] + ["token_ids"])
 
     indexed = docs.mapInArrow(index, f"rows array<struct<{row}>>, places array<binary>, listed int, words array<array<int>>")
-    merged = indexed.withColumn("words", F.transform("words", lambda word: merge(word, ranks)))
+    # The map is bound once: a literal of its size must not be repeated in the plan.
+    merged = indexed.withColumn("words", F.transform(F.array(_rank_map(ranks)), lambda table: F.transform(
+        "words", lambda word: merge(word, table)))[0])
     columns = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in kept)
     return merged.mapInArrow(collect, f"{columns}token_ids binary")
 

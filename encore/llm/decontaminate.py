@@ -31,11 +31,11 @@ HASHES = 48
 #: what each task holds.
 ITEMS_PER_PASS = 20_000
 
-_BLANK = str.maketrans(dict.fromkeys(string.punctuation, " "))
-_ODD = np.random.default_rng(7).integers(1, 2**63, HASHES, np.uint64) | np.uint64(1)
+_BLANK = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
+_ODD = np.random.default_rng(7).integers(1, 2**63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def _hash_words(words: list[str]) -> np.ndarray:
+def _hash_words(words: list[bytes]) -> np.ndarray:
     return np.array([xxhash.xxh64_intdigest(word) for word in words], np.uint64)
 
 
@@ -54,20 +54,24 @@ def shingle_hashes(words: np.ndarray) -> np.ndarray:
     return out
 
 
-def split_words(text: str) -> list[str]:
+def split_words(text: str) -> list[bytes]:
     """Words in lower case; punctuation separates them."""
-    return text.lower().translate(_BLANK).split()
+    return text.lower().encode().translate(_BLANK).split()
 
 
 @dataclass
 class Items:
-    """The items of one size class: ids, shingle sets and their MinHash values."""
+    """The items of one size class: ids, shingle sets and their sorted MinHash values.
+
+    ``known`` tells by a part of a value whether it may be among them.
+    """
 
     window: int
     ids: list
     shingles: list[np.ndarray]
     keys: np.ndarray
     owners: np.ndarray
+    known: np.ndarray
 
 
 def _least(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -75,11 +79,15 @@ def _least(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
     The number of the function takes the lowest bits, so values of different functions differ.
     """
-    rows = []
-    for i, odd in enumerate(_ODD):
-        least = np.minimum.reduceat(_mix(shingles * odd), starts)
-        rows.append((least >> np.uint64(6) << np.uint64(6)) | np.uint64(i))
-    return np.stack(rows)
+    return np.stack([(np.minimum.reduceat(shingles * odd, starts) & ~np.uint64(63)) | np.uint64(i)
+                     for i, odd in enumerate(_ODD)])
+
+
+def _blocks_of(counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts of blocks of ``size`` that cut up runs of ``counts``, and the blocks per run."""
+    blocks = -(-counts // size)
+    inside = np.arange(blocks.sum()) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+    return np.repeat(np.cumsum(counts) - counts, blocks) + inside * size, blocks
 
 
 def size_classes(items: list[tuple]) -> list[Items]:
@@ -96,27 +104,54 @@ def size_classes(items: list[tuple]) -> list[Items]:
         keys = _least(np.concatenate(sets), starts).ravel()
         owners = np.tile(np.arange(len(sets)), HASHES)
         order = np.argsort(keys, kind="stable")
-        out.append(Items(2**power, [i for i, _ in members], sets, keys[order], owners[order]))
+        known = np.zeros(2**20 - 3, bool)
+        known[(keys >> np.uint64(6)) % np.uint64(len(known))] = True
+        out.append(Items(2**power, [i for i, _ in members], sets, keys[order], owners[order], known))
     return out
 
 
-def contained(shingles: np.ndarray, classes: list[Items]) -> list[tuple]:
-    """The items of which a document holds enough shingles, as ``(item id, containment)``."""
-    found, whole = [], None
-    for items in classes:
-        # Halves of a window, so that every run of up to ``window`` shingles lies in one.
-        halves = _least(shingles, np.arange(0, len(shingles), items.window))
-        least = np.minimum(halves, np.roll(halves, -1, axis=1)) if halves.shape[1] > 1 else halves
-        keys = np.unique(least)
+def document_shingles(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of documents whose word hashes follow each other, and their number in each."""
+    ends = np.repeat(np.cumsum(counts), counts)
+    inside = np.flatnonzero(np.arange(len(words)) + SHINGLE_WORDS <= ends)
+    every = shingle_hashes(words)
+    few = np.flatnonzero((counts > 0) & (counts < SHINGLE_WORDS))
+    last = np.cumsum(counts)[few]
+    short = [shingle_hashes(words[end - count:end])[0] for end, count in zip(last, counts[few], strict=True)]
+    places = np.concatenate([inside, last - counts[few]])
+    order = np.argsort(places, kind="stable")
+    shingles = np.concatenate([every[inside], np.array(short, np.uint64)])[order]
+    return shingles, np.where(counts < SHINGLE_WORDS, np.minimum(counts, 1), counts - SHINGLE_WORDS + 1)
+
+
+def contained(shingles: np.ndarray, counts: np.ndarray, classes: list[Items]) -> list[tuple]:
+    """The items of which documents hold enough shingles: ``(row, item id, containment)``."""
+    rows = np.flatnonzero(counts)
+    if not len(rows) or not classes:
+        return []
+    starts, blocks = _blocks_of(counts[rows], classes[0].window)
+    least, size, asked = _least(shingles, starts), classes[0].window, set()
+    for place, items in enumerate(classes):
+        starts, blocks = _blocks_of(blocks, items.window // size)
+        halves, size = np.minimum.reduceat(least, starts, axis=1), items.window
+        least = halves
+        # Each half and the next make up a window, so every run of up to ``window`` shingles lies in one.
+        windows = halves.copy()
+        owner = np.repeat(np.arange(len(rows)), blocks)
+        joined = np.flatnonzero(owner[1:] == owner[:-1])
+        windows[:, joined] = np.minimum(halves[:, joined], halves[:, joined + 1])
+        at = np.flatnonzero(items.known[(windows >> np.uint64(6)).ravel() % np.uint64(len(items.known))])
+        keys = windows.ravel()[at]
         first, last = (np.searchsorted(items.keys, keys, side) for side in ("left", "right"))
-        hit = first < last
-        if not hit.any():
-            continue
-        whole = np.unique(shingles) if whole is None else whole
-        for k in sorted({int(k) for a, b in zip(first[hit], last[hit], strict=True) for k in items.owners[a:b]}):
-            share = np.isin(items.shingles[k], whole, assume_unique=True).mean()
-            if share >= CONTAINMENT:
-                found.append((items.ids[k], float(share)))
+        for a, b, row in zip(first, last, owner[at % len(owner)], strict=True):
+            asked.update((int(row), place, int(k)) for k in items.owners[a:b])
+    found, ends, whole, row_of = [], np.cumsum(counts[rows]), None, -1
+    for row, place, k in sorted(asked):
+        if row != row_of:
+            whole, row_of = np.unique(shingles[ends[row] - counts[rows[row]]:ends[row]]), row
+        share = np.isin(classes[place].shingles[k], whole, assume_unique=True).mean()
+        if share >= CONTAINMENT:
+            found.append((int(rows[row]), classes[place].ids[k], float(share)))
     return found
 
 
@@ -163,11 +198,7 @@ def _search(classes: list[Items]):
         table = WordTable(_hash_words)
         for batch in slices(batches, "text"):
             words, places, counts = table.rows([split_words(text) for text in texts(batch, "text")])
-            ends, found = np.cumsum(counts), []
-            for row, (end, count) in enumerate(zip(ends, counts, strict=True)):
-                if count:
-                    shingles = shingle_hashes(words[places[end - count:end]])
-                    found += [(row, *hit) for hit in contained(shingles, classes)]
+            found = contained(*document_shingles(words[places], counts), classes)
             if found:
                 rows, ids, shares = zip(*found, strict=True)
                 yield pa.RecordBatch.from_arrays(
