@@ -18,6 +18,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from encore.llm.exact_dedup import without
 from encore.llm.words import WordTable, slices, texts
@@ -169,7 +170,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     items = benchmark.where(F.col(item_text_col).isNotNull()).select(item_col, item_text_col).distinct()
     passes = []
     for block in _blocks(items):
-        passes.append(rows.mapInArrow(_search(size_classes(block)),
+        passes.append(rows.mapInArrow(_search(size_classes(block), to_arrow_type(benchmark.schema[item_col].dataType)),
                                       f"doc {kinds[1]}, item {kinds[0]}, containment double"))
     if not passes:
         return rows.where("false").select(F.col("doc").alias(id_col), F.lit(None).cast(kinds[0]).alias(item_col),
@@ -193,7 +194,7 @@ def _blocks(items: DataFrame) -> Iterator[list[tuple]]:
         yield block
 
 
-def _search(classes: list[Items]):
+def _search(classes: list[Items], id_type: pa.DataType):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordTable(_hash_words)
         for batch in slices(batches, "text"):
@@ -202,7 +203,7 @@ def _search(classes: list[Items]):
             if found:
                 rows, ids, shares = zip(*found, strict=True)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc").take(pa.array(rows)), pa.array(ids), pa.array(shares)],
+                    [batch.column("doc").take(pa.array(rows)), pa.array(ids, id_type), pa.array(shares)],
                     names=["doc", "item", "containment"])
 
     return run

@@ -163,7 +163,8 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
     """Fit and calibrate models on rows with a language; rows without one are left out.
 
     Spark draws about ``texts_per_language`` whole texts of each language, by a hash of the
-    text, and counts their words; the counts of that bounded sample come to the driver. Without
+    text, and counts their words; the counts of that bounded sample come to the driver. A fifth of
+    the sample is not learned from but sets the limits for rejection. Without
     labelled texts the model knows no language.
     """
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(
@@ -173,7 +174,8 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
         return Model([], [], [], 0.0, np.zeros((0, 2)))
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, texts_per_language / n)])
     drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
-    words = (drawn.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
+    aside = F.pmod(F.xxhash64(F.lit("aside"), "text"), F.lit(5)) == 0
+    words = (drawn.where(~aside).select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
              .groupBy("lang", "word").count())
     counts: dict[str, dict[str, int]] = {lang: {} for lang in sizes}
     for row in words.toLocalIterator():
@@ -181,7 +183,7 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
     model = fit(counts)
     own = F.create_map(*[x for at, lang in enumerate(model.languages)
                          for x in (F.lit(lang), F.col("costs")[at] / F.col("letters"))])[F.col("lang")]
-    scored = _score(drawn, model, "text").select("lang", "letters", own.alias("cost"))
+    scored = _score(drawn.where(aside), model, "text").where("letters > 0").select("lang", "letters", own.alias("cost"))
     means = scored.groupBy("lang").agg((F.sum(F.col("cost") * F.col("letters")) / F.sum("letters")).alias("mean"))
     excess = (F.col("cost") - F.col("mean")) * F.sqrt("letters")
     limits = {row["lang"]: (row["mean"], MARGIN * max(row["top"], 1.0)) for row in scored.join(means, "lang").groupBy(

@@ -169,14 +169,21 @@ def _compare(length: int):
         repeats = np.concatenate([[False], same]) | np.concatenate([same, [False]])
         grams = rows.column("gram").to_numpy()
         cut = ((grams == grams[0]) | (grams == grams[-1]))[owner[order]] & ~np.concatenate([[False], same])
-        kept = np.flatnonzero(repeats | cut)
-        for at in np.array_split(kept, len(kept) // 20_000 + 1):
-            found, chosen = order[at], pa.array(owner[order[at]])
-            again = pa.array([bytes(strings[k]) if c else None for k, c in zip(found, cut[at], strict=True)], pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [rows.column(c).take(chosen).combine_chunks() for c in ("id", "digest")]
-                + [pa.array(start[found], pa.int32()), pa.array(repeats[at]), again],
-                names=["id", "digest", "start", "repeats", "suffix"])
+        again = order[np.flatnonzero(cut)]
+        for at in np.array_split(again, len(again) // 20_000 + 1):
+            yield give(rows, owner[at], start[at], start[at], pa.array([bytes(strings[k]) for k in at], pa.binary()))
+        inside = np.zeros(len(order), bool)
+        inside[order] = repeats
+        joined = (owner[1:] == owner[:-1]) & inside[1:] & inside[:-1]
+        first = np.flatnonzero(inside & ~np.concatenate([[False], joined]))
+        last = np.flatnonzero(inside & ~np.concatenate([joined, [False]]))
+        yield give(rows, owner[first], start[first], start[last], pa.nulls(len(first), pa.binary()))
+
+    def give(rows: pa.Table, owner: np.ndarray, first: np.ndarray, last: np.ndarray, suffix: pa.Array) -> pa.RecordBatch:
+        columns = [rows.column(c).take(pa.array(owner)).combine_chunks() for c in ("id", "digest")]
+        return pa.RecordBatch.from_arrays(
+            [*columns, pa.array(first, pa.int32()), pa.array(last + length, pa.int32()), suffix],
+            names=["id", "digest", "start", "end", "suffix"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -230,14 +237,13 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     parts.write.parquet(f"{path}/parts")
     ordered = spark.read.parquet(f"{path}/parts").repartitionByRange(
         "gram", F.xxhash64("digest", "first")).sortWithinPartitions("gram")
-    compared = ordered.mapInArrow(_compare(length), f"id {kind}, digest long, start int, repeats boolean, suffix binary")
+    compared = ordered.mapInArrow(_compare(length), f"id {kind}, digest long, start int, end int, suffix binary")
     compared.write.parquet(f"{path}/compared")
     compared = spark.read.parquet(f"{path}/compared")
     outer = compared.where("suffix IS NOT NULL")
     across = outer.groupBy("suffix").count().where("count > 1").select("suffix")
-    again = compared.where("repeats").select("id", "digest", "start").union(
-        outer.join(across, "suffix", "left_semi").select("id", "digest", "start"))
-    return (certain.union(inside).union(again.select("id", "digest", "start", (F.col("start") + length).alias("end")))
+    again = compared.where("suffix IS NULL").union(outer.join(across, "suffix", "left_semi").select(compared.columns))
+    return (certain.union(inside).union(again.drop("suffix"))
             .groupBy("id", "digest").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
 
 

@@ -75,7 +75,7 @@ class Landmarks:
         encoded = [word.encode()[:_WIDTH] for word in words]
         self.codes = _codes(encoded, max(map(len, encoded), default=1))
         self.letters = _letters(self.codes)
-        self.needed = np.ceil(np.bitwise_count(self.letters) * 0.6)
+        self.needed = np.ceil(np.bitwise_count(self.letters) * 0.75)
         self.own = np.maximum(sequence_kernel(self.codes, self.codes), 1e-9)
 
     def compare(self, words: list[str]) -> np.ndarray:
@@ -89,11 +89,15 @@ class Landmarks:
         rows, parts = np.array([row for row, _ in pieces]), _codes([part for _, part in pieces])
         letters = _letters(parts)
         near = np.bitwise_count(letters[:, None] & self.letters) >= self.needed
-        asked = near.any(axis=1)
+        length = (parts != 0).sum(axis=1)  # words of like length go together, which saves steps
+        asked = np.flatnonzero(near.any(axis=1))
         own = np.ones(len(parts), np.float32)
-        for at in np.array_split(np.flatnonzero(asked), asked.sum() // 20_000 + 1):
-            own[at] = np.maximum(sequence_kernel(parts[at], parts[at]), 1e-9)
+        for at in np.array_split(asked[np.argsort(length[asked])], len(asked) // 20_000 + 1):
+            longest = length[at].max(initial=1)
+            own[at] = np.maximum(sequence_kernel(parts[at], parts[at, :longest]), 1e-9)
         first, second = np.nonzero(near)
+        order = np.argsort(length[first], kind="stable")
+        first, second = first[order], second[order]
         for at in np.array_split(np.arange(len(first)), len(first) // 50_000 + 1):
             a, b = first[at], second[at]
             value = sequence_kernel(parts[a], self.codes[b]) / np.sqrt(own[a] * self.own[b])
