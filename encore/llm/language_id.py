@@ -25,10 +25,10 @@ ORDER = 4
 DISCOUNT = 0.75
 #: Training texts per language; about as many are drawn at random when there are more.
 TEXTS_PER_LANGUAGE = 3_000
-#: A text is rejected when its cross-entropy exceeds its language's mean by more than
-#: ``MARGIN`` times what all but this share of the training texts stay below.
+#: A text is rejected when its cross-entropy is nearer to that of random letters than to its
+#: language's mean. Short texts vary more, and get the room that all but this share of the
+#: calibration texts need.
 OUTLIERS = 0.001
-MARGIN = 2.0
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -186,7 +186,7 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
     scored = _score(drawn.where(aside), model, "text").where("letters > 0").select("lang", "letters", own.alias("cost"))
     means = scored.groupBy("lang").agg((F.sum(F.col("cost") * F.col("letters")) / F.sum("letters")).alias("mean"))
     excess = (F.col("cost") - F.col("mean")) * F.sqrt("letters")
-    limits = {row["lang"]: (row["mean"], MARGIN * max(row["top"], 1.0)) for row in scored.join(means, "lang").groupBy(
+    limits = {row["lang"]: ((row["mean"] + model.unseen) / 2, max(row["top"], 1.0)) for row in scored.join(means, "lang").groupBy(
         "lang", "mean").agg(F.percentile_approx(excess, 1 - OUTLIERS, 100_000).alias("top")).collect()}
     model.limits = np.array([limits.get(lang, (np.inf, 1.0)) for lang in model.languages])
     return model
