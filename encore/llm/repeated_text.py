@@ -11,8 +11,8 @@ suffixes that could repeat are few, so only those are sorted:
    one, each window becomes a suffix.
 3. Sampled splitters deal these runs out by their gram, so that suffixes which may be equal meet in
    one bucket. There the suffixes are sorted by multikey quicksort and equal neighbours are found.
-   A gram with very many runs continues in the next bucket; the different suffixes of such grams
-   are compared across buckets.
+   Only a gram with very many different runs is spread over buckets; its different suffixes are
+   compared across them.
 """
 
 from __future__ import annotations
@@ -77,6 +77,9 @@ def runs(text: bytes, length: int = LENGTH, gram: int = GRAM) -> tuple[np.ndarra
         step = min(reach, width - reach)
         least, reach = np.minimum(least[:-step], least[step:]), reach + step
     first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
+    sizes = np.diff(np.append(first, len(least)))
+    if sizes.max() > width:  # a text that repeats itself: cut its runs to the usual size
+        first = np.concatenate([np.arange(a, a + n, width) for a, n in zip(first, sizes, strict=True)])
     last = np.concatenate([first[1:], [len(least)]]) - 1
     found = first, last, least[first], hasher.hash(first, last + length)
     places = places[:len(least)]
@@ -154,8 +157,8 @@ def _suffixes(parts: list[bytes], length: int) -> np.ndarray:
 def _compare(length: int):
     """Repeated suffixes in a bucket of runs that is sorted by gram.
 
-    The runs are taken ``TOGETHER`` at a time. Where that or the bucket's end may cut a gram's runs
-    apart, the gram's different suffixes are given out with their bytes, to be compared again.
+    About ``TOGETHER`` runs are taken at a time, with all runs of their grams. Only crowded grams
+    are cut apart: their different suffixes are given out with their bytes, to be compared again.
     """
 
     def compare(rows: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -167,9 +170,8 @@ def _compare(length: int):
         order = multikey_sort(strings)
         same = (strings[order[1:]] == strings[order[:-1]]).all(axis=1)
         repeats = np.concatenate([[False], same]) | np.concatenate([same, [False]])
-        grams = rows.column("gram").to_numpy()
-        cut = ((grams == grams[0]) | (grams == grams[-1]))[owner[order]] & ~np.concatenate([[False], same])
-        again = order[np.flatnonzero(cut)]
+        crowded = rows.column("crowded").to_numpy()[owner[order]]
+        again = order[crowded & ~np.concatenate([[False], same])]
         for at in np.array_split(again, len(again) // 20_000 + 1):
             yield give(rows, owner[at], start[at], start[at], pa.array([bytes(strings[k]) for k in at], pa.binary()))
         inside = np.zeros(len(order), bool)
@@ -190,8 +192,13 @@ def _compare(length: int):
         for batch in slices(batches, "part", 250 * TOGETHER):
             held.append(batch)
             if sum(b.num_rows for b in held) >= TOGETHER:
-                yield from compare(pa.Table.from_batches(held))
-                held = []
+                rows = pa.Table.from_batches(held)
+                grams, whole = rows.column("gram").to_numpy(), rows.num_rows
+                if not batch.column("crowded")[-1].as_py():  # the last gram may go on
+                    whole = int(np.searchsorted(grams, grams[-1]))
+                if whole:
+                    yield from compare(rows.slice(0, whole))
+                held = rows.slice(whole).to_batches()
         if held:
             yield from compare(pa.Table.from_batches(held))
 
@@ -235,8 +242,11 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         "id", "digest", "text", "runs").mapInArrow(
         _cut_runs(length), f"id {kind}, digest long, gram long, first int, part binary")
     parts.write.parquet(f"{path}/parts")
-    ordered = spark.read.parquet(f"{path}/parts").repartitionByRange(
-        "gram", F.xxhash64("digest", "first")).sortWithinPartitions("gram")
+    parts = spark.read.parquet(f"{path}/parts")
+    crowded = parts.groupBy("gram").count().where(F.col("count") > TOGETHER).select("gram", F.lit(True).alias("many"))
+    parts = parts.join(crowded, "gram", "left").withColumn("crowded", F.coalesce("many", F.lit(False))).drop("many")
+    ordered = parts.repartitionByRange(
+        "gram", F.when(F.col("crowded"), F.xxhash64("digest", "first"))).sortWithinPartitions("gram")
     compared = ordered.mapInArrow(_compare(length), f"id {kind}, digest long, start int, end int, suffix binary")
     compared.write.parquet(f"{path}/compared")
     compared = spark.read.parquet(f"{path}/compared")
