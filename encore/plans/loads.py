@@ -53,14 +53,6 @@ def run_silver(spark: SparkSession, landing: dict[str, str], store_root: str) ->
         run_silver_stream(spark, feed, src, schema, f"{store_root}/{name}", f"{store_root}/_checkpoints/{name}")
 
 
-def write_star_table(spark: SparkSession, df: DataFrame, path: str, cluster: list[str]) -> DataFrame:
-    """Store a star table in files of about 32 MB, clustered on ``cluster``."""
-    staged = df.checkpoint()
-    n = L.files_for(max(1, staged.count()) * 100)  # about 100 bytes a row before compression
-    L.cluster_by(staged, cluster, path, n)
-    return spark.read.parquet(path)
-
-
 def build_star(spark: SparkSession, store_root: str, dest_root: str) -> DataFrame:
     """Rebuild dim_date, dim_member and the two facts from the silver stores; returns
     (table_name, row_count, failed_rows) for the silver and star tables."""
@@ -70,20 +62,18 @@ def build_star(spark: SparkSession, store_root: str, dest_root: str) -> DataFram
         rules = read_rule_counts(spark, f"{store_root}/{name}")
         dropped = rules.groupBy("_batch_id").agg(F.max("dropped_rows").alias("d")).agg(F.sum("d")).first()[0]
         summary.append((name, silver[name].count(), int(dropped or 0)))
-    cal = write_star_table(spark, ST.dim_date(spark), f"{dest_root}/dim_date", ["DateInt"])
-    summary.append(("dim_date", cal.count(), 0))
-    rows = ST.dim_member_rows(silver["members_silver"])
-    dim = write_star_table(spark, ST.dim_member(silver["members_silver"]), f"{dest_root}/dim_member",
-                           ["members_sk", "member_num_nk", "registration_date"])
-    summary.append(("dim_member", dim.count(), rows.where(F.col("registration_date").isNull()).count()))
-    facts = {
-        "fact_transactions": ST.fact_transactions(silver["transactions_silver"], dim),
-        "fact_user_logs": ST.fact_user_logs(silver["user_logs_silver"], dim),
+    dim = ST.store_dim_member(spark, silver["members_silver"], dest_root)
+    stored = {
+        "dim_date": ST.store_table(spark, ST.dim_date(spark), dest_root, "dim_date"),
+        "dim_member": dim,
+        "fact_transactions": ST.store_table(spark, ST.fact_transactions(silver["transactions_silver"], dim),
+                                            dest_root, "fact_transactions", ST.FACT_RULES),
+        "fact_user_logs": ST.store_table(spark, ST.fact_user_logs(silver["user_logs_silver"], dim),
+                                         dest_root, "fact_user_logs", ST.FACT_RULES),
     }
-    for name, df in facts.items():
-        stored = write_star_table(spark, df, f"{dest_root}/{name}", ["transaction_date_fk", "members_fk"])
-        summary.append((name, stored.count(), stored.where(F.col("members_fk") == 0).count()))
-    for name in ("dim_date", "dim_member", "fact_transactions", "fact_user_logs"):
+    failed = {row["dataset"]: row["failed"] for row in ST.read_rule_counts(spark, dest_root).collect()}
+    summary += [(name, table.count(), failed.get(name, 0)) for name, table in stored.items()]
+    for name in stored:
         register_table(spark, name, f"{dest_root}/{name}", comment=f"star schema {name}",
                        properties={"quality": "gold", "targetFileSize": "32mb"})
     return spark.createDataFrame(summary, "table_name STRING, row_count BIGINT, failed_rows BIGINT")

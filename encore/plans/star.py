@@ -12,16 +12,25 @@ from pyspark.sql import functions as F
 
 from encore.functions import day_key, parse_day, strict_int
 from encore.operators.joins import lookup_key
-from encore.operators.quality import holds, rule_counts
+from encore.operators.layout import TARGET_FILE_BYTES, cluster_by, files_for, stored_bytes
+from encore.operators.quality import Rule, expect_or_drop, observe_rules, rule_counts
 from encore.operators.ranking import with_row_index
 from encore.plans import silver as S
+from encore.session import new_workspace
 from encore.sources.tables import load
 
 CALENDAR_START = "2004-01-01"
 CALENDAR_END = "2020-12-31"
 
 DIM_MEMBER_RULES = {"registration_date_nullcheck": "registration_date IS NOT NULL"}
-FACT_RULES = {"members_fk_isnull": "members_fk IS NOT NULL AND members_fk > 0"}
+FACT_RULES = {"members_fk_isnull": "members_fk > 0"}
+#: The columns that each stored table is clustered by.
+CLUSTERED_BY = {
+    "dim_date": ["DateInt"],
+    "dim_member": ["members_sk", "member_num_nk", "registration_date"],
+    "fact_transactions": ["transaction_date_fk", "members_fk"],
+    "fact_user_logs": ["transaction_date_fk", "members_fk"],
+}
 
 
 def dim_date(spark: SparkSession, start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:
@@ -47,7 +56,7 @@ def dim_member_rows(members_silver: DataFrame) -> DataFrame:
 
 def dim_member(members_silver: DataFrame) -> DataFrame:
     """Member dimension: rows with a parsed registration date and a surrogate key from 1."""
-    rows = dim_member_rows(members_silver).where(holds(DIM_MEMBER_RULES["registration_date_nullcheck"]))
+    rows = expect_or_drop(dim_member_rows(members_silver), DIM_MEMBER_RULES)
     keyed = with_row_index(rows, "members_sk", 1)
     return keyed.select("members_sk", "member_num_nk", "city_cd", "age", "gender", "registered_via",
                         "registration_date")
@@ -117,18 +126,58 @@ def star_inputs(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     }
 
 
+def store_table(spark: SparkSession, df: DataFrame, root: str, name: str, rules: dict[str, Rule] | None = None,
+                target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Store star table ``name`` below ``root``, clustered, in files of about ``target_bytes``.
+
+    The rows are written once as they come, which gives their real size and the rows that break
+    each rule (they stay in the table), and then clustered. ``read_rule_counts`` has the counts.
+    """
+    checked, seen = observe_rules(df, rules or {}, name)
+    checked.write.parquet(f"{root}/_staged/{name}")
+    counts = seen.get
+    if rules:
+        _store_counts(spark.createDataFrame(
+            [(name, rule, counts["rows"] - counts[f"failed_{rule}"], counts[f"failed_{rule}"]) for rule in rules],
+            "dataset STRING, rule STRING, passed BIGINT, failed BIGINT"), root, name)
+    files = files_for(stored_bytes(spark, f"{root}/_staged/{name}"), target_bytes)
+    cluster_by(spark.read.parquet(f"{root}/_staged/{name}"), CLUSTERED_BY[name], f"{root}/{name}", files)
+    return spark.read.parquet(f"{root}/{name}")
+
+
+def store_dim_member(spark: SparkSession, members_silver: DataFrame, root: str) -> DataFrame:
+    """Store the member dimension; rows that break a rule are dropped and counted."""
+    _store_counts(rule_counts(dim_member_rows(members_silver), DIM_MEMBER_RULES, "dim_member"), root, "dim_member")
+    return store_table(spark, dim_member(members_silver), root, "dim_member")
+
+
+def _store_counts(counts: DataFrame, root: str, name: str) -> None:
+    counts.coalesce(1).write.parquet(f"{root}/_rule_counts/table={name}")
+
+
+def read_rule_counts(spark: SparkSession, root: str) -> DataFrame:
+    """(dataset, rule, passed, failed) of the star tables stored below ``root``."""
+    return spark.read.parquet(f"{root}/_rule_counts").drop("table")
+
+
 def dim_member_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dim_member(S.members_silver(load(spark, tables_dir, "subscribers")))
+    """Store the member dimension and return it."""
+    return store_dim_member(spark, S.members_silver(load(spark, tables_dir, "subscribers")),
+                            new_workspace(spark, "star"))
 
 
 def fact_transactions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = star_inputs(spark, tables_dir)
-    return fact_transactions(s["transactions_silver"], dim_member(s["members_silver"]))
+    """Store the member dimension and the transaction fact; return the fact."""
+    s, root = star_inputs(spark, tables_dir), new_workspace(spark, "star")
+    dim = store_dim_member(spark, s["members_silver"], root)
+    return store_table(spark, fact_transactions(s["transactions_silver"], dim), root, "fact_transactions", FACT_RULES)
 
 
 def fact_user_logs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = star_inputs(spark, tables_dir)
-    return fact_user_logs(s["user_logs_silver"], dim_member(s["members_silver"]))
+    """Store the member dimension and the listening fact; return the fact."""
+    s, root = star_inputs(spark, tables_dir), new_workspace(spark, "star")
+    dim = store_dim_member(spark, s["members_silver"], root)
+    return store_table(spark, fact_user_logs(s["user_logs_silver"], dim), root, "fact_user_logs", FACT_RULES)
 
 
 def star_aggregate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
