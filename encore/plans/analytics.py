@@ -491,3 +491,45 @@ FROM churn_labels c JOIN cur ON c.msno = cur.msno
 WHERE c.is_churn IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+# ---------------------------------------------------------------- retention
+
+
+def member_tenure_cohorts(transactions: DataFrame, members: DataFrame) -> DataFrame:
+    """How many members of each sign-up month still pay in that month and each later one.
+
+    A member signs up on the earliest valid registration day of its records, and pays in a month
+    with an amount above zero. Payments are reduced to one row per member and month before the join."""
+    joined = (members.where(F.col("msno").isNotNull()).groupBy("msno")
+              .agg(F.trunc(F.min(parse_day("registration_init_time")), "MM").alias("cohort_month"))
+              .where(F.col("cohort_month").isNotNull()))
+    paying = (transactions.where(F.col("msno").isNotNull() & (F.col("actual_amount_paid") > 0))
+              .select("msno", F.trunc(parse_day("transaction_date"), "MM").alias("month"))
+              .where(F.col("month").isNotNull()).distinct())
+    sizes = joined.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("members"))
+    active = (joined.join(paying, "msno").where("month >= cohort_month")
+              .groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("paying_members")))
+    return active.join(sizes, "cohort_month").select(
+        "cohort_month", "month", F.months_between("month", "cohort_month").cast("int").alias("months_since"),
+        "members", "paying_members", (F.col("paying_members") / F.col("members")).alias("retention"))
+
+
+def member_tenure_cohorts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return member_tenure_cohorts(*_tables(spark, tables_dir, "member_transactions", "subscribers"))
+
+
+MEMBER_TENURE_COHORTS_SQL = """
+WITH joined AS (
+  SELECT msno, date_trunc('month', min(try_strptime(registration_init_time, '%Y%m%d')))::DATE AS cohort_month
+  FROM subscribers
+  WHERE msno IS NOT NULL AND regexp_full_match(registration_init_time, '[0-9]{8}')
+  GROUP BY msno HAVING cohort_month IS NOT NULL),
+sizes AS (SELECT cohort_month, count(*) AS members FROM joined GROUP BY 1)
+SELECT cohort_month, date_trunc('month', try_strptime(transaction_date, '%Y%m%d'))::DATE AS month,
+       date_diff('month', cohort_month, month)::INT AS months_since, members,
+       count(DISTINCT msno) AS paying_members, count(DISTINCT msno) / members::DOUBLE AS retention
+FROM member_transactions JOIN joined USING (msno) JOIN sizes USING (cohort_month)
+WHERE actual_amount_paid > 0 AND regexp_full_match(transaction_date, '[0-9]{8}') AND month >= cohort_month
+GROUP BY cohort_month, month, members
+"""

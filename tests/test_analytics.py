@@ -24,6 +24,7 @@ CASES = [
     ("tenure_vs_listening", A.tenure_vs_listening_job, A.TENURE_VS_LISTENING_SQL),
     ("listening_by_gender", A.listening_by_gender_job, A.LISTENING_BY_GENDER_SQL),
     ("churn_by_segment", A.churn_by_segment_job, A.CHURN_BY_SEGMENT_SQL),
+    ("member_tenure_cohorts", A.member_tenure_cohorts_job, A.MEMBER_TENURE_COHORTS_SQL),
 ]
 
 
@@ -67,6 +68,16 @@ def test_box_stats_approx_ranks(spark, sf001):
             assert ranks and min(abs(i - p * (n - 1)) for i in ranks) <= max(0.01 * n, nearest) + 1e-9
 
 
+def test_cohorts_on_known_rows(spark):
+    members = spark.createDataFrame([("a", "20160105"), ("a", "20160301"), ("b", "20160120"), ("c", "20160230"), (None, "20160101")],
+                                    "msno string, registration_init_time string")
+    paid = spark.createDataFrame([("a", "20160110", 99), ("a", "20160111", 99), ("a", "20160301", 99), ("b", "20160302", 0),
+                                  ("b", "20151231", 99), ("b", "20160131", 5), ("c", "20160301", 9), (None, "20160301", 9)],
+                                 "msno string, transaction_date string, actual_amount_paid int")
+    found = A.member_tenure_cohorts(paid, members).select("months_since", "members", "paying_members", "retention")
+    assert {tuple(r) for r in found.collect()} == {(0, 2, 2, 1.0), (2, 2, 1, 0.5)}
+
+
 def test_sample_rows_are_table_rows(spark, sf001):
     from collections import Counter
     df = A.sample_rows_job(spark, sf001)
