@@ -17,8 +17,11 @@ Spark writes them, so they can lie in any store and a lost task leaves nothing b
 
 from __future__ import annotations
 
+import json
 import unicodedata
+from array import array
 from collections.abc import Iterator
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +29,7 @@ import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from encore.llm.words import slices, texts
 
@@ -37,51 +40,82 @@ PACK_BYTES = 4_000_000
 LEVEL = 3
 _CACHED_WORDS = 400_000
 _CLOSE = frozenset(".,;:!?")
+_TOKEN_ID = attrgetter("id")
+
+
+class _Letters(dict):
+    """How a tokenizer's model spells each letter: in lower case, a printable sign for every byte.
+
+    Fails for all but letters of long standing, which every library takes for letters.
+    """
+
+    def __init__(self):
+        super().__init__()
+        signs = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.signs = lambda text: signs.pre_tokenize_str(text)[0][0]
+
+    def __missing__(self, letter: str) -> str:
+        lower = letter.lower()
+        if len(lower) > 1 or any(unicodedata.ucd_3_2_0.category(sign)[0] != "L" for sign in letter + lower):
+            raise KeyError(letter)
+        self[letter] = found = self.signs(lower)
+        return found
 
 
 class WordIds(dict):
     """Packed ids of the words between white space, encoded on first sight.
 
     The tokenizer must drop white space and split letters from punctuation, as those with word
-    ends do. Holds a bounded number of words.
+    ends do. If it also takes letters in lower case and byte by byte, words of letters alone go
+    straight to its model, which is several times faster. Holds a bounded number of words.
     """
 
     def __init__(self, tokenizer_json: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
+        self.model, self.letters = self.tokenizer.model, _Letters()
+        parts = json.loads(tokenizer_json)
+        self.direct = (_kinds(parts["normalizer"], "normalizers") == ["NFC", "Replace", "Lowercase"]
+                       and _kinds(parts["pre_tokenizer"], "pretokenizers") == ["Split", "ByteLevel"])
 
     def encode(self, documents: list[str]) -> list[bytes]:
         """The ids of each document without special tokens, packed."""
-        split = [None if _odd(text) else text.split() for text in documents]
         if len(self) > _CACHED_WORDS:
             self.clear()
-        seen = set().union(*(words for words in split if words))
-        new = {self._letters(word) for word in seen if word not in self}
-        self._add([word for word in new if word not in self])
-        for word in seen:
-            if word not in self:
-                self[word] = self[word[:-1]] + self[word[-1]]
-        return [self._whole(text) if words is None else b"".join(map(self.__getitem__, words))
-                for text, words in zip(documents, split, strict=True)]
-
-    def _letters(self, word: str) -> str:
-        """The word without the sign that closes it, if the rest are letters."""
-        if word[-1] in _CLOSE and word[:-1].isalpha():
-            if word[-1] not in self:
-                self._add([word[-1]])
-            return word[:-1]
-        return word
+        ids = self.__getitem__
+        return [self._whole(text) if _odd(text) else b"".join(map(ids, text.split())) for text in documents]
 
-    def _add(self, words: list[str]) -> None:
-        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False),
-                               strict=True):
-            self[word] = np.array(found.ids, "<u4").tobytes()
+    def __missing__(self, word: str) -> bytes:
+        if word[-1] in _CLOSE and word[:-1].isalpha():
+            found = self[word[:-1]] + self[word[-1]]
+        else:
+            found = self._by_model(word) if self.direct else None
+            if found is None:
+                found = self._whole(word)
+        self[word] = found
+        return found
+
+    def _by_model(self, word: str) -> bytes | None:
+        """The ids of a word that has only letters."""
+        if word.isascii():
+            spelled = word.lower() if word.isalpha() else None
+        else:
+            try:
+                spelled = "".join(map(self.letters.__getitem__, word))
+            except KeyError:
+                spelled = None
+        return spelled and array("I", map(_TOKEN_ID, self.model.tokenize(spelled))).tobytes()
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
+def _kinds(part: dict | None, inner: str) -> list[str]:
+    """The types of a tokenizer's steps."""
+    return [step["type"] for step in (part or {}).get(inner, [])]
+
+
 def _odd(text: str) -> bool:
     """Whether the text must be encoded as one piece.
 
