@@ -74,6 +74,11 @@ def update_where(df: DataFrame, cond: Column, values: dict[str, Column]) -> tupl
     return df.select(*new_cols), pre, post
 
 
+def update_images(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Change rows of an update from its pre- and post-images."""
+    return with_change(old, "update_preimage").unionByName(with_change(new, "update_postimage"))
+
+
 def check_unique_keys(df: DataFrame, keys: list[str]) -> None:
     """Raise when a non-NULL key occurs on more than one row."""
     present = _and([F.col(k).isNotNull() for k in keys])
@@ -89,24 +94,23 @@ def upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> tuple[DataF
     match. Source columns are cast to the target's types. Returns (new table, change rows
     without version); replacing a row by an identical row records no change.
 
-    One full outer join on the keys; the source must not repeat a non-NULL key.
+    One full outer join on the keys, stored so that both results read it; rows with a NULL
+    key go around it. The source must not repeat a non-NULL key.
     """
     check_unique_keys(source, keys)
     cols = target.columns
-    types = dict(target.dtypes)
-    s = source.select(*[F.col(c).cast(types[c]).alias(f"_s_{c}") for c in cols],
-                      F.lit(True).alias("_s_in"))
-    t = target.withColumn("_t_in", F.lit(True))
-    j = t.join(s, _and([F.col(k) == F.col(f"_s_{k}") for k in keys]), "full_outer")
-    s_in = F.coalesce(F.col("_s_in"), F.lit(False))
-    t_in = F.coalesce(F.col("_t_in"), F.lit(False))
-    merged = j.select(*[F.when(s_in, F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c) for c in cols])
-    same = _and([F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in cols])
-    changed = j.where(s_in & t_in & ~same)
-    changes = (with_change(j.where(s_in & ~t_in).select(*[F.col(f"_s_{c}").alias(c) for c in cols]), "insert")
-               .unionByName(with_change(changed.select(*cols), "update_preimage"))
-               .unionByName(with_change(changed.select(*[F.col(f"_s_{c}").alias(c) for c in cols]),
-                                        "update_postimage")))
+    source = source.select(*[F.col(c).cast(kind).alias(c) for c, kind in target.dtypes])
+    keyed = _and([F.col(k).isNotNull() for k in keys])
+    s = source.where(keyed).select(*[F.col(c).alias(f"_s_{c}") for c in cols], F.lit(True).alias("_s_in"))
+    t = target.where(keyed).withColumn("_t_in", F.lit(True))
+    j = t.join(s, _and([F.col(k) == F.col(f"_s_{k}") for k in keys]), "full_outer").checkpoint()
+    s_in, t_in = F.col("_s_in").isNotNull(), F.col("_t_in").isNotNull()
+    new = [F.col(f"_s_{c}").alias(c) for c in cols]
+    merged = (j.select(*[F.when(s_in, F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c) for c in cols])
+              .unionByName(target.where(~keyed)).unionByName(source.where(~keyed)))
+    changed = j.where(s_in & t_in & ~_and([F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in cols]))
+    changes = (with_change(j.where(~t_in).select(*new).unionByName(source.where(~keyed)), "insert")
+               .unionByName(update_images(changed.select(*cols), changed.select(*new))))
     return merged, changes
 
 

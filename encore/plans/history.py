@@ -18,7 +18,7 @@ from encore.operators.dedup import latest_by_key
 from encore.operators.ids import append_with_ids
 from encore.session import new_workspace
 from encore.sources.tables import PROFILE_COLUMNS, load, register_table
-from encore.sources.versioned import VersionedTable
+from encore.sources.versions import read_version, store_version
 
 MEMBER_ORDER = ["registration_init_time", "city", "bd", "gender", "registered_via"]
 LAST_YEAR_START = "2017-01-01T00:00:00"
@@ -35,22 +35,24 @@ def latest_by_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_member_rows(load(spark, tables_dir, "subscribers"))
 
 
+def _store_members(spark: SparkSession, rows: DataFrame, changed: DataFrame) -> DataFrame:
+    """Store the member table after a change, with the rows that changed."""
+    return store_version(rows, changed, new_workspace(spark, "members"), 1, datetime.now(timezone.utc))
+
+
 def delete_where_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Delete members registered in 2009 as a new version; output the table afterwards."""
-    members = load(spark, tables_dir, "subscribers")
-    table = VersionedTable.create(spark, new_workspace(spark, "members"), members)
-    v = table.delete_where(year_prefix("registration_init_time") == "2009")
-    return table.read(v)
+    """Delete members registered in 2009; store and output the table afterwards."""
+    kept, removed = C.delete_where(load(spark, tables_dir, "subscribers"),
+                                   year_prefix("registration_init_time") == "2009")
+    return _store_members(spark, kept, C.with_change(removed, "delete"))
 
 
 def update_where_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reset implausible ages (below 0 or above 100) to 0 with gender NULL, as a new version."""
-    members = load(spark, tables_dir, "subscribers")
-    table = VersionedTable.create(spark, new_workspace(spark, "members"), members)
+    """Reset implausible ages (below 0 or above 100) to 0 with gender NULL; store and output the table."""
     bd = F.col("bd")
-    v = table.update_where((bd < 0) | (bd > 100),
-                           {"bd": F.lit(0).cast("int"), "gender": F.lit(None).cast("string")})
-    return table.read(v)
+    rows, old, new = C.update_where(load(spark, tables_dir, "subscribers"), (bd < 0) | (bd > 100),
+                                    {"bd": F.lit(0).cast("int"), "gender": F.lit(None).cast("string")})
+    return _store_members(spark, rows, C.update_images(old, new))
 
 
 def split_by_landing(members: DataFrame, cutoff: str = LAST_YEAR_START) -> tuple[DataFrame, DataFrame]:
@@ -68,9 +70,7 @@ def upsert_source(rows: DataFrame) -> DataFrame:
 def upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge this year's member records into the older member table on msno."""
     target, later = split_by_landing(load(spark, tables_dir, "subscribers"))
-    table = VersionedTable.create(spark, new_workspace(spark, "members"), target)
-    v = table.upsert(upsert_source(later), ["msno"])
-    return table.read(v)
+    return _store_members(spark, *C.upsert(target, upsert_source(later), ["msno"]))
 
 
 def assign_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,28 +124,35 @@ UPSERT_ROWS = [("2009", 50000), ("2021", 250000), ("2012", 35000)]
 
 
 def year_counts_lifecycle(spark: SparkSession, members: DataFrame, root: str,
-                          start: datetime | None = None) -> VersionedTable:
-    """Replay the year-count table's life, one version per step:
+                          start: datetime = datetime(2017, 4, 1, tzinfo=timezone.utc)) -> DataFrame:
+    """Replay the year-count table's life below ``root``, one version a minute from ``start``:
     0 create, 1-6 insert (2004, 450000), 7 delete 2009, 8 set 2010 to 50000,
-    9 upsert three years, 10 append copies with usage, 11 restore version 9."""
-    t0 = start or datetime(2017, 4, 1, tzinfo=timezone.utc)
-    ts = [t0 + timedelta(minutes=i) for i in range(12)]
-    table = VersionedTable.create(spark, root, members_gold(members), timestamp=ts[0])
+    9 upsert three years, 10 append copies with usage, 11 restore version 9.
+    Returns the last version's rows."""
     schema = "years STRING, count BIGINT"
-    for i in range(1, 7):
-        table.insert(spark.createDataFrame([YEAR_ROW], schema), timestamp=ts[i])
-    table.delete_where(F.col("years") == "2009", timestamp=ts[7])
-    table.update_where(F.col("years") == "2010", {"count": F.lit(50000).cast("bigint")}, timestamp=ts[8])
-    table.upsert(spark.createDataFrame(UPSERT_ROWS, schema), ["years"], timestamp=ts[9])
-    table.append_evolving(with_usage(table.read(9)), timestamp=ts[10])
-    table.restore(9, timestamp=ts[11])
-    return table
+
+    def store(version: int, rows: DataFrame, changed: DataFrame) -> DataFrame:
+        return store_version(rows, changed, root, version, start + timedelta(minutes=version))
+
+    first = members_gold(members)
+    rows = store(0, first, C.with_change(first, "insert"))
+    for version in range(1, 7):
+        new = spark.createDataFrame([YEAR_ROW], schema)
+        rows = store(version, rows.unionByName(new), C.with_change(new, "insert"))
+    kept, removed = C.delete_where(rows, F.col("years") == "2009")
+    rows = store(7, kept, C.with_change(removed, "delete"))
+    rows, old, new = C.update_where(rows, F.col("years") == "2010", {"count": F.lit(50000).cast("bigint")})
+    rows = store(8, rows, C.update_images(old, new))
+    rows = store(9, *C.upsert(rows, spark.createDataFrame(UPSERT_ROWS, schema), ["years"]))
+    copies = with_usage(rows).checkpoint()  # drawn once, for the rows and the changes
+    wide = store(10, C.append_evolving(rows, copies), C.with_change(copies, "insert"))
+    restored = read_version(spark, root, 9)
+    back = C.bag_diff(wide, restored.withColumn("usage", F.lit(None).cast("double")), wide.columns)
+    return store(11, restored, back)
 
 
 def year_counts_lifecycle_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    table = year_counts_lifecycle(spark, load(spark, tables_dir, "subscribers"),
-                                  new_workspace(spark, "year_counts"))
-    return table.read()
+    return year_counts_lifecycle(spark, load(spark, tables_dir, "subscribers"), new_workspace(spark, "year_counts"))
 
 
 # ---------------------------------------------------------------- profile history

@@ -1,16 +1,18 @@
-"""Table changes, versioned tables and change-log history."""
+"""Table changes, stored versions and change-log history."""
 
 from __future__ import annotations
 
 from collections import Counter
+from datetime import datetime, timezone
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from encore.operators import changes as C
 from encore.plans import history as H
 from encore.session import new_workspace
-from encore.sources.versioned import VersionedTable
+from encore.sources.versions import read_changes, read_version, store_version
 from tests.helpers import assert_same_bag, compare_with_sql, rows_of
 
 CASES = [
@@ -59,9 +61,9 @@ def test_refresh_equals_recompute(spark, sf001):
 
 def test_year_counts_lifecycle(spark, sf001):
     members = spark.read.parquet(f"{sf001}/subscribers.parquet")
-    table = H.year_counts_lifecycle(spark, members, new_workspace(spark, "t-years"))
-    assert table.version() == 11
-    v9, v10, v11 = table.read(9), table.read(10), table.read(11)
+    root = new_workspace(spark, "t-years")
+    v11 = H.year_counts_lifecycle(spark, members, root)
+    v9, v10 = read_version(spark, root, 9), read_version(spark, root, 10)
     assert v9.columns == ["years", "count"] and v11.columns == ["years", "count"]
     assert v10.columns == ["years", "count", "usage"]
     assert Counter(rows_of(v11)) == Counter(rows_of(v9))
@@ -69,7 +71,11 @@ def test_year_counts_lifecycle(spark, sf001):
     assert v10.where(F.col("usage").isNull()).count() == v9.count()
     assert v11.where((F.col("years") == "2004") & (F.col("count") == 450000)).count() == 6
     assert not v9.where(F.col("years") == "2009").where(F.col("count") != 50000).count()
-    summary = table.summary().collect()
+    log = read_changes(spark, root)
+    for version in range(12):  # the change rows alone give every version's rows
+        rows = read_version(spark, root, version)
+        assert Counter(rows_of(C.as_of_version(log, version, rows.columns))) == Counter(rows_of(rows))
+    summary = C.history_summary(log).collect()
     assert [r["_commit_version"] for r in summary] == list(range(12))
     assert summary[7]["rows_deleted"] >= 0 and summary[1]["rows_inserted"] == 1
 
@@ -116,13 +122,18 @@ def test_append_evolving(spark, sf001):
     assert bad.count() == 0
 
 
-def test_versioned_table_delete_keeps_unknown(spark):
+def test_stored_versions(spark):
     # made-up rows: a NULL condition must keep the row
     df = spark.createDataFrame([("2009",), (None,), ("2010",)], "y STRING")
-    t = VersionedTable.create(spark, new_workspace(spark, "t-del"), df)
-    t.delete_where(F.col("y") == "2009")
-    assert Counter(rows_of(t.read())) == Counter([(None,), ("2010",)])
-    assert Counter(rows_of(t.read(0))) == Counter([("2009",), (None,), ("2010",)])
+    root, time = new_workspace(spark, "t-del"), datetime(2020, 1, 1, tzinfo=timezone.utc)
+    store_version(df, C.with_change(df, "insert"), root, 0, time)
+    kept, removed = C.delete_where(df, F.col("y") == "2009")
+    stored = store_version(kept, C.with_change(removed, "delete"), root, 1, time)
+    with pytest.raises(AnalysisException):  # a version is stored once
+        store_version(df, C.with_change(df, "insert"), root, 1, time)
+    assert Counter(rows_of(stored)) == Counter([(None,), ("2010",)])
+    assert Counter(rows_of(read_version(spark, root, 0))) == Counter([("2009",), (None,), ("2010",)])
+    assert read_changes(spark, root).count() == 4
 
 
 def test_restoring_the_current_version_changes_nothing(spark, sf0001):
