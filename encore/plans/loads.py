@@ -25,7 +25,7 @@ def prepare_analyst_tables(spark: SparkSession, churn_landing: str, tables: dict
                            root: str, runs: int = 2) -> DataFrame:
     """Copy the label files into the churn table (run ``runs`` times; later runs add
     nothing), register the churn, members, transactions and user-log tables, rewrite each
-    clustered by msno, gather statistics and cache them. Returns the churn table."""
+    clustered by msno and then day, gather statistics and cache them. Returns the churn table."""
     churn_path = f"{root}/churn"
     for _ in range(runs):
         copy_churn_labels(spark, churn_landing, churn_path, f"{root}/_checkpoints/churn")
@@ -36,7 +36,8 @@ def prepare_analyst_tables(spark: SparkSession, churn_landing: str, tables: dict
         df = spark.read.parquet(path)
         if "landed_at" in df.columns:
             df = df.drop("landed_at")
-        L.cluster_by(df, ["msno"], clustered, L.files_for(L.stored_bytes(spark, path)))
+        days = [c for c in ("transaction_date", "date") if c in df.columns]  # a member with many rows spans files
+        L.cluster_by(df, ["msno", *days], clustered, L.files_for(L.stored_bytes(spark, path)))
         register_table(spark, f"analyst_{name}", clustered, comment=f"{name} for analysts, clustered by msno",
                        properties={"quality": "silver", "clustered_by": "msno"})
         names.append(f"analyst_{name}")

@@ -25,6 +25,14 @@ def test_clustered_files_hold_separate_ranges(spark, tmp_path):
     assert stored.exceptAll(rows).isEmpty() and stored.count() == 2_000
 
 
+def test_a_key_with_most_rows_spans_files(spark, tmp_path):
+    rows = spark.range(2_000).select(F.when(F.col("id") < 1_800, "hot").otherwise(F.col("id").cast("string")).alias("k"),
+                                     F.col("id").alias("day"))
+    layout.cluster_by(rows, ["k", "day"], f"{tmp_path}/out", 4)
+    hot = spark.read.parquet(f"{tmp_path}/out").where("k = 'hot'")
+    assert hot.select(F.input_file_name()).distinct().count() >= 3
+
+
 def test_file_inventory_lists_nested_files(spark, tmp_path):
     (tmp_path / "in" / "day").mkdir(parents=True)
     (tmp_path / "in" / "a.csv").write_text("12345")
