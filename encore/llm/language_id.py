@@ -25,10 +25,12 @@ ORDER = 4
 DISCOUNT = 0.75
 #: Training texts per language; about as many are drawn at random when there are more.
 TEXTS_PER_LANGUAGE = 3_000
-#: A text is rejected when its cross-entropy is nearer to that of random letters than to its
-#: language's mean. Short texts vary more, and get the room that all but this share of the
-#: calibration texts need.
-OUTLIERS = 0.001
+#: A text may exceed its language's mean cross-entropy by ``ROOM`` times what all but this share of
+#: the calibration texts need. The share leaves out texts with a wrong label.
+OUTLIERS = 0.05
+ROOM = 5
+#: The least room per letter, and the least for short texts, which shrinks with the root of the letters.
+LEAST_ROOM = (0.25, 4.0)
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -183,11 +185,15 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
     model = fit(counts)
     own = F.create_map(*[x for at, lang in enumerate(model.languages)
                          for x in (F.lit(lang), F.col("costs")[at] / F.col("letters"))])[F.col("lang")]
-    scored = _score(drawn.where(aside), model, "text").where("letters > 0").select("lang", "letters", own.alias("cost"))
+    scored = _score(drawn.where(aside).distinct(), model, "text").where("letters > 0").select(
+        "lang", "letters", own.alias("cost")).checkpoint()
     means = scored.groupBy("lang").agg((F.sum(F.col("cost") * F.col("letters")) / F.sum("letters")).alias("mean"))
-    excess = (F.col("cost") - F.col("mean")) * F.sqrt("letters")
-    limits = {row["lang"]: ((row["mean"] + model.unseen) / 2, max(row["top"], 1.0)) for row in scored.join(means, "lang").groupBy(
-        "lang", "mean").agg(F.percentile_approx(excess, 1 - OUTLIERS, 100_000).alias("top")).collect()}
+    excess = F.col("cost") - F.col("mean")
+    tops = [F.percentile_approx(x, 1 - OUTLIERS, 100_000) for x in (excess, excess * F.sqrt("letters"))]
+    limits = {}
+    for row in scored.join(means, "lang").groupBy("lang", "mean").agg(*[top.alias(f"top{i}") for i, top in enumerate(tops)]).collect():
+        flat, short = (max(ROOM * row[f"top{i}"], least) for i, least in enumerate(LEAST_ROOM))
+        limits[row["lang"]] = (row["mean"] + flat, short)
     model.limits = np.array([limits.get(lang, (np.inf, 1.0)) for lang in model.languages])
     return model
 
@@ -224,7 +230,7 @@ def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
     best = F.array_min("per_letter")
     at = F.array_position("per_letter", best).cast("int") - 1
     names = F.array(*map(F.lit, model.languages))
-    means = F.array(*[F.lit(float(x)) for x in model.limits[:, 0]])
+    limits = F.array(*[F.lit(float(x)) for x in model.limits[:, 0]])
     spreads = F.array(*[F.lit(float(x)) for x in model.limits[:, 1]])
     total = F.aggregate("per_letter", F.lit(0.0),
                         lambda acc, c: acc + F.exp((best - c) * F.least(F.col("letters"), F.lit(50))))
@@ -235,4 +241,4 @@ def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
                     F.when(blank, UNDETERMINED).otherwise(names[at]).alias("lang_pred"),
                     F.when(blank, 0.0).otherwise(1 / total).alias("score"),
                     F.when(blank, True).otherwise(
-                        (best - means[at]) * F.sqrt("letters") > spreads[at]).alias("rejected")))
+                        (best - limits[at]) * F.sqrt("letters") > spreads[at]).alias("rejected")))

@@ -173,6 +173,18 @@ def test_languages_are_told_apart(spark):
     assert language_id.identify(held_out, none).where("rejected OR lang_pred != 'und'").count() == 0
 
 
+def test_unlearned_language_is_rejected_beside_one_of_many_letters(spark):
+    def text(syllables, odd="badegilo"):  # every eighth word is of letters in any order
+        return " ".join("".join(_random.choices(syllables if i % 8 else odd, k=4)) for i in range(60))
+
+    known, many = ["ba", "de", "gi", "lo"], [chr(0x4E00 + i) for i in range(3_000)]
+    rows = [row for _ in range(100) for row in (("aa", text(known)), ("zz", text(many, many)))]
+    model = language_id.train(spark.createDataFrame(rows, "lang string, text string"))
+    new = [(i, text(["ab", "ed", "ig", "ol"]) if i < 20 else text(known) if i < 40 else text(many, many)) for i in range(60)]
+    found = language_id.identify(spark.createDataFrame(new, "doc_id int, text string"), model).collect()
+    assert {r["doc_id"] for r in found if r["rejected"]} == set(range(20))
+
+
 def test_toxic_texts_score_higher(spark):
     # made up: texts with an insult are toxic
     rows = [(i, _text(30) + (" idiot " if i % 2 else " ") + _text(10), i % 2) for i in range(120)]
