@@ -6,7 +6,8 @@ wherever it occurs. It keeps the format: signs and letter case, the checksum sta
 numbers, the country code of phone numbers, and the gender and script of names.
 
 Surrogates of all distinct values are compared. Where two values share one, or one equals a
-value that occurs in the texts, the value tries its next surrogate. Everything is done with
+value that occurs in the texts, the value tries its next surrogate. Later tries at names and mail
+addresses are longer, so that there is always a free one. Everything is done with
 Spark's own functions, and texts are not shuffled unless such retries are too many to broadcast.
 """
 
@@ -36,6 +37,8 @@ KINDS = {
 _ANY = "|".join(f"(?:{pattern})" for pattern in KINDS.values())
 #: Texts without these signs hold none of the kinds.
 _HINT = rf"[0-9@]|(?:{_WOMEN}|{_MEN})\.? "
+#: Syllables of an invented name before its ending, at the first attempt.
+SYLLABLES = 4
 _SYLLABLES = {
     "latin": ["ba", "de", "fi", "go", "ka", "le", "mi", "no", "pa", "re", "si", "to", "va", "ze", "lu", "ne"],
     "cyrillic": ["ба", "де", "фи", "го", "ка", "ле", "ми", "но", "па", "ре", "си", "то", "ва", "зе", "лу", "не"],
@@ -103,39 +106,44 @@ def _checksum(number: Column) -> Column:
     return F.aggregate(doubled, F.lit(0), lambda total, digit: total + digit) % 10
 
 
-def _name(digest: Column, unit: Column) -> Column:
-    """An invented name of the gender and script of the one in ``unit``."""
+def _name(digest: Column, unit: Column, attempt: Column) -> Column:
+    """An invented name of the gender and script of the one in ``unit``, a syllable longer each attempt."""
     parts = F.split(unit, r"\|")
 
     def build(script: str) -> Column:
         syllables = F.array(*map(F.lit, _SYLLABLES[script]))
-        chosen = [syllables[F.conv(F.substring(digest, i, 1), 16, 10).cast("int")] for i in (1, 2, 3, 4)]
+        chosen = F.transform(F.split(F.substring(digest, F.lit(1), attempt + SYLLABLES), ""),
+                             lambda sign: syllables[F.conv(sign, 16, 10).cast("int")])
         given, surname = _ENDINGS[script]["given"], _ENDINGS[script]["surname"]
         woman = parts[1] == "woman"
         ending = F.when(parts[0] == "given", F.when(woman, given[0]).otherwise(given[1])).otherwise(
             F.when(woman, surname[0]).otherwise(surname[1]))
-        return F.initcap(F.concat(*chosen, ending))
+        return F.initcap(F.concat(F.array_join(chosen, ""), ending))
 
     return F.when(parts[2].rlike(r"\p{IsCyrillic}"), build("cyrillic")).otherwise(build("latin"))
 
 
 def _surrogate(entity: Column, attempts: Column, key: str) -> Column:
     """What replaces an entity; ``attempts`` maps the units that need a later try to its number."""
+    def attempt(unit: Column) -> Column:
+        return F.coalesce(F.try_element_at(attempts, unit), F.lit(0))
+
     def digest(unit: Column) -> Column:
-        return _hash(key, unit, F.coalesce(F.try_element_at(attempts, unit), F.lit(0)))
+        return _hash(key, unit, attempt(unit))
 
     def named(units: Column) -> Column:
         return F.concat_ws(" ", F.array(F.substring_index(entity, " ", 1)),
-                           F.transform(units, lambda unit: _let(digest(unit), lambda own: _name(own, unit))))
+                           F.transform(units, lambda unit: _let(digest(unit), lambda own: _name(own, unit, attempt(unit)))))
 
-    def plain(kind: Column, own: Column) -> Column:
+    def plain(kind: Column, own: Column, more: Column) -> Column:
         octets = [F.conv(F.substring(own, i, 2), 16, 10).cast("int") % 254 + 1 for i in (1, 3, 5, 7)]
         return (F.when(kind == "secret", F.substring(F.repeat(own, 2), F.lit(1), F.length(entity)))
                 .when(kind == "ip", F.concat_ws(".", *[octet.cast("string") for octet in octets]))
-                .otherwise(_let(_filled(entity, own), lambda filled: finished(kind, filled))))
+                .otherwise(_let(_filled(entity, own), lambda filled: finished(kind, filled, own, more))))
 
-    def finished(kind: Column, filled: Column) -> Column:
-        email = F.concat(F.regexp_replace(filled, r"[^.]*$", ""), F.substring_index(entity, ".", -1))
+    def finished(kind: Column, filled: Column, own: Column, more: Column) -> Column:
+        longer = F.substring(F.translate(F.reverse(own), "0123456789", "ghijklmnop"), F.lit(1), more)
+        email = F.concat(longer, F.regexp_replace(filled, r"[^.]*$", ""), F.substring_index(entity, ".", -1))
         last = (F.substring(filled, -1, 1).cast("int") + _checksum(entity) - _checksum(filled) + 10) % 10
         card = F.concat(F.substring(filled, F.lit(1), F.length(filled) - 1), last.cast("string"))
         code = F.regexp_extract(entity, r"^\+\d{1,3}", 0)
@@ -143,7 +151,7 @@ def _surrogate(entity: Column, attempts: Column, key: str) -> Column:
         return F.when(kind == "email", email).when(kind == "card", card).when(kind == "phone", phone).otherwise(filled)
 
     return _let(_kind(entity), lambda kind: _let(_units_of(entity, kind), lambda units: F.when(
-        kind.isin("woman", "man"), named(units)).otherwise(_let(digest(units[0]), lambda own: plain(kind, own)))))
+        kind.isin("woman", "man"), named(units)).otherwise(_let(digest(units[0]), lambda own: plain(kind, own, attempt(units[0]))))))
 
 
 def _retries(found: DataFrame, key: str) -> DataFrame | None:
@@ -159,8 +167,8 @@ def _retries(found: DataFrame, key: str) -> DataFrame | None:
         single = ~F.col("unit").rlike("^(?:given|surname)")
         tried = F.map_from_arrays(F.array("unit"), F.array("attempt"))
         made = F.when(single, _let(_surrogate(F.col("entity"), tried, key), lambda new: _units(new)[0])).otherwise(
-            F.concat_ws("|", F.substring_index("unit", "|", 2), _name(_hash(key, F.col("unit"), F.col("attempt")),
-                                                                        F.col("unit"))))
+            F.concat_ws("|", F.substring_index("unit", "|", 2), _name(
+                _hash(key, F.col("unit"), F.col("attempt")), F.col("unit"), F.col("attempt"))))
         offered = units.withColumn("made", made)
         owners = offered.groupBy("made").agg(F.min("unit").alias("owner"))
         state = (offered.join(owners, "made").join(real, F.col("made") == F.col("taken"), "left")
