@@ -20,8 +20,8 @@ from encore.sources.tables import load
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop texts that none of the corpus's languages explains, and texts without letters."""
     model = language_id.train(docs)
-    rejected = language_id.identify(docs, model).where("rejected")
-    return exact_dedup.without(docs, rejected, "doc_id")
+    rows = docs.select(exact_dedup.row_key().alias("key"), "text")
+    return exact_dedup.without(docs, language_id.identify(rows, model, "key").where("rejected").select("key"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -31,8 +31,9 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first document of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
-    return exact_dedup.without(docs, groups.where("doc_id != component_id"), "doc_id")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", exact_dedup.row_key().alias("key"))
+    groups = simhash.near_duplicates(docs.select(place.alias("place"), "text"), "place", shingle_words=3, max_bits=2)
+    return exact_dedup.without(docs, groups.where("place != component_id").select("place.key"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from encore.llm.exact_dedup import without
+from encore.llm.exact_dedup import row_key, without
 from encore.llm.words import WordTable, slices, texts
 
 SHINGLE_WORDS = 5
@@ -212,4 +212,5 @@ def _search(classes: list[Items], id_type: pa.DataType):
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                text_col: str = "text") -> DataFrame:
     """The documents that hold no benchmark item, in their own columns."""
-    return without(docs, find_leaks(docs, benchmark, id_col, text_col), id_col)
+    rows = docs.select(row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
+    return without(docs, find_leaks(rows, benchmark, "key").select("key"), id_col, text_col)

@@ -58,13 +58,27 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         keep_id.eqNullSafe(F.col(id_col)).alias("kept"), "text_sha256")
 
 
-def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that stay, in their own columns."""
-    dropped = mark_copies(docs, id_col, text_col).where("NOT kept")
-    return without(docs, dropped, id_col)
+def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
+    """A digest of a row's id and normalised text, as ids may repeat or be null."""
+    return _key(F.col(id_col), F.sha2(normalised(text_col), 256))
+
 
+def _key(doc_id: Column, digest: Column) -> Column:
+    return F.sha2(F.concat(F.coalesce(F.concat(F.lit("="), doc_id.cast("string")), F.lit("")), digest), 256)
 
-def without(docs: DataFrame, dropped: DataFrame, id_col: str) -> DataFrame:
-    """The rows of ``docs`` whose id is not among the ``dropped`` ones (null matches null)."""
-    gone = dropped.select(F.col(id_col).alias("_gone")).distinct()
-    return docs.join(gone, F.col(id_col).eqNullSafe(F.col("_gone")), "left_anti")
+
+def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents that stay, in their own columns; one row of those that repeat id and text."""
+    copies = mark_copies(docs, id_col, text_col).where("group_size > 1").select(
+        _key(F.col(id_col), F.col("text_sha256")).alias("key"), "kept")
+    groups = copies.groupBy("key").agg(F.first("kept").alias("kept"), F.count(F.lit(1)).alias("n")).checkpoint()
+    repeated = groups.where("kept AND n > 1").select(F.col("key").alias("_key"))
+    once = (docs.withColumn("_key", row_key(id_col, text_col)).join(repeated, "_key", "left_semi")
+            .dropDuplicates(["_key"]).select(docs.columns))
+    return without(docs, groups.where("NOT kept OR n > 1").select("key"), id_col, text_col).union(once)
+
+
+def without(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose ``row_key`` is not in the one column of ``dropped``."""
+    gone = dropped.toDF("_gone").distinct()
+    return docs.join(gone, row_key(id_col, text_col) == F.col("_gone"), "left_anti")
