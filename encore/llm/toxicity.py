@@ -128,8 +128,11 @@ def _features(docs: DataFrame, words: list[str], text_col: str) -> DataFrame:
     return docs.mapInArrow(run, f"{kept}near array<float>")
 
 
-def _fit(near: np.ndarray, toxic: np.ndarray, basis: np.ndarray) -> tuple[np.ndarray, float]:
-    """A linear support vector machine in Nyström coordinates, scaled to log odds."""
+def _fit(near: np.ndarray, toxic: np.ndarray, copies: np.ndarray, basis: np.ndarray) -> tuple[np.ndarray, float]:
+    """A linear support vector machine in Nyström coordinates, scaled to log odds.
+
+    Each row counts as many times as it has ``copies``.
+    """
     values, vectors = np.linalg.eigh(basis)
     whiten = vectors / np.sqrt(np.maximum(values, 1e-3)) @ vectors.T
     inputs = np.hstack([near @ whiten, np.ones((len(near), 1))])
@@ -138,9 +141,8 @@ def _fit(near: np.ndarray, toxic: np.ndarray, basis: np.ndarray) -> tuple[np.nda
     ridge[-1, -1] = 0
     for _ in range(50):  # Newton steps on the squared hinge loss
         inside = sign * (inputs @ weight) < 1
-        part = inputs[inside]
-        new = np.linalg.solve(part.T @ part / len(inputs) + ridge + np.eye(len(weight)) * 1e-9,
-                              part.T @ sign[inside] / len(inputs))
+        part, counted = inputs[inside], (inputs[inside] * copies[inside, None]).T / copies.sum()
+        new = np.linalg.solve(counted @ part + ridge + np.eye(len(weight)) * 1e-9, counted @ sign[inside])
         if np.allclose(new, weight, atol=1e-6):
             break
         weight = new
@@ -148,8 +150,8 @@ def _fit(near: np.ndarray, toxic: np.ndarray, basis: np.ndarray) -> tuple[np.nda
     for _ in range(50):  # Platt scaling
         chance = 1 / (1 + np.exp(-np.clip(scale[0] * margin + scale[1], -30, 30)))
         slope = np.stack([margin, np.ones_like(margin)])
-        curve = (slope * chance * (1 - chance)) @ slope.T + np.eye(2) * 1e-6
-        scale = scale + np.clip(np.linalg.solve(curve, slope @ (toxic - chance)), -2, 2)
+        curve = (slope * copies * chance * (1 - chance)) @ slope.T + np.eye(2) * 1e-6
+        scale = scale + np.clip(np.linalg.solve(curve, slope @ (copies * (toxic - chance))), -2, 2)
     return scale[0] * whiten @ weight[:-1], float(scale[0] * weight[-1] + scale[1])
 
 
@@ -157,18 +159,23 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
           texts_per_class: int = TEXTS_PER_CLASS) -> Model | None:
     """Learn from texts labelled 1 (toxic) or 0; other labels and null texts are left out.
 
-    About ``texts_per_class`` whole texts of each class are drawn by a hash of the text. None if
-    one of the classes has no text.
+    About ``texts_per_class`` different whole texts of each class are drawn by a hash of the text, and
+    weighted by their copies. None if one of the classes has no text.
     """
     rows = labelled.where(F.col(label_col).isin(0, 1) & F.col(text_col).isNotNull()).select(
         F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"))
-    sizes = {row["toxic"]: row["count"] for row in rows.groupBy("toxic").count().collect()}
+    sizes, different = {}, {}
+    for row in rows.groupBy("toxic", F.xxhash64("text").alias("text")).count().groupBy("toxic").agg(
+            F.sum("count").alias("rows"), F.count(F.lit(1)).alias("texts")).collect():
+        sizes[row["toxic"]], different[row["toxic"]] = row["rows"], row["texts"]
     if len(sizes) < 2:
         return None
-    share = F.when(F.col("toxic") == 1, texts_per_class / sizes[1]).otherwise(texts_per_class / sizes[0])
-    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).checkpoint()
-    seen = drawn.groupBy("toxic").count().collect()
-    bad, good = (max(1, sum(row["count"] for row in seen if row["toxic"] == k)) for k in (1, 0))
+    share = F.when(F.col("toxic") == 1, texts_per_class / different[1]).otherwise(texts_per_class / different[0])
+    drawn = (rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+             .groupBy("text", "toxic").agg(F.count(F.lit(1)).alias("copies")).checkpoint())
+    seen = drawn.groupBy("toxic").agg(F.count(F.lit(1)).alias("texts"), F.sum("copies").alias("rows")).collect()
+    bad, good = (max(1, sum(row["texts"] for row in seen if row["toxic"] == k)) for k in (1, 0))
+    rows_bad, rows_good = (max(1, sum(row["rows"] for row in seen if row["toxic"] == k)) for k in (1, 0))
     words = (drawn.select("toxic", F.explode(F.array_distinct(F.regexp_extract_all(
         F.lower("text"), F.lit(r"\p{L}{3,}"), F.lit(0)))).alias("word"))
         .groupBy("word").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")))
@@ -180,9 +187,9 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
     if not marks:
         return None
     sample = _features(drawn, marks, "text").toPandas()
-    weights, bias = _fit(np.array(sample["near"].tolist(), float), sample["toxic"].to_numpy() == 1,
+    weights, bias = _fit(np.array(sample["near"].tolist(), float), sample["toxic"].to_numpy() == 1, sample["copies"].to_numpy(float),
                          Landmarks(marks).compare(marks).astype(float))
-    prior = np.log(sizes[1] / sizes[0]) - np.log(bad / good)  # the classes were drawn alike
+    prior = np.log(sizes[1] / sizes[0]) - np.log(rows_bad / rows_good)  # the classes were drawn alike
     return Model(marks, weights, bias + float(prior))
 
 
