@@ -23,7 +23,14 @@ from encore.llm.words import WordTable, per_document, replace_text, slices, text
 #: Letters in a shared sequence, and the weight of each position it spans.
 SEQUENCE = 3
 DECAY = 0.8
+#: Landmarks at least, if there are as many words; up to half of them are common ones.
 LANDMARKS = 24
+#: A word is telling if it is more frequent in toxic texts with a likelihood ratio statistic above
+#: this. All such words are landmarks, up to a bound far above the insults of one corpus, but for
+#: those whose kernel value with a more telling one is above ``ALIKE``.
+SIGNIFICANT = 25
+ALIKE = 0.3
+MOST_TELLING = 1_000
 #: Power of the kernel; higher ones tell an insult from words that share half its letters.
 SHARPNESS = 2
 #: Labelled texts to learn from, about, of each class.
@@ -119,8 +126,9 @@ def _features(docs: DataFrame, words: list[str], text_col: str) -> DataFrame:
     kept = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema if f.name != text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordTable(Landmarks(words).compare)
-        for batch in slices(batches, text_col, 2_000_000):
+        share = min(1, LANDMARKS / len(words))  # more landmarks take more memory a word
+        table = WordTable(Landmarks(words).compare, int(400_000 * share))
+        for batch in slices(batches, text_col, int(2_000_000 * share)):
             values, places, counts = table.rows([split_words(text) for text in texts(batch, text_col)])
             best = per_document(values[places], counts, np.maximum)
             yield replace_text(batch, text_col, near=pa.array(list(best), pa.list_(pa.float32())))
@@ -155,6 +163,15 @@ def _fit(near: np.ndarray, toxic: np.ndarray, copies: np.ndarray, basis: np.ndar
     return scale[0] * whiten @ weight[:-1], float(scale[0] * weight[-1] + scale[1])
 
 
+def _different(words: list[str]) -> list[str]:
+    """The words that are not much like an earlier one."""
+    alike, kept = Landmarks(words).compare(words), []
+    for at in range(len(words)):
+        if not kept or alike[at, kept].max() <= ALIKE:
+            kept.append(at)
+    return [words[at] for at in kept]
+
+
 def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
           texts_per_class: int = TEXTS_PER_CLASS) -> Model | None:
     """Learn from texts labelled 1 (toxic) or 0; other labels and null texts are left out.
@@ -179,11 +196,14 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
     words = (drawn.select("toxic", F.explode(F.array_distinct(F.regexp_extract_all(
         F.lower("text"), F.lit(r"\p{L}{3,}"), F.lit(0)))).alias("word"))
         .groupBy("word").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")))
-    both = (F.col("bad") + F.col("good")) / (bad + good)
-    excess = (F.col("bad") / bad - F.col("good") / good) / F.sqrt(both * (1 - both * 0.999) * (1 / bad + 1 / good))
-    telling = [row["word"] for row in words.orderBy(excess.desc(), "word").limit(LANDMARKS // 2).collect()]
+    expected = (F.col("bad") + F.col("good")) * bad / (bad + good)
+    rest = (F.col("bad") + F.col("good")) * good / (bad + good)
+    excess = F.when(F.col("bad") > expected, 2 * (F.col("bad") * F.log(F.col("bad") / expected) + F.when(
+        F.col("good") > 0, F.col("good") * F.log(F.col("good") / rest)).otherwise(0))).otherwise(0)
+    ranked = words.select("word", excess.alias("excess")).orderBy(F.desc("excess"), "word").limit(MOST_TELLING).collect()
+    telling = _different([row["word"] for at, row in enumerate(ranked) if at < LANDMARKS // 2 or row["excess"] > SIGNIFICANT])
     common = [row["word"] for row in words.orderBy((F.col("bad") + F.col("good")).desc(), "word").limit(LANDMARKS).collect()]
-    marks = telling + [word for word in common if word not in telling][:LANDMARKS - len(telling)]
+    marks = telling + [word for word in common if word not in telling][:LANDMARKS // 2]
     if not marks:
         return None
     sample = _features(drawn, marks, "text").toPandas()
