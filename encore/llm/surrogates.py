@@ -22,15 +22,24 @@ from encore.session import new_workspace
 
 _WOMEN = r"Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Госпожа"
 _MEN = r"Mr|Herr|Monsieur|Señor|Господин"
-_NAME = r"\p{Lu}[\p{Ll}\p{M}]+"
+_NAME = r"\p{Lu}(?:[\p{L}\p{M}]+|(?=['’]\p{Lu}))(?:['’-]\p{Lu}[\p{L}\p{M}]+)*"
+_BARE = rf"(?<![\p{{L}}\p{{M}}\p{{N}}_]){_NAME}"
+#: Phone numbers: American, with a country code, French, German and Spanish.
+_PHONES = [
+    r"(?<![\d\w])(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)",
+    r"(?<![\w+])\+[1-9](?:[ ()./-]{0,3}\d){7,14}(?!\d)",
+    r"(?<![\w.,/-])0[1-9](?<gap>[ .-]?)\d{2}(?:\k<gap>\d{2}){3}(?!\d)",
+    r"(?<![\w.,/-])\(?0[1-9]\d{1,3}\)?(?: ?[/-] ?| )(?=(?:[ -]?\d){5})\d{2,8}(?:[ -]\d{2,4}){0,3}(?!\d)",
+    r"(?<![\w.,/-])[6-9](?:\d{2}[ -]\d{3}[ -]\d{3}|\d{2}(?:[ -]\d{2}){3}|\d[ -]\d{3}(?:[ -]\d{2}){2})(?!\d)",
+]
 #: What each kind looks like, in the order of trial.
 KINDS = {
     "email": r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "secret": r"\b(?=[a-fA-F]*[0-9])[0-9a-fA-F]{32,128}\b",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "card": r"(?<!\d)\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,7}(?!\d)",
-    "phone": r"(?<![\d\w])(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)",
     "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
+    "phone": "|".join(_PHONES),
     "woman": rf"\b(?:{_WOMEN})\.? {_NAME}(?: {_NAME})?",
     "man": rf"\b(?:{_MEN})\.? {_NAME}(?: {_NAME})?",
 }
@@ -146,7 +155,7 @@ def _surrogate(entity: Column, attempts: Column, key: str) -> Column:
         email = F.concat(longer, F.regexp_replace(filled, r"[^.]*$", ""), F.substring_index(entity, ".", -1))
         last = (F.substring(filled, -1, 1).cast("int") + _checksum(entity) - _checksum(filled) + 10) % 10
         card = F.concat(F.substring(filled, F.lit(1), F.length(filled) - 1), last.cast("string"))
-        code = F.regexp_extract(entity, r"^\+\d{1,3}", 0)
+        code = F.regexp_extract(entity, r"^(?:\+\d{1,3}|\(?0\d|[6-9](?=(?:\D?\d){8}$))", 0)
         phone = F.concat(code, F.substring(filled, F.length(code) + 1, F.length(filled)))
         return F.when(kind == "email", email).when(kind == "card", card).when(kind == "phone", phone).otherwise(filled)
 
@@ -182,9 +191,36 @@ def _retries(found: DataFrame, key: str) -> DataFrame | None:
     return None if later.isEmpty() else later
 
 
+def _names(entities: Column, attempts: Column, key: str) -> Column:
+    """Each name after a title in a text, as ``word``, with its surrogate ``new``."""
+    titled = F.filter(entities, lambda entity: entity.rlike(rf"^(?:{_WOMEN}|{_MEN})\.? "))
+
+    def pair(unit: Column) -> Column:
+        attempt = F.coalesce(F.try_element_at(attempts, unit), F.lit(0))
+        return F.struct(F.substring_index(unit, "|", -1).alias("word"),
+                        _name(_hash(key, unit, attempt), unit, attempt).alias("new"))
+
+    return F.transform(F.array_distinct(F.flatten(F.transform(titled, _units))), pair)
+
+
+def _mentions(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_BARE), F.lit(0))
+
+
+def _rename(text: Column, names: Column) -> Column:
+    """The text with surrogates for the ``names`` that stand in it without a title."""
+    def swap(gap: Column, word: Column) -> Column:
+        new = F.get(F.filter(names, lambda name: name["word"] == word), F.lit(0))["new"]
+        return F.concat(gap, F.coalesce(new, word, F.lit("")))
+
+    return F.when(F.size(names) == 0, text).otherwise(
+        F.array_join(F.zip_with(F.split(text, _BARE, -1), _mentions(text), swap), ""))
+
+
 def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows with surrogates in their text, and ``replaced``, the number of entities.
 
+    A name found after a title is also replaced where it stands alone in the same text.
     Texts without personal data come back unchanged, null ones as null with 0. ``key`` must be
     kept secret; another key gives other surrogates. Rows may repeat ids or have none.
     """
@@ -205,9 +241,11 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
         attempts = F.coalesce(F.col("_attempts"), attempts)
     between = F.split(F.col(text_col), _ANY, -1)
     changed = F.array_join(F.zip_with(between, F.transform("_entities", lambda e: _surrogate(e, attempts, key)),
-                                      lambda text, new: F.concat(text, F.coalesce(new, F.lit("")))), "")
+                                      lambda text, new: F.concat(_rename(text, F.col("_names")), F.coalesce(new, F.lit("")))), "")
+    bare = F.when(F.size("_names") == 0, 0).otherwise(F.size(F.filter(
+        F.flatten(F.transform(between, _mentions)), lambda word: F.exists("_names", lambda name: name["word"] == word))))
     some = F.coalesce(F.size("_entities") > 0, F.lit(False))
-    return (rows.withColumn("_entities", entities)
+    return (rows.withColumn("_entities", entities).withColumn("_names", _names(F.col("_entities"), attempts, key))
             .select(*[F.when(some, changed).otherwise(F.col(text_col)).alias(text_col) if c == text_col else F.col(c)
                       for c in docs.columns],
-                    F.when(some, F.size("_entities")).otherwise(0).alias("replaced")))
+                    F.when(some, F.size("_entities") + bare).otherwise(0).alias("replaced")))

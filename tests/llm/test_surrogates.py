@@ -16,3 +16,18 @@ def test_more_values_than_short_surrogates(spark, monkeypatch):
     for place in (1, 3):
         new = {row["words"][place] for row in found}
         assert len(new) == len(rows) and not new & {text.split()[place] for _, text in rows}
+
+
+def test_names_and_phone_numbers_of_many_forms(spark):
+    phones = ["+49 30 1234567", "030 1234567", "0171/2345678", "06 12 34 56 78", "+33 6 12 34 56 78", "612 345 678", "91 234 56 78"]
+    rows = [(1, "Mr. McDonald met Mr. O'Brien. McDonald's dog"), (2, "Mr. John Smith left. Then Smith and John-Paul came"),
+            (3, "on 01.02.2024 or 2024-02-01"), *[(10 + i, f"call {phone} now") for i, phone in enumerate(phones)]]
+    found = {row["doc_id"]: (row["text"], row["replaced"]) for row in surrogates.replace_personal_data(
+        spark.createDataFrame(rows, "doc_id int, text string"), "a key").collect()}
+    first, second = found[1][0].split(), found[2][0].split()
+    assert "Donald" not in found[1][0] and "Brien" not in found[1][0] and first[5] == first[1] + "'s" and found[1][1] == 3
+    assert second[2] == second[5] != "Smith" and second[7] == "John-Paul" and found[2][1] == 2
+    assert found[3] == (rows[2][1], 0)
+    for i, phone in enumerate(phones):
+        text, replaced = found[10 + i]
+        assert replaced == 1 and phone not in text and len(text) == len(phone) + 9
