@@ -36,10 +36,14 @@ def sign() -> Column:
 
 
 def repeat_rows(df: DataFrame, count_col: str) -> DataFrame:
-    """Each row repeated ``count_col`` times (rows with a count below 1 vanish)."""
+    """Each row repeated ``count_col`` times (rows with a count below 1 vanish).
+
+    Repeats come in blocks, so that no long list is held for a row that occurs very often."""
+    n, block = F.col(count_col).cast("bigint"), F.lit(10_000).cast("bigint")
     return (df.where(F.col(count_col) > 0)
-            .withColumn("_rep", F.explode(F.sequence(F.lit(1), F.col(count_col).cast("int"))))
-            .drop("_rep", count_col))
+            .withColumn("_done", F.explode(F.sequence(F.lit(0).cast("bigint"), n - 1, block)))
+            .withColumn("_rep", F.explode(F.sequence(F.col("_done") + 1, F.least(n, F.col("_done") + block))))
+            .drop("_done", "_rep", count_col))
 
 
 def with_change(df: DataFrame, change_type: str, version: int | None = None,
@@ -183,6 +187,22 @@ def restore(history: DataFrame, to_version: int, current_version: int, columns:
     return rows if timestamp is None else rows.withColumn(TIMESTAMP, timestamp)
 
 
+def fold_history(history: DataFrame, version: int, columns: list[str]) -> DataFrame:
+    """The history with everything up to ``version`` replaced by its net effect.
+
+    Each distinct row that was added more often than removed becomes that many inserts, and one
+    removed more often that many deletes, all committed at ``version`` at its latest time. Later
+    change rows stay as they are. ``version`` and later ones read the same as before, and folding
+    again changes nothing.
+    """
+    old = history.where(F.col(VERSION) <= version)
+    net = row_counts(old, columns).select(
+        *columns, F.when(F.col("_count") > 0, "insert").otherwise("delete").alias(CHANGE_TYPE),
+        F.lit(version).cast("bigint").alias(VERSION), old.agg(F.max(TIMESTAMP)).scalar().alias(TIMESTAMP),
+        F.abs("_count").alias("_count"))
+    return repeat_rows(net, "_count").select(*history.columns).unionByName(history.where(F.col(VERSION) > version))
+
+
 def history_summary(history: DataFrame) -> DataFrame:
     """One row per version: its time and rows inserted, updated and deleted."""
     t = F.col(CHANGE_TYPE)

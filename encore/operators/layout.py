@@ -8,11 +8,13 @@ switch atomically and the job never deletes files it did not make.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.operators.ranking import with_stored_index
 from encore.sources.files import file_inventory
 from encore.sources.tables import register_table
 
@@ -37,17 +39,36 @@ def files_for(total_bytes: int, target_bytes: int = TARGET_FILE_BYTES) -> int:
 
 def compact(spark: SparkSession, source: str, dest: str, target_bytes: int = TARGET_FILE_BYTES,
             columns: list[str] | None = None) -> DataFrame:
-    """Rewrite the Parquet table at ``source`` into files of about ``target_bytes`` at
-    ``dest``: as many files as the stored size needs, rows spread evenly over them.
-    ``columns`` keeps only those columns (such as dropping folder partition columns)."""
-    n = files_for(stored_bytes(spark, source), target_bytes)
+    """Rewrite the Parquet table at ``source`` into files of about ``target_bytes`` at ``dest``.
+
+    Rows keep their order, and every file but the last gets the same number of them. Many small
+    files take more room than a few large ones with the same rows, so that number is measured: up
+    to three files are first written to ``<dest>_sample1``, and again with the number found. It
+    is set a little high, so that files reach the target. ``columns`` keeps only those columns
+    (such as dropping folder partition columns).
+    """
     df = spark.read.parquet(source)
-    if columns:
-        df = df.select(*columns)
-    df.repartition(n).write.mode("errorifexists").parquet(dest)
+    rows = with_stored_index(df.select(*columns) if columns else df, "_row")
+    total, stored = df.count(), stored_bytes(spark, source)
+    per_file = max(1, total * target_bytes // max(stored, 1))
+    for sample in (f"{dest}_sample1", f"{dest}_sample2") if stored > target_bytes else ():
+        whole = total // per_file
+        _write_evenly(rows, per_file, sorted({0, whole // 2, max(0, whole - 1)}), sample)
+        sampled = spark.read.parquet(sample).count()
+        per_file = max(1, int(1.03 * sampled * target_bytes / stored_bytes(spark, sample)))
+    _write_evenly(rows, per_file, range(max(1, -(-total // per_file))), dest)
     return spark.read.parquet(dest)
 
 
+def _write_evenly(rows: DataFrame, per_file: int, files: Sequence[int], dest: str) -> None:
+    """Write the numbered rows of some ``files``, each holding the next ``per_file`` rows."""
+    file = F.floor(F.col("_row") / per_file).cast("int")
+    if not isinstance(files, range):
+        rows, file = rows.where(file.isin(files)), F.array_position(F.array(*map(F.lit, files)), file) - 1
+    (rows.repartitionById(len(files), file.cast("int")).sortWithinPartitions("_row").drop("_row")
+     .write.mode("errorifexists").parquet(dest))
+
+
 def cluster_by(df: DataFrame, cols: list[str | Column], dest: str, files: int) -> None:
     """Write ``df`` so rows close in ``cols`` (compared in order) share files: a sampled
     range partitioning into ``files`` ranges, each sorted. Parquet min/max statistics
@@ -81,7 +102,7 @@ def column_stats(tables: dict[str, DataFrame]) -> DataFrame:
 
         def text(col: Column, t: str) -> Column:
             if t.startswith("timestamp"):
-                return F.date_format(F.to_utc_timestamp(col, F.current_timezone()), "yyyy-MM-dd HH:mm:ss")
+                return F.to_utc_timestamp(col, F.current_timezone()).cast("string")
             return col.cast("string")
 
         stack = F.explode(F.array(*[

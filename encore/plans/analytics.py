@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.functions import month_text, parse_day, strict_int
+from encore.plans.silver import MEMBERS, MEMBERS_SILVER_SQL
 from encore.sources.tables import load
 
 # ---------------------------------------------------------------- row counts
@@ -497,39 +498,40 @@ GROUP BY 1, 2
 
 
 def member_tenure_cohorts(transactions: DataFrame, members: DataFrame) -> DataFrame:
-    """How many members of each sign-up month still pay in that month and each later one.
-
-    A member signs up on the earliest valid registration day of its records, and pays in a month
-    with an amount above zero. Payments are reduced to one row per member and month before the join."""
-    joined = (members.where(F.col("msno").isNotNull()).groupBy("msno")
-              .agg(F.trunc(F.min(parse_day("registration_init_time")), "MM").alias("cohort_month"))
-              .where(F.col("cohort_month").isNotNull()))
-    paying = (transactions.where(F.col("msno").isNotNull() & (F.col("actual_amount_paid") > 0))
-              .select("msno", F.trunc(parse_day("transaction_date"), "MM").alias("month"))
-              .where(F.col("month").isNotNull()).distinct())
-    sizes = joined.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("members"))
-    active = (joined.join(paying, "msno").where("month >= cohort_month")
-              .groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("paying_members")))
-    return active.join(sizes, "cohort_month").select(
-        "cohort_month", "month", F.months_between("month", "cohort_month").cast("int").alias("months_since"),
-        "members", "paying_members", (F.col("paying_members") / F.col("members")).alias("retention"))
+    """Of the members who signed up in a month, how many have transactions in each later month.
+
+    ``members`` holds one row per member. Every cohort has a row for every later month in which
+    anybody paid or cancelled. Transactions are reduced to one row per member and month before
+    the join; the list of months, one entry per calendar month, goes to every cohort.
+    """
+    joined = members.select("msno", F.trunc(parse_day("registration_init_time"), "MM").alias("cohort")).dropna()
+    month = F.trunc(parse_day("transaction_date"), "MM").alias("month")
+    seen = transactions.select("msno", month).where("month IS NOT NULL").distinct()
+    months = seen.agg(F.collect_set("month")).scalar()
+    grid = (joined.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_members"))
+            .withColumn("month", F.explode(months)).where("month > cohort"))
+    active = joined.join(seen, "msno").groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("active_members"))
+    active_members = F.coalesce("active_members", F.lit(0).cast("bigint"))
+    return grid.join(active, ["cohort", "month"], "left").select(
+        month_text("cohort").alias("cohort_month"), month_text("month").alias("active_month"), "cohort_members",
+        active_members.alias("active_members"), (active_members / F.col("cohort_members")).alias("retention"))
 
 
 def member_tenure_cohorts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return member_tenure_cohorts(*_tables(spark, tables_dir, "member_transactions", "subscribers"))
-
-
-MEMBER_TENURE_COHORTS_SQL = """
-WITH joined AS (
-  SELECT msno, date_trunc('month', min(try_strptime(registration_init_time, '%Y%m%d')))::DATE AS cohort_month
-  FROM subscribers
-  WHERE msno IS NOT NULL AND regexp_full_match(registration_init_time, '[0-9]{8}')
-  GROUP BY msno HAVING cohort_month IS NOT NULL),
-sizes AS (SELECT cohort_month, count(*) AS members FROM joined GROUP BY 1)
-SELECT cohort_month, date_trunc('month', try_strptime(transaction_date, '%Y%m%d'))::DATE AS month,
-       date_diff('month', cohort_month, month)::INT AS months_since, members,
-       count(DISTINCT msno) AS paying_members, count(DISTINCT msno) / members::DOUBLE AS retention
-FROM member_transactions JOIN joined USING (msno) JOIN sizes USING (cohort_month)
-WHERE actual_amount_paid > 0 AND regexp_full_match(transaction_date, '[0-9]{8}') AND month >= cohort_month
-GROUP BY cohort_month, month, members
+    transactions, members = _tables(spark, tables_dir, "member_transactions", "subscribers")
+    return member_tenure_cohorts(transactions, MEMBERS.reduce(MEMBERS.clean(members)))
+
+
+MEMBER_TENURE_COHORTS_SQL = f"""
+WITH m AS (
+  SELECT msno, date_trunc('month', {_REG_DAY_SQL}) AS cohort FROM ({MEMBERS_SILVER_SQL}) WHERE cohort IS NOT NULL),
+t AS (
+  SELECT msno, date_trunc('month', try_strptime(transaction_date, '%Y%m%d')) AS month FROM member_transactions
+  WHERE regexp_full_match(transaction_date, '[0-9]{{8}}') AND month IS NOT NULL)
+SELECT strftime(cohort, '%Y-%m') AS cohort_month, strftime(month, '%Y-%m') AS active_month,
+       count(DISTINCT m.msno) AS cohort_members,
+       count(DISTINCT m.msno) FILTER (WHERE EXISTS (
+         SELECT 1 FROM t WHERE t.msno = m.msno AND t.month = months.month)) AS active_members,
+       active_members / cohort_members::DOUBLE AS retention
+FROM m JOIN (SELECT DISTINCT month FROM t) months ON months.month > m.cohort GROUP BY cohort, month
 """

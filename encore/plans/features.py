@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.functions import parse_day
 from encore.operators import changes as C
 from encore.operators.ranking import with_row_index
+from encore.plans.silver import TRANSACTIONS, TRANSACTIONS_SILVER_SQL, USER_LOGS, USER_LOGS_SILVER_SQL
 from encore.session import new_workspace
 from encore.sources.tables import load, register_table
 
@@ -43,6 +44,48 @@ FROM listening_logs GROUP BY msno
 """
 
 
+def point_in_time_features(transactions: DataFrame, logs: DataFrame) -> DataFrame:
+    """The listening summary of every transaction's member over the days before it.
+
+    Transactions and listening days of a member are put in order of time, and each transaction
+    reads the running totals just before it: one pass, whatever the number of transactions. Both
+    feeds are reduced before they are brought together by member, listening to one row per member
+    and day, so a member with a large share of the logs brings a row per calendar day at most.
+    """
+    paid = TRANSACTIONS.clean(transactions).select(*TRANSACTIONS.keys).distinct().withColumn(
+        "day", F.col("transaction_date"))
+    heard = USER_LOGS.reduce(USER_LOGS.clean(logs)).withColumn("day", parse_day("date")).where("day IS NOT NULL")
+    heard = heard.select("msno", "day", F.col("day").alias("heard_on"), "num_25", "num_100", "num_unq", "total_secs")
+    # a transaction comes before the listening of its own day, which does not count for it
+    before = (Window.partitionBy("msno").orderBy("day", F.col("heard_on").asc_nulls_first())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (paid.unionByName(heard, allowMissingColumns=True)
+            .select("msno", "transaction_date", "membership_expire_date",
+                    F.count("heard_on").over(before).alias("no_transactions"),
+                    F.sum("num_25").over(before).alias("Total25"), F.sum("num_100").over(before).alias("Total100"),
+                    F.avg("num_unq").over(before).alias("UniqueSongs"),
+                    F.avg("total_secs").over(before).alias("TotalSecHeard"),
+                    F.max("heard_on").over(before).alias("last_listened"))
+            .where("transaction_date IS NOT NULL"))
+
+
+def point_in_time_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return point_in_time_features(load(spark, tables_dir, "member_transactions"),
+                                  load(spark, tables_dir, "listening_logs"))
+
+
+POINT_IN_TIME_FEATURES_SQL = f"""
+WITH heard AS (
+  SELECT *, CASE WHEN regexp_full_match(date, '[0-9]{{8}}') THEN try_strptime(date, '%Y%m%d')::DATE END AS day
+  FROM ({USER_LOGS_SILVER_SQL}))
+SELECT t.msno, t.transaction_date, t.membership_expire_date, count(h.msno) AS no_transactions,
+       sum(num_25)::BIGINT AS Total25, sum(num_100)::BIGINT AS Total100, avg(num_unq) AS UniqueSongs,
+       avg(total_secs) AS TotalSecHeard, max(h.day) AS last_listened
+FROM ({TRANSACTIONS_SILVER_SQL}) t LEFT JOIN heard h ON h.msno = t.msno AND h.day < t.transaction_date
+GROUP BY ALL
+"""
+
+
 def index_labels(df: DataFrame, col: str, label: str = "label", missing: str = "NA") -> DataFrame:
     """Label frequencies and a frequency rank: most frequent 0.0, ties by label text."""
     counts = (df.select(F.coalesce(F.col(col), F.lit(missing)).alias(label))

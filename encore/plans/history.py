@@ -195,6 +195,17 @@ def restore_version_job(spark: SparkSession, tables_dir: str, version: int = 20)
     return spark.read.schema(log.select(*PROFILE_COLUMNS, C.CHANGE_TYPE, C.VERSION).schema).parquet(path)
 
 
+def compact_history_job(spark: SparkSession, tables_dir: str, version: int = 20) -> DataFrame:
+    """Store the profile history with the changes up to ``version`` folded into a snapshot.
+
+    Rows lie in one folder per version, so reading the snapshot opens no later change."""
+    log = _profile_log(spark, tables_dir)
+    path = f"{new_workspace(spark, 'profile_history')}/folded"
+    folded = C.fold_history(log, version, PROFILE_COLUMNS)
+    folded.repartition(C.VERSION, F.pmod(F.xxhash64(*PROFILE_COLUMNS), F.lit(64))).write.partitionBy(C.VERSION).parquet(path)
+    return spark.read.schema(log.schema).parquet(path).select(*log.columns)
+
+
 def refresh_aggregate_job(spark: SparkSession, tables_dir: str, start: int = 20, end: int = 40) -> DataFrame:
     """Profile counts per city at ``start``, brought to ``end`` from change rows alone."""
     log = _profile_log(spark, tables_dir)
@@ -238,6 +249,17 @@ FROM c, range(1, CAST(abs(d) AS BIGINT) + 1) WHERE d <> 0
 """
 
 
+COMPACT_HISTORY_SQL = f"""
+WITH net AS (
+  SELECT {_PROFILE_COLS_SQL}, sum({_SIGN_SQL}) AS c FROM profile_changes
+  WHERE _commit_version <= 20 GROUP BY ALL)
+SELECT {_PROFILE_COLS_SQL}, CASE WHEN c > 0 THEN 'insert' ELSE 'delete' END AS _change_type, 20::BIGINT AS _commit_version,
+       (SELECT max(_commit_timestamp) FROM profile_changes WHERE _commit_version <= 20) AS _commit_timestamp
+FROM net, range(1, abs(c)::BIGINT + 1)
+UNION ALL
+SELECT {_PROFILE_COLS_SQL}, _change_type, _commit_version, _commit_timestamp
+FROM profile_changes WHERE _commit_version > 20
+"""
 SNAPSHOT_DIFF_SQL = _diff_sql(20, 40)
 RESTORE_VERSION_SQL = _diff_sql(40, 20, ", 41::BIGINT AS _commit_version")
 

@@ -156,6 +156,15 @@ def _prepared_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return random_split(rows).checkpoint()
 
 
+def saved(model: PipelineModel, path: str) -> PipelineModel:
+    """Save a fitted model and load it again.
+
+    A freshly fitted forest holds on to its session, which tasks cannot carry; a loaded one does not.
+    """
+    model.write().save(path)
+    return PipelineModel.load(path)
+
+
 def _scores(model: PipelineModel, df: DataFrame) -> DataFrame:
     return model.transform(df).select(*df.columns, "prediction")
 
@@ -179,8 +188,7 @@ def train_churn_model(spark: SparkSession, tables_dir: str, model_path: str,
     split = _prepared_split(spark, tables_dir)
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
-    model = build_pipeline(train, classifier or default_classifier()).fit(train)
-    model.write().save(f"{model_path}/model")
+    model = saved(build_pipeline(train, classifier or default_classifier()).fit(train), f"{model_path}/model")
     m = evaluate(model, test)
     out = spark.createDataFrame([(m["test_rows"], m["weighted_f1"], m["churn_f1"], m["majority_f1"])],
                                 "test_rows BIGINT, weighted_f1 DOUBLE, churn_f1 DOUBLE, majority_f1 DOUBLE")
@@ -216,7 +224,7 @@ def select_classifier(spark: SparkSession, tables_dir: str, model_path: str,
         if tried and time.monotonic() - began > budget_seconds:
             break
         t0 = time.monotonic()
-        model = build_pipeline(train, clf).fit(train)
+        model = saved(build_pipeline(train, clf).fit(train), f"{model_path}/candidates/{name}")
         m = evaluate(model, test)
         tried.append((name, str(params), m["weighted_f1"], m["churn_f1"], time.monotonic() - t0))
         if best is None or m["weighted_f1"] > best[1]:

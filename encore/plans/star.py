@@ -7,10 +7,11 @@ row a day for a fixed range, so it is broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.functions import day_key, parse_day, strict_int
+from encore.operators.dedup import latest_by_key
 from encore.operators.joins import lookup_key
 from encore.operators.layout import TARGET_FILE_BYTES, cluster_by, files_for, stored_bytes
 from encore.operators.quality import Rule, expect_or_drop, observe_rules, rule_counts
@@ -23,11 +24,14 @@ CALENDAR_START = "2004-01-01"
 CALENDAR_END = "2020-12-31"
 
 DIM_MEMBER_RULES = {"registration_date_nullcheck": "registration_date IS NOT NULL"}
+MEMBER_HISTORY_RULES = {"msno_nullcheck": "msno IS NOT NULL",
+                        "valid_from_nullcheck": "valid_from IS NOT NULL"}
 FACT_RULES = {"members_fk_isnull": "members_fk > 0"}
 #: The columns that each stored table is clustered by.
 CLUSTERED_BY = {
     "dim_date": ["DateInt"],
     "dim_member": ["members_sk", "member_num_nk", "registration_date"],
+    "dim_member_history": ["member_num_nk", "valid_from"],
     "fact_transactions": ["transaction_date_fk", "members_fk"],
     "fact_user_logs": ["transaction_date_fk", "members_fk"],
 }
@@ -62,6 +66,34 @@ def dim_member(members_silver: DataFrame) -> DataFrame:
                         "registration_date")
 
 
+def dated_members(members: DataFrame) -> DataFrame:
+    """Member rows with the day they are valid from, NULL where the registration names no real day."""
+    return members.withColumn("valid_from", parse_day("registration_init_time"))
+
+
+def member_versions(members: DataFrame) -> DataFrame:
+    """Every version of a member with the days on which it was valid.
+
+    A version begins on its registration day and ends the day before the next one's; the last has
+    no end. Of rows that share member and day, the one greatest in its attributes stays, so repeats
+    and the order of arrival change nothing. The window holds a member's versions, one a day at most.
+    """
+    rows = expect_or_drop(dated_members(members), MEMBER_HISTORY_RULES).select(
+        "msno", "valid_from", "city", "bd", "gender", "registered_via")
+    rows = latest_by_key(rows, ["msno", "valid_from"], ["city", "bd", "gender", "registered_via"])
+    until = F.date_sub(F.lead("valid_from").over(Window.partitionBy("msno").orderBy("valid_from")), 1)
+    return rows.select(
+        F.col("msno").alias("member_num_nk"), F.col("city").alias("city_cd"), F.col("bd").alias("age"),
+        F.coalesce("gender", F.lit("")).alias("gender"), "registered_via", "valid_from",
+        until.alias("valid_to"), until.isNull().alias("is_current"))
+
+
+def dim_member_history(members: DataFrame) -> DataFrame:
+    """The versions of all members with a surrogate key from 1."""
+    versions = member_versions(members)
+    return with_row_index(versions, "members_sk", 1).select("members_sk", *versions.columns)
+
+
 def fact_transactions(tx_silver: DataFrame, dim: DataFrame) -> DataFrame:
     """Transaction fact with date keys, member surrogate key (0 when unknown), discount and flags."""
     f = lookup_key(tx_silver, dim, "msno", "member_num_nk", "members_sk", "members_fk")
@@ -166,6 +198,28 @@ def dim_member_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                             new_workspace(spark, "star"))
 
 
+def dim_member_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the member history and the number of rows that each rule dropped; return the history."""
+    members, root = load(spark, tables_dir, "subscribers"), new_workspace(spark, "star")
+    _store_counts(rule_counts(dated_members(members), MEMBER_HISTORY_RULES, "dim_member_history"), root, "dim_member_history")
+    return store_table(spark, dim_member_history(members), root, "dim_member_history")
+
+
+# Without the surrogate key, which is free.
+MEMBER_VERSIONS_SQL = """
+WITH r AS (
+  SELECT *, try_strptime(registration_init_time, '%Y%m%d')::DATE AS valid_from FROM subscribers
+  WHERE msno IS NOT NULL AND regexp_full_match(registration_init_time, '[0-9]{8}')),
+one AS (
+  SELECT * FROM r WHERE valid_from IS NOT NULL QUALIFY row_number() OVER (
+    PARTITION BY msno, valid_from ORDER BY city DESC NULLS LAST, bd DESC NULLS LAST, gender DESC NULLS LAST,
+      registered_via DESC NULLS LAST) = 1)
+SELECT a.msno AS member_num_nk, a.city AS city_cd, a.bd AS age, coalesce(a.gender, '') AS gender, a.registered_via,
+       a.valid_from, (min(b.valid_from) - 1)::DATE AS valid_to, min(b.valid_from) IS NULL AS is_current
+FROM one a LEFT JOIN one b ON a.msno = b.msno AND b.valid_from > a.valid_from GROUP BY ALL
+"""
+
+
 def fact_transactions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the member dimension and the transaction fact; return the fact."""
     s, root = star_inputs(spark, tables_dir), new_workspace(spark, "star")

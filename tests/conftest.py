@@ -18,10 +18,8 @@ from encore.session import build_session
 def spark():
     extra = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
     session = build_session(master="local[8]", app_name="encore-tests", extra=extra)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="encore-ckpt-"))
     if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="encore-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -69,13 +69,15 @@ def test_box_stats_approx_ranks(spark, sf001):
 
 
 def test_cohorts_on_known_rows(spark):
-    members = spark.createDataFrame([("a", "20160105"), ("a", "20160301"), ("b", "20160120"), ("c", "20160230"), (None, "20160101")],
-                                    "msno string, registration_init_time string")
-    paid = spark.createDataFrame([("a", "20160110", 99), ("a", "20160111", 99), ("a", "20160301", 99), ("b", "20160302", 0),
-                                  ("b", "20151231", 99), ("b", "20160131", 5), ("c", "20160301", 9), (None, "20160301", 9)],
-                                 "msno string, transaction_date string, actual_amount_paid int")
-    found = A.member_tenure_cohorts(paid, members).select("months_since", "members", "paying_members", "retention")
-    assert {tuple(r) for r in found.collect()} == {(0, 2, 2, 1.0), (2, 2, 1, 0.5)}
+    """Members a, b and c signed up in January, d in March; all rows are made up for the test."""
+    members = spark.createDataFrame([("a", "20160105"), ("b", "20160131"), ("c", "20160115"), ("d", "20160301"),
+                                     ("e", "20160230")], "msno string, registration_init_time string")
+    seen = spark.createDataFrame([("a", "20160101"), ("a", "20160201"), ("a", "20160229"), ("b", "20160228"), ("d", "20160305"),
+                                  ("x", "20160501"), (None, "20160601"), ("a", "2016-07-01")], "msno string, transaction_date string")
+    found = A.member_tenure_cohorts(seen, members).collect()
+    assert {tuple(r) for r in found} == {
+        ("2016-01", "2016-02", 3, 2, 2 / 3), ("2016-01", "2016-03", 3, 0, 0.0), ("2016-01", "2016-05", 3, 0, 0.0),
+        ("2016-01", "2016-06", 3, 0, 0.0), ("2016-03", "2016-05", 1, 0, 0.0), ("2016-03", "2016-06", 1, 0, 0.0)}
 
 
 def test_sample_rows_are_table_rows(spark, sf001):

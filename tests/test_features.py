@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections import Counter
 
@@ -22,6 +23,7 @@ CASES = [
     ("check_feature_key", FE.check_feature_key_job, FE.CHECK_FEATURE_KEY_SQL),
     ("churn_data", FE.churn_data_job, FE.CHURN_DATA_SQL),
     ("training_set", FE.training_set_job, FE.TRAINING_SET_SQL),
+    ("point_in_time_features", FE.point_in_time_features_job, FE.POINT_IN_TIME_FEATURES_SQL),
     ("weighted_f1", ML.weighted_f1_job, ML.WEIGHTED_F1_SQL),
 ]
 
@@ -151,3 +153,33 @@ def test_split_by_member(spark, sf001):
     assert n < 1000 or abs(share - 0.2) <= 0.02
     again = ML.split_by_member(churn.repartition(3))
     assert Counter(rows_of(again)) == Counter(rows_of(out))
+
+
+def test_later_listening_changes_no_features(spark, sf001):
+    """Listening on or after the last transactions' days leaves every row as it was."""
+    transactions, logs = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("member_transactions", "listening_logs"))
+    day = "20170215"
+    paid = transactions.where(F.col("transaction_date") <= day)
+    before = FE.point_in_time_features(paid, logs)
+    after = FE.point_in_time_features(paid, logs.where(F.col("date") < day))
+    assert before.count() == after.count() > 0
+    assert before.exceptAll(after).isEmpty()
+
+
+def test_listening_before_a_transaction(spark):
+    """All rows are made up for the test."""
+    paid = spark.createDataFrame(
+        [("a", "20170103", "20170203"), ("a", "20170103", None), ("a", "20170101", "20170103"), ("b", "20170103", None)],
+        "msno string, transaction_date string, membership_expire_date string")
+    paid = paid.select("*", *[F.lit(1).alias(c) for c in S.TRANSACTIONS.columns if c not in paid.columns])
+    heard = [("a", "20170101", 1, None), ("a", "20170101", 2, 5.0), ("a", "20170102", 4, None), ("a", "20170103", 8, 9.0),
+             ("a", "20170230", 16, 9.0), ("a", None, 32, 9.0)]
+    heard = spark.createDataFrame(heard, "msno string, date string, num_25 int, total_secs double")
+    heard = heard.select("*", F.lit("1").alias("num_50"), *[
+        F.lit(None if c == "num_100" else 3).cast("int").alias(c) for c in ("num_75", "num_985", "num_100", "num_unq")])
+    found = FE.point_in_time_features(paid, heard).collect()
+    first, second = dt.date(2017, 1, 1), dt.date(2017, 1, 3)
+    summary = (2, 6, None, 3.0, 5.0, dt.date(2017, 1, 2))
+    assert {tuple(r) for r in found} == {
+        ("a", second, dt.date(2017, 2, 3), *summary), ("a", second, None, *summary),
+        ("a", first, second, 0, None, None, None, None, None), ("b", second, None, 0, None, None, None, None, None)}

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from encore.operators import changes as C
 from encore.plans import history as H
 from encore.session import new_workspace
+from encore.sources.tables import PROFILE_COLUMNS
 from encore.sources.versions import read_changes, read_version, store_version
 from tests.helpers import assert_same_bag, compare_with_sql, rows_of
 
@@ -20,6 +21,7 @@ CASES = [
     ("as_of_timestamp", H.as_of_timestamp_job, H.AS_OF_TIMESTAMP_SQL),
     ("snapshot_diff", H.snapshot_diff_job, H.SNAPSHOT_DIFF_SQL),
     ("restore_version", H.restore_version_job, H.RESTORE_VERSION_SQL),
+    ("compact_history", H.compact_history_job, H.COMPACT_HISTORY_SQL),
     ("changes_since", H.changes_since_job, H.CHANGES_SINCE_SQL),
     ("history_summary", H.history_summary_job, H.HISTORY_SUMMARY_SQL),
     ("refresh_aggregate", H.refresh_aggregate_job, H.REFRESH_AGGREGATE_SQL),
@@ -142,3 +144,21 @@ def test_restoring_the_current_version_changes_nothing(spark, sf0001):
     assert same.count() == 0
     older = H.restore_version_job(spark, sf0001)
     assert dict(older.dtypes)["_commit_version"] == "bigint" and older.schema == same.schema
+
+
+def test_folded_history_reads_the_same(spark, sf001, odd_dir):
+    for tables in (sf001, odd_dir):
+        log = spark.read.parquet(f"{tables}/profile_changes.parquet")
+        folded = C.fold_history(log, 20, PROFILE_COLUMNS).checkpoint()
+        assert folded.count() < log.count()
+        for version in (20, 21, 33, 40):
+            old, new = (C.as_of_version(h, version, PROFILE_COLUMNS) for h in (log, folded))
+            assert old.count() == new.count() and old.exceptAll(new).isEmpty()
+        again = C.fold_history(folded, 20, PROFILE_COLUMNS)
+        assert again.count() == folded.count() and folded.exceptAll(again).isEmpty()
+
+
+def test_rows_repeat_in_blocks(spark):
+    rows = spark.createDataFrame([("a", 25_001), ("b", 10_000), ("c", 1), ("d", 0), ("e", -2)], "k string, n bigint")
+    assert {tuple(r) for r in C.repeat_rows(rows, "n").groupBy("k").count().collect()} == {
+        ("a", 25_001), ("b", 10_000), ("c", 1)}

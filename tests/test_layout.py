@@ -15,6 +15,28 @@ def test_column_stats(spark):
     assert found == {"k": (4, 1, 2, "a", "b"), "n": (4, 1, 2, "9", "10")}
 
 
+def test_column_stats_keep_parts_of_a_second(spark):
+    times = spark.sql("SELECT TIMESTAMP '2017-01-01 00:00:00.5Z' AS t UNION ALL SELECT TIMESTAMP '2017-01-02 00:00:00Z'")
+    found = layout.column_stats({"t": times}).first()
+    assert (found["min_value"], found["max_value"]) == ("2017-01-01 00:00:00.5", "2017-01-02 00:00:00")
+
+
+def test_small_files_become_files_of_the_target_size(spark, tmp_path):
+    rows = spark.range(60_000).select("id", F.xxhash64("id").alias("h"), (F.col("id") % 7).alias("few"))
+    rows.repartition(50).write.parquet(f"{tmp_path}/small")
+    target = 100_000
+    out = layout.compact(spark, f"{tmp_path}/small", f"{tmp_path}/large", target)
+    sizes = sorted(file.stat().st_size for file in (tmp_path / "large").glob("*.parquet"))
+    assert len(sizes) > 3 and all(target <= size < 1.15 * target for size in sizes[1:])
+    assert out.count() == 60_000 and out.exceptAll(rows).isEmpty()
+
+
+def test_a_table_below_the_target_becomes_one_file(spark, tmp_path):
+    spark.range(100).repartition(5).write.parquet(f"{tmp_path}/small")
+    assert layout.compact(spark, f"{tmp_path}/small", f"{tmp_path}/large").count() == 100
+    assert layout.file_count(spark, f"{tmp_path}/large") == 1
+
+
 def test_clustered_files_hold_separate_ranges(spark, tmp_path):
     rows = spark.range(2_000).select((F.col("id") * 7 % 1_000).alias("k"), "id")
     layout.cluster_by(rows, ["k", "id"], f"{tmp_path}/out", 4)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from encore.plans import ml as ML
@@ -30,6 +31,15 @@ def test_train_score_and_reload(spark, sf001):
     assert key == [c for c in first.columns if c != "prediction"]
 
 
+def test_training_in_a_session_that_observes_rows(spark, sf001):
+    """A session that has counted rows while writing them still scores with new models."""
+    counted = Observation("rows")
+    spark.range(3).observe(counted, F.count(F.lit(1)).alias("n")).collect()
+    assert counted.get == {"n": 3}
+    found = ML.select_classifier(spark, sf001, new_workspace(spark, "t-search"), budget_seconds=0.0).collect()
+    assert [r["chosen"] for r in found] == [True] and found[0]["weighted_f1"] > 0.5
+
+
 def test_random_split_share(spark, sf001):
     rows = training_set_frame(spark, sf001)
     out = ML.random_split(rows).checkpoint()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from encore.operators.layout import file_count
 from encore.plans import star
 from encore.session import new_workspace
+from tests.helpers import compare_with_sql
 
 MEMBERS = "msno string, city int, bd int, gender string, registered_via int, registration_init_time string"
 TRANSACTIONS = ("msno string, payment_method_id int, payment_plan_days int, plan_list_price int, actual_amount_paid int, "
@@ -40,3 +41,19 @@ def test_files_follow_the_stored_size(spark):
     assert file_count(spark, f"{root}/dim_date") > 2
     ranges = stored.groupBy(F.input_file_name()).agg(F.min("DateInt").alias("a"), F.max("DateInt").alias("b")).orderBy("a").collect()
     assert all(x["b"] < y["a"] for x, y in zip(ranges, ranges[1:], strict=False))
+
+
+def test_member_history_matches_sql(spark, sf001, odd_dir):
+    for tables in (sf001, odd_dir):
+        found = star.dim_member_history_job(spark, tables)
+        assert found.select("members_sk").distinct().count() == found.count() == found.where("members_sk > 0").count()
+        compare_with_sql(found.drop("members_sk"), tables, star.MEMBER_VERSIONS_SQL)
+
+
+def test_versions_of_a_member_follow_each_other(spark):
+    rows = [("a", 1, 30, None, 7, "20160101"), ("a", 1, 30, "", 3, "20160101"), ("a", 2, 30, "male", 7, "20160301"),
+            ("a", 2, 30, "male", 7, "20160301"), ("b", None, 0, "x", 9, "20160230"), (None, 1, 1, "x", 9, "20160101")]
+    found = star.member_versions(spark.createDataFrame(rows, MEMBERS)).orderBy("valid_from").collect()
+    assert [tuple(r) for r in found] == [
+        ("a", 1, 30, "", 3, dt.date(2016, 1, 1), dt.date(2016, 2, 29), False),
+        ("a", 2, 30, "male", 7, dt.date(2016, 3, 1), None, True)]
