@@ -16,7 +16,10 @@ from encore.llm import (
     byte_bpe,
     decontaminate,
     exact_dedup,
+    filter_audit,
     language_id,
+    manifest,
+    near_vectors,
     repeated_text,
     simhash,
     surrogates,
@@ -99,3 +102,25 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.train(docs.select("doc_id", "text").join(known, "doc_id"))
     return toxicity.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def prove_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check all documents against the manifest's root after a seventh of them were tampered with.
+
+    Tampering adds one to the stored number of characters."""
+    fields = ("doc_id", "source", "lang", "n_chars", "text")
+    changed = manifest.row_digest(*[F.col(c) + 1 if c == "n_chars" else c for c in fields])
+    leaf = manifest.row_digest(*fields)
+    rows = load(spark, tables_dir, "documents").select(
+        "doc_id", "lang", leaf.alias("leaf"), F.when(_remainder(7) == 0, changed).otherwise(leaf).alias("claim"))
+    return manifest.prove(rows, "doc_id", "lang", "leaf", "claim")
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and component of every vector by cosine similarity."""
+    return near_vectors.near_duplicates(load(spark, tables_dir, "embeddings"))
+
+
+def audit_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in all their orders."""
+    return filter_audit.audit(load(spark, tables_dir, "documents"), load(spark, tables_dir, "labels"))
