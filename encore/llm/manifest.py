@@ -23,6 +23,8 @@ from encore.operators.ranking import with_stored_index
 
 #: Levels of a tree that one record spans.
 LEVELS = 10
+#: A part's rows are dealt over this many tasks where they meet the part's totals.
+_SHARES = 256
 
 
 def row_digest(*columns: Column | str) -> Column:
@@ -97,8 +99,9 @@ def _grow(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
 
 
 def _descend(requests: DataFrame, records: DataFrame, deepest: int, floor: int) -> DataFrame:
-    """Follow requests (``tree``, ``rank``, ``levels`` to go, ``digest``, ``steps``) down to ``floor`` levels or fewer.
+    """Follow requests down to ``floor`` levels or fewer.
 
+    A request has ``tree``, ``subroot``, ``rank``, ``levels`` to go, ``digest`` and ``steps``.
     Every record gives a request for each of its children, with the nodes it passes put before the
     steps from above, as a proof is read from the leaf to the root.
     """
@@ -110,6 +113,7 @@ def _descend(requests: DataFrame, records: DataFrame, deepest: int, floor: int)
                 count = len(row["children"])
                 yield pa.RecordBatch.from_pydict({
                     "tree": pa.array([row["tree"]] * count, pa.string()),
+                    "subroot": pa.array([row["subroot"]] * count, pa.string()),
                     "rank": pa.array([(row["rank"] << row["height"]) + i for i in range(count)], pa.int64()),
                     "levels": pa.array([row["levels"] - row["height"]] * count, pa.int32()),
                     "digest": pa.array(row["children"], pa.string()),
@@ -117,7 +121,7 @@ def _descend(requests: DataFrame, records: DataFrame, deepest: int, floor: int)
 
     while deepest > floor:
         below = requests.where(F.col("levels") > floor).join(records, "digest").mapInArrow(
-            run, "tree string, rank long, levels int, digest string, steps array<string>")
+            run, "tree string, subroot string, rank long, levels int, digest string, steps array<string>")
         requests = requests.where(F.col("levels") <= floor).union(below.select(requests.columns)).checkpoint()
         deepest -= LEVELS
     return requests
@@ -137,7 +141,9 @@ def prove(rows: DataFrame, id_col: str, part_col: str, leaf_col: str, claim_col:
                        F.col(claim_col or leaf_col).alias("claim"))
     placed = with_stored_index(rows.orderBy("tree", "id", "digest").checkpoint(), "place")
     parts = placed.groupBy("tree").agg(F.min("place").alias("first"), _height(F.count(F.lit(1))).alias("levels")).checkpoint()
-    leaves = placed.join(parts, "tree").withColumn("rank", F.col("place") - F.col("first"))
+    share = F.explode(F.sequence(F.lit(0), F.lit(_SHARES - 1))).alias("share")
+    leaves = (placed.withColumn("share", F.pmod("place", F.lit(_SHARES)).cast("int"))
+              .join(parts.select("*", share), ["tree", "share"]).withColumn("rank", F.col("place") - F.col("first")))
     subroots, low = _grow(leaves.select("tree", "rank", "digest", "levels"))
 
     ordered = with_stored_index(subroots.orderBy("tree").checkpoint(), "rank")
@@ -148,7 +154,7 @@ def prove(rows: DataFrame, id_col: str, part_col: str, leaf_col: str, claim_col:
     for some in low + high:
         records = some if records is None else records.union(some)
 
-    start = root.select("tree", F.lit(0).cast("long").alias("rank"), F.lit(0).alias("levels"), "digest",
+    start = root.select("tree", F.lit(None).cast("string").alias("subroot"), F.lit(0).cast("long").alias("rank"), F.lit(0).alias("levels"), "digest",
                         F.array().cast("array<string>").alias("steps"))
     tallest = top.agg(F.max("levels")).first()[0] or 0
     if records is not None:
@@ -156,13 +162,13 @@ def prove(rows: DataFrame, id_col: str, part_col: str, leaf_col: str, claim_col:
         start = _descend(start.withColumn("levels", F.lit(tallest)), records, tallest, 0)
     known = ordered.join(parts, "tree").select("tree", "rank", "levels", F.col("digest").alias("subroot"))
     ways = start.select("rank", "digest", "steps").join(known, "rank").select(
-        "tree", F.lit(0).cast("long").alias("rank"), "levels", "digest", "steps")
+        "tree", "subroot", F.lit(0).cast("long").alias("rank"), "levels", "digest", "steps")
     if records is not None:
         ways = _descend(ways, records, parts.agg(F.max("levels")).first()[0] or 0, LEVELS)
         ways = ways.join(records, "digest", "left")
     else:
         ways = ways.select("*", F.lit(0).alias("height"), F.lit(None).cast("array<string>").alias("children"))
-    ways = ways.select("tree", F.col("rank").alias("run"), F.when(F.col("levels") > 0, F.col("height")).otherwise(0).alias("height"),
+    ways = ways.select("tree", "subroot", F.col("rank").alias("run"), F.when(F.col("levels") > 0, F.col("height")).otherwise(0).alias("height"),
                        F.when(F.col("levels") > 0, F.col("children")).otherwise(F.array("digest")).alias("children"), "steps")
 
     asked = (leaves.withColumn("height", F.least("levels", F.lit(LEVELS)))
@@ -178,15 +184,15 @@ def prove(rows: DataFrame, id_col: str, part_col: str, leaf_col: str, claim_col:
                 ways = [_passed(levels, child) + shared for child in range(len(children))]
                 claims = asked.field("claim").to_pylist()
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([batch.column("tree")[i].as_py()] * len(ways), pa.string()), asked.field("id"), pa.array(children),
+                    asked.field("id"), pa.array(children), pa.array([batch.column("subroot")[i].as_py()] * len(ways)),
                     pa.array([_digest("".join(step[1:] for step in way)) for way in ways]),
                     pa.array([fold(claim, way) for claim, way in zip(claims, ways, strict=True)])],
-                    names=["tree", "id", "leaf", "proof_sha256", "folded_root"])
+                    names=["id", "leaf", "subroot", "proof_sha256", "folded_root"])
 
     kind = rows.schema["id"].dataType.simpleString()
     proofs = asked.join(ways, ["tree", "run"]).mapInArrow(
-        run, f"tree string, id {kind}, leaf string, proof_sha256 string, folded_root string")
+        run, f"id {kind}, leaf string, subroot string, proof_sha256 string, folded_root string")
     whole = root.select("digest").scalar()
-    return proofs.join(known.select("tree", "subroot"), "tree").select(
+    return proofs.select(
         F.col("id").alias(id_col), "leaf", "subroot", whole.alias("root"), "proof_sha256", "folded_root",
         (F.col("folded_root") == whole).alias("verified"))
