@@ -7,6 +7,7 @@ switch atomically and the job never deletes files it did not make.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Sequence
 
@@ -19,6 +20,7 @@ from encore.sources.files import file_inventory
 from encore.sources.tables import register_table
 
 TARGET_FILE_BYTES = 32 * 1024 * 1024
+SAMPLED_ROWS = 100_000
 
 
 def stored_bytes(spark: SparkSession, path: str) -> int:
@@ -85,6 +87,35 @@ def cluster_table(spark: SparkSession, source: str, dest: str, cols: list[str],
     return spark.read.parquet(dest)
 
 
+def cluster_evenly(spark: SparkSession, df: DataFrame, cols: list[str], dest: str, files: int) -> DataFrame:
+    """Write ``df`` so that a filter on any one of ``cols`` skips most files.
+
+    Every column's values are cut into equally many ranges that hold about as many rows each, and a
+    file takes the rows of one range of each column. A value lies in one range, so with two columns a
+    filter opens about the square root of all files. Sorting by one column after the other would help
+    the first one only. The ranges come from a sample of about ``SAMPLED_ROWS`` rows, as in a range
+    partitioning; they decide where rows lie, not which are kept. Returns the stored rows.
+    """
+    ranges = math.ceil(round(files ** (1 / len(cols)), 6))
+    rows = df.count()
+    sample = df.select(*cols).sample(min(1.0, SAMPLED_ROWS / max(rows, 1)), seed=42).toPandas()
+    cell = F.lit(0)
+    for c in cols:
+        values = sample[c].dropna().sort_values().tolist()
+        cuts = sorted({values[len(values) * i // ranges] for i in range(1, ranges)}) if values else []
+        cell = cell * ranges + (_range_of(F.col(c), cuts) if cuts else F.lit(0))
+    df.repartitionById(ranges ** len(cols), cell.cast("int")).sortWithinPartitions(*cols).write.parquet(dest)
+    return spark.read.parquet(dest)
+
+
+def _range_of(value: Column, cuts: list) -> Column:
+    """How many of the ascending ``cuts`` are at or below a value, 0 for NULL, by way of every k-th cut."""
+    step = math.isqrt(len(cuts)) + 1
+    coarse = F.size(F.filter(F.array(*map(F.lit, cuts[::step])), lambda cut: cut <= value))
+    near = F.slice(F.array(*map(F.lit, cuts)), F.greatest(coarse - 1, F.lit(0)) * step + 1, F.lit(step))
+    return F.greatest(coarse - 1, F.lit(0)) * step + F.size(F.filter(near, lambda cut: cut <= value))
+
+
 def column_stats(tables: dict[str, DataFrame]) -> DataFrame:
     """Per (table, column): rows, NULLs, distinct non-NULL values, and the smallest and
     largest value in the column's own order, as text (timestamps in UTC).

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from encore.operators import layout as L
 from encore.session import new_workspace
@@ -29,6 +30,15 @@ def cluster_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(dest)
 
 
+def cluster_by_day_and_member_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite the listening table for filters on the day or the member; ``file`` names each row's file."""
+    source = f"{tables_dir.rstrip('/')}/listening_logs.parquet"
+    dest = f"{new_workspace(spark, 'clustered')}/listening_logs"
+    files = max(100, L.files_for(L.stored_bytes(spark, source)))
+    stored = L.cluster_evenly(spark, spark.read.parquet(source), ["date", "msno"], dest, files)
+    return stored.select("*", F.col("_metadata.file_name").alias("file"))
+
+
 def column_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile every column of the four feeds; catalog statistics are stored per table."""
     tables = {t: load(spark, tables_dir, t) for t in FEED_TABLES}

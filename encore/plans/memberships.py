@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 
 from encore.functions import month_text
 from encore.plans.silver import TRANSACTIONS, TRANSACTIONS_SILVER_SQL
+from encore.plans.star import MEMBER_VERSIONS_SQL, member_versions
 from encore.session import new_workspace
 from encore.sources.tables import load
 
+#: Days after the end of a membership in which a payment still counts as a renewal.
+GRACE_DAYS = 30
+
 
 def expiries(transactions: DataFrame) -> DataFrame:
     """The latest expiry stated on each day that a member paid or cancelled: msno, day, expiry."""
@@ -115,3 +119,99 @@ SELECT strftime(m, '%Y-%m') AS month, counts.n AS active_members,
        coalesce(lost.n, 0) / nullif(lag(counts.n) OVER w, 0)::DOUBLE AS churn_rate
 FROM counts LEFT JOIN lost USING (m) WINDOW w AS (ORDER BY m)
 """
+
+
+def monthly_churn_labels(transactions: DataFrame) -> DataFrame:
+    """Every month's members whose membership runs out in it, and whether they stayed away.
+
+    What counts is what was known when the month began: the expiry stated on the latest transaction
+    day before it. A member churns unless a payment within 30 days of that expiry extends it. Months
+    whose outcome lies beyond the latest transaction are left out. Due dates and payments are reduced
+    to a row per member and day, so their join stays small for any member.
+    """
+    paid = TRANSACTIONS.reduce(TRANSACTIONS.clean(transactions))
+    latest = paid.agg(F.max("transaction_date")).scalar()
+    next_day = F.lead("day").over(Window.partitionBy("msno").orderBy("day"))
+    due = (expiries(transactions).withColumn("next_day", next_day).withColumn("month", F.trunc("expiry", "MM"))
+           .where("day < month AND (next_day IS NULL OR next_day >= month)")
+           .where(F.date_add(F.last_day("month"), GRACE_DAYS) <= latest).select("msno", "month", "expiry"))
+    renewals = (paid.where("is_cancel = 0").groupBy("msno", F.col("transaction_date").alias("renewed_on"))
+                .agg(F.max("membership_expire_date").alias("renewed_to")))
+    in_time = F.col("renewed_on").between(F.col("month"), F.date_add("expiry", GRACE_DAYS)) & (
+        F.col("renewed_to") > F.col("expiry"))
+    return (due.join(renewals, "msno", "left").groupBy("msno", "month", "expiry")
+            .agg(F.coalesce(F.max(in_time), F.lit(False)).alias("renewed"))
+            .select("msno", month_text("month").alias("label_month"), F.col("expiry").alias("due_date"),
+                    F.when(F.col("renewed"), 0).otherwise(1).alias("is_churn")))
+
+
+def monthly_churn_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monthly_churn_labels(load(spark, tables_dir, "member_transactions"))
+
+
+# Looks at every member in every month.
+MONTHLY_CHURN_LABELS_SQL = f"""
+WITH t AS ({TRANSACTIONS_SILVER_SQL}),
+months AS (
+  SELECT unnest(generate_series(date_trunc('month', min(transaction_date)), date_trunc('month', max(transaction_date)),
+                                INTERVAL 1 MONTH))::DATE AS m, max(transaction_date) AS latest FROM t),
+before AS (
+  SELECT msno, m, max(transaction_date) AS day FROM t JOIN months ON transaction_date < m
+  WHERE membership_expire_date IS NOT NULL AND last_day(m) + 30 <= latest GROUP BY ALL),
+due AS (
+  SELECT before.msno, m, max(membership_expire_date) AS due_date FROM before
+  JOIN t ON t.msno = before.msno AND t.transaction_date = day GROUP BY ALL
+  HAVING date_trunc('month', due_date) = m)
+SELECT msno, strftime(m, '%Y-%m') AS label_month, due_date, (NOT EXISTS (
+  SELECT 1 FROM t WHERE t.msno = due.msno AND is_cancel = 0 AND transaction_date BETWEEN m AND due_date + 30
+    AND membership_expire_date > due_date))::INT AS is_churn
+FROM due
+"""
+
+
+def earned_revenue(transactions: DataFrame, versions: DataFrame) -> DataFrame:
+    """Revenue by the month in which it is earned and the city of the member when paying.
+
+    An amount is spread evenly over its plan's days. Days after the month of the latest transaction
+    are paid for but not yet earned; they share the month NULL. ``versions`` are the member versions
+    with their valid days. Payments are added up per member, day and plan before they meet the versions.
+    """
+    paid = TRANSACTIONS.reduce(TRANSACTIONS.clean(transactions))
+    last = F.last_day(paid.agg(F.max("transaction_date")).scalar())
+    days = F.greatest(F.coalesce("payment_plan_days", F.lit(1)), F.lit(1))
+    sums = (paid.where("actual_amount_paid IS NOT NULL").groupBy("msno", "transaction_date", days.alias("days"))
+            .agg(F.sum("actual_amount_paid").alias("amount")))
+    cities = versions.select(F.col("member_num_nk").alias("msno"), "valid_from", "valid_to", "city_cd")
+    day, until = F.col("transaction_date"), F.coalesce("valid_to", F.lit("9999-12-31").cast("date"))
+    placed = sums.join(cities, (sums["msno"] == cities["msno"]) & day.between(F.col("valid_from"), until), "left").select(
+        "transaction_date", "days", "amount", F.col("city_cd").alias("city"))
+    total = placed.groupBy("transaction_date", "days", "city").agg(F.sum("amount").alias("amount"), last.alias("last"))
+    open_days = F.datediff("last", "transaction_date") + 1  # from the payment to the end of the latest month
+    end = F.date_add("transaction_date", F.least("days", open_days) - 1)
+    months = F.explode(F.sequence(F.trunc("transaction_date", "MM"), F.trunc(end, "MM"), F.expr("INTERVAL 1 MONTH")))
+    earned = total.select("*", end.alias("end"), months.alias("month")).select(
+        "month", "city", "amount", "days",
+        (F.datediff(F.least(F.last_day("month"), "end"), F.greatest("month", "transaction_date")) + 1).alias("held"))
+    later = total.where(F.col("days") > open_days).select(
+        F.lit(None).cast("date").alias("month"), "city", "amount", "days", (F.col("days") - open_days).alias("held"))
+    return (earned.union(later).groupBy(month_text("month").alias("month"), "city")
+            .agg(F.sum(F.col("amount") * F.col("held") / F.col("days")).alias("earned")))
+
+
+def earned_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return earned_revenue(load(spark, tables_dir, "member_transactions"),
+                          member_versions(load(spark, tables_dir, "subscribers")))
+
+
+# Spreads every payment over its single days.
+EARNED_REVENUE_SQL = f"""
+WITH t AS (
+  SELECT msno, transaction_date AS d, greatest(coalesce(payment_plan_days, 1), 1) AS n, actual_amount_paid AS a
+  FROM ({TRANSACTIONS_SILVER_SQL}) WHERE actual_amount_paid IS NOT NULL),
+last AS (SELECT last_day(max(transaction_date)) AS l FROM ({TRANSACTIONS_SILVER_SQL})),
+placed AS (
+  SELECT d, n, a, city_cd AS city FROM t LEFT JOIN ({MEMBER_VERSIONS_SQL}) v
+    ON v.member_num_nk = t.msno AND d >= valid_from AND (valid_to IS NULL OR d <= valid_to)),
+daily AS (SELECT city, a / n AS share, unnest(generate_series(d, d + n - 1, INTERVAL 1 DAY))::DATE AS day FROM placed)
+SELECT CASE WHEN day <= l THEN strftime(day, '%Y-%m') END AS month, city, sum(share) AS earned FROM daily, last GROUP BY 1, 2
+"""
