@@ -65,7 +65,7 @@ def fit_risk(rows: DataFrame) -> PipelineModel | None:
     features = [c for c in rows.columns if c not in ("msno", "split", "label")]
     forest = RandomForestClassifier(numTrees=60, maxDepth=8, minInstancesPerNode=5, seed=SEED)
     return Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"), forest]).fit(
-        rows.repartition("msno").sortWithinPartitions("msno"))
+        rows.repartition("msno").sortWithinPartitions(*rows.columns))
 
 
 def ordered_share(scored: DataFrame, score: str = "churn_probability", label: str = "label") -> float | None:

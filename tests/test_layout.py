@@ -47,6 +47,18 @@ def test_clustered_files_hold_separate_ranges(spark, tmp_path):
     assert stored.exceptAll(rows).isEmpty() and stored.count() == 2_000
 
 
+def test_a_filter_on_any_column_skips_most_files(spark, tmp_path):
+    rows = spark.range(20_000).select(
+        F.when(F.col("id") % 10 == 0, "hot").otherwise(F.sha1(F.col("id").cast("string"))).alias("k"),
+        F.when(F.col("id") % 97 > 0, F.col("id") % 97).alias("day"))
+    stored = layout.cluster_evenly(spark, rows, ["day", "k"], f"{tmp_path}/out", 64)
+    assert stored.count() == 20_000 and stored.exceptAll(rows).isEmpty()
+    files = stored.groupBy(F.input_file_name()).agg(*[f(c).alias(f"{f.__name__}_{c}") for f in (F.min, F.max) for c in ("day", "k")]).collect()
+    assert len(files) == 64
+    for column, value in (("day", 50), ("k", "hot"), ("k", "5")):
+        assert sum(f[f"min_{column}"] <= value <= f[f"max_{column}"] for f in files) <= 16
+
+
 def test_a_key_with_most_rows_spans_files(spark, tmp_path):
     rows = spark.range(2_000).select(F.when(F.col("id") < 1_800, "hot").otherwise(F.col("id").cast("string")).alias("k"),
                                      F.col("id").alias("day"))

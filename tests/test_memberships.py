@@ -7,10 +7,14 @@ import datetime as dt
 import pytest
 
 from encore.plans import memberships as M
+from encore.plans.impact import ATTRIBUTE_IMPACT_SQL, attribute_impact_job
 from tests.helpers import compare_with_sql
 
 CASES = [("membership_periods", M.membership_periods_job, M.MEMBERSHIP_PERIODS_SQL),
-         ("active_members_by_month", M.active_members_by_month_job, M.ACTIVE_MEMBERS_BY_MONTH_SQL)]
+         ("active_members_by_month", M.active_members_by_month_job, M.ACTIVE_MEMBERS_BY_MONTH_SQL),
+         ("monthly_churn_labels", M.monthly_churn_labels_job, M.MONTHLY_CHURN_LABELS_SQL),
+         ("earned_revenue", M.earned_revenue_job, M.EARNED_REVENUE_SQL),
+         ("attribute_impact", attribute_impact_job, ATTRIBUTE_IMPACT_SQL)]
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
@@ -19,9 +23,9 @@ def test_matches_day_by_day_sql(spark, sf001, odd_dir, name, job, sql):
         assert compare_with_sql(job(spark, tables), tables, sql) > 0
 
 
-def _transactions(spark, rows):
+def _transactions(spark, rows, plan_days=30, cancelled=()):
     """Transactions of (member, day, expiry), both as text."""
-    return spark.createDataFrame([(m, 1, 30, 99, 99, 1, day, end, 0) for m, day, end in rows],
+    return spark.createDataFrame([(m, 1, plan_days, 99, 99, 1, day, end, int(m in cancelled)) for m, day, end in rows],
                                  "msno string, payment_method_id int, payment_plan_days int, plan_list_price int, "
                                  "actual_amount_paid int, is_auto_renew int, transaction_date string, "
                                  "membership_expire_date string, is_cancel int")
@@ -67,3 +71,24 @@ def test_months_add_up(spark):
 def test_no_transactions(spark):
     empty = _transactions(spark, []).limit(0)
     assert M.active_members_by_month(M.membership_periods(empty), empty).isEmpty()
+
+
+def test_labels_of_members_due(spark):
+    transactions = _transactions(spark, [
+        ("renews late", "20160105", "20160210"), ("renews late", "20160311", "20160410"),
+        ("too late", "20160105", "20160210"), ("too late", "20160312", "20160410"),
+        ("early", "20160105", "20160210"), ("early", "20160131", "20160510"),
+        ("gone", "20160105", "20160210"), ("gone", "20160215", "20160310"), ("latest", "20160430", "20160530")], cancelled=("gone",))
+    found = {tuple(r)[:2]: tuple(r)[2:] for r in M.monthly_churn_labels(transactions).collect()}
+    day = dt.date(2016, 2, 10)
+    assert found == {("renews late", "2016-02"): (day, 0), ("too late", "2016-02"): (day, 1), ("gone", "2016-02"): (day, 1),
+                     ("gone", "2016-03"): (dt.date(2016, 3, 10), 1)}
+
+
+def test_revenue_is_spread_over_the_plan(spark):
+    versions = spark.createDataFrame([("a", dt.date(2016, 1, 1), dt.date(2016, 1, 30), 5), ("a", dt.date(2016, 1, 31), None, 6)],
+                                     "member_num_nk string, valid_from date, valid_to date, city_cd int")
+    paid = _transactions(spark, [("a", "20160130", None), ("a", "20160131", None), ("b", "20160228", None)], plan_days=33)
+    found = {(r["month"], r["city"]): round(r["earned"] / 3, 9) for r in M.earned_revenue(paid, versions).collect()}
+    assert found == {("2016-01", 5): 2.0, ("2016-02", 5): 29.0, (None, 5): 2.0, ("2016-01", 6): 1.0, ("2016-02", 6): 29.0,
+                     (None, 6): 3.0, ("2016-02", None): 2.0, (None, None): 31.0}
