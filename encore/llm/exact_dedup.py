@@ -72,13 +72,18 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     copies = mark_copies(docs, id_col, text_col).where("group_size > 1").select(
         _key(F.col(id_col), F.col("text_sha256")).alias("key"), "kept")
     groups = copies.groupBy("key").agg(F.first("kept").alias("kept"), F.count(F.lit(1)).alias("n")).checkpoint()
-    repeated = groups.where("kept AND n > 1").select(F.col("key").alias("_key"))
-    once = (docs.withColumn("_key", row_key(id_col, text_col)).join(repeated, "_key", "left_semi")
-            .dropDuplicates(["_key"]).select(docs.columns))
+    repeated = groups.where("kept AND n > 1").select("key")
+    once = (_keyed(docs, id_col, text_col).join(repeated, "key", "left_semi")
+            .dropDuplicates(["key"]).select("row.*"))
     return without(docs, groups.where("NOT kept OR n > 1").select("key"), id_col, text_col).union(once)
 
 
+def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The rows, whole in one column so that no name can clash, with their ``key``."""
+    return docs.select(F.struct("*").alias("row"), row_key(id_col, text_col).alias("key"))
+
+
 def without(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose ``row_key`` is not in the one column of ``dropped``."""
-    gone = dropped.toDF("_gone").distinct()
-    return docs.join(gone, row_key(id_col, text_col) == F.col("_gone"), "left_anti")
+    gone = dropped.toDF("key").distinct()
+    return _keyed(docs, id_col, text_col).join(gone, "key", "left_anti").select("row.*")

@@ -222,30 +222,36 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
 
     A name found after a title is also replaced where it stands alone in the same text.
     Texts without personal data come back unchanged, null ones as null with 0. ``key`` must be
-    kept secret; another key gives other surrogates. Rows may repeat ids or have none.
+    kept secret; another key gives other surrogates. Rows may repeat ids or have none. Other columns
+    stay as they are; if one is called ``replaced``, the new column has a ``_`` more at its end.
     """
-    holds = F.coalesce(F.col(text_col).rlike(_HINT), F.lit(False))
-    entities = F.when(holds, F.regexp_extract_all(text_col, F.lit(_ANY), F.lit(0)))
-    found = docs.select(F.col(id_col).alias("_row"), F.explode(F.array_distinct(entities)).alias("entity"))
+    count_col = "replaced"
+    while count_col in docs.columns:
+        count_col += "_"
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    holds = F.coalesce(F.col("text").rlike(_HINT), F.lit(False))
+    entities = F.when(holds, F.regexp_extract_all("text", F.lit(_ANY), F.lit(0)))
+    found = rows.select("id", F.explode(F.array_distinct(entities)).alias("entity"))
     path = new_workspace(docs.sparkSession, "surrogates")
     found.write.parquet(f"{path}/found")
     found = docs.sparkSession.read.parquet(f"{path}/found")
     later = _retries(found, key)
-    rows, attempts = docs, F.create_map().cast("map<string,int>")
+    attempts = F.create_map().cast("map<string,int>")
     if later is not None:
-        (found.select("_row", F.explode(_units(F.col("entity"))).alias("unit")).distinct().join(later, "unit")
-         .groupBy("_row").agg(F.map_from_entries(F.collect_list(F.struct("unit", "attempt"))).alias("_attempts"))
+        (found.select("id", F.explode(_units(F.col("entity"))).alias("unit")).distinct().join(later, "unit")
+         .groupBy(F.col("id").alias("known")).agg(
+             F.map_from_entries(F.collect_list(F.struct("unit", "attempt"))).alias("attempts"))
          .write.parquet(f"{path}/later"))  # read back, so that its size decides on a broadcast
-        known = docs.sparkSession.read.parquet(f"{path}/later")
-        rows = docs.join(known, F.col(id_col).eqNullSafe(F.col("_row")), "left")
-        attempts = F.coalesce(F.col("_attempts"), attempts)
-    between = F.split(F.col(text_col), _ANY, -1)
-    changed = F.array_join(F.zip_with(between, F.transform("_entities", lambda e: _surrogate(e, attempts, key)),
-                                      lambda text, new: F.concat(_rename(text, F.col("_names")), F.coalesce(new, F.lit("")))), "")
-    bare = F.when(F.size("_names") == 0, 0).otherwise(F.size(F.filter(
-        F.flatten(F.transform(between, _mentions)), lambda word: F.exists("_names", lambda name: name["word"] == word))))
-    some = F.coalesce(F.size("_entities") > 0, F.lit(False))
-    return (rows.withColumn("_entities", entities).withColumn("_names", _names(F.col("_entities"), attempts, key))
-            .select(*[F.when(some, changed).otherwise(F.col(text_col)).alias(text_col) if c == text_col else F.col(c)
-                      for c in docs.columns],
-                    F.when(some, F.size("_entities") + bare).otherwise(0).alias("replaced")))
+        rows = rows.join(docs.sparkSession.read.parquet(f"{path}/later"), F.col("id").eqNullSafe(F.col("known")), "left")
+        attempts = F.coalesce(F.col("attempts"), attempts)
+    between = F.split("text", _ANY, -1)
+    changed = F.array_join(F.zip_with(between, F.transform("entities", lambda e: _surrogate(e, attempts, key)),
+                                      lambda text, new: F.concat(_rename(text, F.col("names")), F.coalesce(new, F.lit("")))), "")
+    bare = F.when(F.size("names") == 0, 0).otherwise(F.size(F.filter(
+        F.flatten(F.transform(between, _mentions)), lambda word: F.exists("names", lambda name: name["word"] == word))))
+    some = F.coalesce(F.size("entities") > 0, F.lit(False))
+    done = rows.withColumn("entities", entities).withColumn("names", _names(F.col("entities"), attempts, key)).select(
+        "row", F.when(some, changed).otherwise(F.col("text")).alias("text"),
+        F.when(some, F.size("entities") + bare).otherwise(0).alias("count"))
+    return done.select(*[(F.col("text") if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns],
+                       F.col("count").alias(count_col))
