@@ -35,10 +35,12 @@ from encore.llm.words import slices, texts
 
 #: Documents from which the dictionary is trained, about. It changes sizes only, never ids.
 TRAINING_DOCUMENTS = 2_000
+TRAINING_BYTES = 65_536
 DICTIONARY_BYTES = 112_640
 PACK_BYTES = 4_000_000
 LEVEL = 3
-_CACHED_WORDS = 400_000
+#: Bytes of words and ids that a task keeps, about, before it starts anew.
+_CACHED_BYTES = 100_000_000
 _CLOSE = frozenset(".,;:!?")
 _TOKEN_ID = attrgetter("id")
 
@@ -74,15 +76,16 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
-        self.model, self.letters = self.tokenizer.model, _Letters()
+        self.model, self.letters, self.held = self.tokenizer.model, _Letters(), 0
         parts = json.loads(tokenizer_json)
         self.direct = (_kinds(parts["normalizer"], "normalizers") == ["NFC", "Replace", "Lowercase"]
                        and _kinds(parts["pre_tokenizer"], "pretokenizers") == ["Split", "ByteLevel"])
 
     def encode(self, documents: list[str]) -> list[bytes]:
         """The ids of each document without special tokens, packed."""
-        if len(self) > _CACHED_WORDS:
+        if self.held > _CACHED_BYTES:
             self.clear()
+            self.held = 0
         ids = self.__getitem__
         return [self._whole(text) if _odd(text) else b"".join(map(ids, text.split())) for text in documents]
 
@@ -94,6 +97,7 @@ class WordIds(dict):
             if found is None:
                 found = self._whole(word)
         self[word] = found
+        self.held += 4 * len(word) + len(found) + 200
         return found
 
     def _by_model(self, word: str) -> bytes | None:
@@ -127,15 +131,19 @@ def _odd(text: str) -> bool:
     return any(sign in text for sign in "\x1c\x1d\x1e\x1f") or not unicodedata.is_normalized("NFC", text)
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: int) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Slices of the rows with the packed ids of their ``text``, ``end_id`` after each document."""
+    end, words = np.array([end_id], "<u4").tobytes(), WordIds(tokenizer_json)
+    for batch in slices(batches, "text"):
+        yield batch, [found + end for found in words.encode(texts(batch, "text"))]
+
+
 def encode(docs: DataFrame, tokenizer_json: str, end_id: int, id_col: str = "doc_id",
            text_col: str = "text") -> DataFrame:
     """``id`` and packed ``ids`` of every row, with ``end_id`` after each document."""
-    end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(tokenizer_json)
-        for batch in slices(batches, "text"):
-            ids = [found + end for found in words.encode(texts(batch, "text"))]
+        for batch, ids in _encoded(batches, tokenizer_json, end_id):
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(ids, pa.binary())], names=["id", "ids"])
 
     kind = docs.schema[id_col].dataType.simpleString()
@@ -145,7 +153,7 @@ def encode(docs: DataFrame, tokenizer_json: str, end_id: int, id_col: str = "doc
 
 def train_dictionary(ids: list[bytes]) -> bytes:
     """A dictionary from serialized id arrays; empty when there are too few to learn from."""
-    parts = [found[i:i + 4_096] for found in ids for i in range(0, min(len(found), 65_536), 4_096)]
+    parts = [found[i:i + 4_096] for found in ids for i in range(0, min(len(found), TRAINING_BYTES), 4_096)]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, parts).as_bytes()
     except zstandard.ZstdError:
@@ -163,15 +171,16 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int =
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     share = min(1.0, TRAINING_DOCUMENTS / max(1, rows.count()))
     sample = encode(rows.sample(share, seed=1), tokenizer_json, end_id, "id")
-    dictionary = train_dictionary([bytes(row["ids"]) for row in sample.select("ids").toLocalIterator()])
+    dictionary = train_dictionary([bytes(row["ids"]) for row in sample.select(
+        F.substring("ids", 1, TRAINING_BYTES).alias("ids")).toLocalIterator()])
     digest = xxhash.xxh64_hexdigest(dictionary)
     (spark.createDataFrame([(digest, dictionary)], "dictionary_hash string, dictionary binary")
      .coalesce(1).write.parquet(f"{path}/dictionary"))
 
     kind = docs.schema[id_col].dataType.simpleString()
     ordered = (rows.repartitionByRange("id", F.xxhash64("text")).sortWithinPartitions("id", F.xxhash64("text")))
-    (encode(ordered, tokenizer_json, end_id, "id").withColumn("shard", F.spark_partition_id())
-     .mapInArrow(_pack(dictionary, digest), _pack_schema(kind)).write.parquet(f"{path}/packs"))
+    (ordered.withColumn("shard", F.spark_partition_id())
+     .mapInArrow(_pack(dictionary, digest, tokenizer_json, end_id), _pack_schema(kind)).write.parquet(f"{path}/packs"))
     return path
 
 
@@ -181,7 +190,9 @@ def _pack_schema(kind: str) -> str:
             "n_tokens bigint, payload binary, dictionary_hash string")
 
 
-def _pack(dictionary: bytes, digest: str):
+def _pack(dictionary: bytes, digest: str, tokenizer_json: str, end_id: int):
+    """Encode texts and pack their ids, in one step, so that a task needs one Python process."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         press = zstandard.ZstdCompressor(LEVEL, dict_data=zstandard.ZstdCompressionDict(dictionary))
         frames, index, size, before, pack, shard = [], [], 0, 0, 0, 0
@@ -199,9 +210,9 @@ def _pack(dictionary: bytes, digest: str):
                  pa.array([b"".join(frames)], pa.binary()), pa.array([digest])],
                 names=["shard", "pack", "first_id", "last_id", "documents", "n_tokens", "payload", "dictionary_hash"])
 
-        for batch in slices(batches, "ids"):
+        for batch, encoded in _encoded(batches, tokenizer_json, end_id):
             id_type = batch.column("id").type
-            for row_id, ids, shard in zip(*(batch.column(c).to_pylist() for c in ("id", "ids", "shard")), strict=True):
+            for row_id, ids, shard in zip(batch.column("id").to_pylist(), encoded, batch.column("shard").to_pylist(), strict=True):
                 frame, count = press.compress(ids), len(ids) // 4
                 index.append((row_id, size, len(frame), before, count))
                 frames.append(frame)
