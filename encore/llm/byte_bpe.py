@@ -144,17 +144,20 @@ def merge(tokens: Column, table: Column) -> Column:
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text",
-           pattern: str = PATTERN) -> DataFrame:
+           pattern: str = PATTERN, with_decoded: bool = False) -> DataFrame:
     """The rows with ``token_ids`` in place of the text: 32-bit little-endian numbers, packed.
 
     Each match of ``pattern`` is encoded by itself; special tokens are ordinary text. Null and
-    empty texts have no ids.
+    empty texts have no ids. ``with_decoded`` adds what ``decode`` would, without another Python
+    process for each task.
     """
     if max(ranks.values()) >= _NONE:
         raise ValueError(f"ranks must be below {_NONE}")
     kept = [f for f in docs.schema if f.name != text_col]
     row = ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in kept) or "none: int"
     bytes_ = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+    pieces = {rank: token for token, rank in ranks.items()} if with_decoded else {}
+    new = ["token_ids", "decoded"] if with_decoded else ["token_ids"]
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = regex.compile(pattern)
@@ -185,16 +188,17 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text",
                 del packed[batch.column("listed")[i].as_py():]
                 packed += [tokens[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
                 ids = [b"".join(map(packed.__getitem__, memoryview(p).cast("i"))) for p in places.to_pylist()]
+                found = [ids, [_decoded(some, pieces) for some in ids]] if with_decoded else [ids]
                 yield pa.RecordBatch.from_arrays(
-                    [rows.field(f.name) for f in kept] + [pa.array(ids, pa.binary())],
-                    names=[f.name for f in kept] + ["token_ids"])
+                    [rows.field(f.name) for f in kept] + [pa.array(values, pa.binary()) for values in found],
+                    names=[f.name for f in kept] + new)
 
     indexed = docs.mapInArrow(index, f"rows array<struct<{row}>>, places array<binary>, listed int, words array<array<int>>")
     # The map is bound once: a literal of its size must not be repeated in the plan.
     merged = indexed.withColumn("words", F.transform(F.array(_rank_map(ranks)), lambda table: F.transform(
         "words", lambda word: merge(word, table)))[0])
     columns = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in kept)
-    return merged.mapInArrow(collect, f"{columns}token_ids binary")
+    return merged.mapInArrow(collect, columns + ", ".join(f"{name} binary" for name in new))
 
 
 def _one(values: pa.Array) -> pa.ListArray:
@@ -202,6 +206,11 @@ def _one(values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
+def _decoded(ids: bytes | None, pieces: dict[int, bytes]) -> bytes:
+    """The bytes that packed ids stand for, piece after piece."""
+    return b"".join(map(pieces.__getitem__, memoryview(ids or b"").cast("I")))
+
+
 def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "token_ids") -> DataFrame:
     """The rows with ``decoded``, the bytes their ids stand for, after the ids.
 
@@ -211,8 +220,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "token_id
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, ids_col):
-            found = [b"".join(map(pieces.__getitem__, memoryview(ids or b"").cast("I")))
-                     for ids in batch.column(ids_col).to_pylist()]
+            found = [_decoded(ids, pieces) for ids in batch.column(ids_col).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.binary())],
                                              names=[*batch.schema.names, "decoded"])
 

@@ -77,7 +77,7 @@ def encode_bytes(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None
     """Digests of every document's byte-level BPE ids and of the bytes decoded from them."""
     ranks = byte_bpe.read_ranks(spark, _vocabulary("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
     docs = load(spark, tables_dir, "documents").select("doc_id", "text")
-    return byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).select(
+    return byte_bpe.encode(docs, ranks, with_decoded=True).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
@@ -99,7 +99,7 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, labels = load(spark, tables_dir, "documents"), load(spark, tables_dir, "labels")
     held_out = F.coalesce(_remainder(5) == 0, F.lit(False))
     known = labels.where(~held_out).select("doc_id", "toxic").where("toxic IS NOT NULL")
-    model = toxicity.train(docs.select("doc_id", "text").join(known, "doc_id"))
+    model = toxicity.train_by_id(docs, known)
     return toxicity.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

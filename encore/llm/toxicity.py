@@ -181,21 +181,39 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
     """
     rows = labelled.where(F.col(label_col).isin(0, 1) & F.col(text_col).isNotNull()).select(
         F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"))
+    return _train(rows.select(F.xxhash64("text").alias("hash"), "toxic"), rows.select("text"), texts_per_class)
+
+
+def train_by_id(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                label_col: str = "toxic", texts_per_class: int = TEXTS_PER_CLASS) -> Model | None:
+    """Like ``train``, for labels in a table of their own. Only hashes of the texts are moved to meet them."""
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text IS NOT NULL")
+    known = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic"))
+    marks = docs.select("id", F.xxhash64("text").alias("hash")).join(known, "id").select("hash", "toxic")
+    return _train(marks, docs.select("text"), texts_per_class)
+
+
+def _train(marks: DataFrame, all_texts: DataFrame, texts_per_class: int) -> Model | None:
+    """Learn from ``marks``, the hashes of labelled texts with their class, and the texts they are of."""
+    counted = marks.groupBy("hash", "toxic").agg(F.count(F.lit(1)).alias("copies")).checkpoint()
     sizes, different = {}, {}
-    for row in rows.groupBy("toxic", F.xxhash64("text").alias("text")).count().groupBy("toxic").agg(
-            F.sum("count").alias("rows"), F.count(F.lit(1)).alias("texts")).collect():
+    for row in counted.groupBy("toxic").agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("texts")).collect():
         sizes[row["toxic"]], different[row["toxic"]] = row["rows"], row["texts"]
     if len(sizes) < 2:
         return None
     share = F.when(F.col("toxic") == 1, texts_per_class / different[1]).otherwise(texts_per_class / different[0])
-    drawn = (rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-             .groupBy("text", "toxic").agg(F.count(F.lit(1)).alias("copies")).checkpoint())
-    seen = drawn.groupBy("toxic").agg(F.count(F.lit(1)).alias("texts"), F.sum("copies").alias("rows")).collect()
-    bad, good = (max(1, sum(row["texts"] for row in seen if row["toxic"] == k)) for k in (1, 0))
+    asked = counted.where(F.pmod("hash", F.lit(1_000_000)) < share * 1_000_000).checkpoint()
+    drawn = (all_texts.withColumn("hash", F.xxhash64("text")).join(asked, "hash")
+             .groupBy("text", "toxic").agg(F.max("copies").alias("copies")).checkpoint())
+    seen = drawn.groupBy("toxic").agg(F.sum("copies").alias("rows")).collect()
     rows_bad, rows_good = (max(1, sum(row["rows"] for row in seen if row["toxic"] == k)) for k in (1, 0))
-    words = (drawn.select("toxic", F.explode(F.array_distinct(F.regexp_extract_all(
-        F.lower("text"), F.lit(r"\p{L}{3,}"), F.lit(0)))).alias("word"))
-        .groupBy("word").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")))
+    # near copies mostly share the three words with the least hashes; a word counts once for them all
+    found = drawn.select("toxic", F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}"), F.lit(0))).alias("words"))
+    found = found.withColumn("kin", F.slice(F.sort_array(F.transform("words", lambda word: F.xxhash64(word))), 1, 3)).checkpoint()
+    kinds = {row["toxic"]: row["n"] for row in found.groupBy("toxic").agg(F.countDistinct("kin").alias("n")).collect()}
+    bad, good = (max(1, kinds.get(k, 0)) for k in (1, 0))
+    words = (found.select("toxic", "kin", F.explode("words").alias("word")).distinct()
+             .groupBy("word").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")))
     expected = (F.col("bad") + F.col("good")) * bad / (bad + good)
     rest = (F.col("bad") + F.col("good")) * good / (bad + good)
     excess = F.when(F.col("bad") > expected, 2 * (F.col("bad") * F.log(F.col("bad") / expected) + F.when(
