@@ -46,7 +46,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame
     path = "file://" + os.path.abspath(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     ranks = byte_bpe.read_ranks(spark, path)
     rows = docs.select("doc_id", "text", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
-    decoded = byte_bpe.decode(byte_bpe.encode(rows, ranks), ranks)
+    decoded = byte_bpe.encode(rows, ranks, with_decoded=True)
     return decoded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids",
                           (F.sha2("decoded", 256) == F.col("digest")).alias("round_trip"))
 
