@@ -80,13 +80,6 @@ def cluster_by(df: DataFrame, cols: list[str | Column], dest: str, files: int) -
      .write.mode("errorifexists").parquet(dest))
 
 
-def cluster_table(spark: SparkSession, source: str, dest: str, cols: list[str],
-                  target_bytes: int = TARGET_FILE_BYTES, min_files: int = 1) -> DataFrame:
-    n = max(min_files, files_for(stored_bytes(spark, source), target_bytes))
-    cluster_by(spark.read.parquet(source), cols, dest, n)
-    return spark.read.parquet(dest)
-
-
 def cluster_evenly(spark: SparkSession, df: DataFrame, cols: list[str], dest: str, files: int) -> DataFrame:
     """Write ``df`` so that a filter on any one of ``cols`` skips most files.
 

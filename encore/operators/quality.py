@@ -46,8 +46,3 @@ def rule_counts(df: DataFrame, rules: dict[str, Rule], dataset: str) -> DataFram
                         F.col(f"_f{i}").alias("failed"))
              for i, k in enumerate(rules)]
     return reduce(DataFrame.unionByName, parts)
-
-
-def failed_any(rules: dict[str, Rule]) -> Column:
-    """True when a row breaks at least one rule."""
-    return ~reduce(lambda a, b: a & b, [holds(r) for r in rules.values()])

@@ -108,11 +108,13 @@ FROM (SELECT coalesce(gender, 'NA') AS label, count(*)::BIGINT AS frequency FROM
 
 def member_features(summary: DataFrame, members: DataFrame) -> DataFrame:
     """Listening summary joined to member rows, ages 15 to 100, missing gender 'NA',
-    gender indexed by its frequency in this result."""
+    gender indexed by its frequency in this result.
+
+    The joined rows, a few for each member, are stored once and read for the index and the result."""
     attrs = members.select("msno", *MEMBER_ATTRS)
     feats = (summary.join(attrs, "msno")
              .where(F.col("bd").between(15, 100))
-             .withColumn("gender", F.coalesce(F.col("gender"), F.lit("NA"))))
+             .withColumn("gender", F.coalesce(F.col("gender"), F.lit("NA"))).checkpoint())
     labels = index_labels(feats, "gender", label="gender").select(
         "gender", F.col("label_index").alias("gender_indexed"))
     return feats.join(labels, ["gender"], "inner").select(
@@ -295,6 +297,6 @@ def member_profile_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 def member_profile_job(spark: SparkSession, tables_dir: str, table_name: str = "member_profile") -> DataFrame:
     """Create the profile table if absent and refresh it by upsert on msno (run twice)."""
     root = new_workspace(spark, "member_profile")
-    source = member_profile_frame(spark, tables_dir)
+    source = member_profile_frame(spark, tables_dir).checkpoint()  # three writes read it
     refresh_profile(spark, table_name, source, root)
     return refresh_profile(spark, table_name, source, root)

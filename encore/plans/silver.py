@@ -16,17 +16,30 @@ from encore.operators.dedup import latest_by_key
 from encore.operators.quality import expect_or_drop
 
 
+#: Folders that the stored rows of a feed are spread over, at most.
+PARTS = 128
+
+
 class Feed:
-    """How one landed feed is cleaned and reduced to one row per key."""
+    """How one landed feed is cleaned and reduced to one row per key.
+
+    ``apart`` is SQL over the keys. Rows are stored apart by its value, so that one load, whose rows
+    mostly share few values, needs to read only a part of what is stored.
+    """
 
     def __init__(self, name: str, columns: list[str], prepare, rules: dict[str, str],
-                 keys: list[str], order: list[str]):
+                 keys: list[str], order: list[str], apart: str):
         self.name = name
         self.columns = columns
         self.prepare = prepare
         self.rules = rules
         self.keys = keys
         self.order = order
+        self.apart = apart
+
+    def part(self) -> Column:
+        """The number of the part that a row is stored in."""
+        return F.expr(f"CAST(pmod(xxhash64({self.apart}), {PARTS}) AS INT)")
 
     def clean(self, df: DataFrame) -> DataFrame:
         """Typed, rule-passing rows (not yet reduced)."""
@@ -91,6 +104,7 @@ MEMBERS = Feed(
      "registration_init_time_nullcheck": "registration_init_time IS NOT NULL"},
     ["msno"],
     ["registration_init_time", "city", "bd", "gender", "registered_via"],
+    apart="0",  # a load's members have nothing in common, so their rows stay together
 )
 
 USER_LOGS = Feed(
@@ -100,6 +114,7 @@ USER_LOGS = Feed(
     {"msno_nullcheck": "msno IS NOT NULL"},
     ["msno", "date"],
     ["num_25", "num_50", "num_75", "num_985", "num_100", "num_unq", "total_secs"],
+    apart="substring(date, 1, 6)",
 )
 
 TRANSACTIONS = Feed(
@@ -112,6 +127,7 @@ TRANSACTIONS = Feed(
     ["msno", "transaction_date", "membership_expire_date"],
     ["payment_method_id", "payment_plan_days", "plan_list_price", "actual_amount_paid",
      "is_auto_renew", "is_cancel"],
+    apart="trunc(transaction_date, 'MM')",
 )
 
 FEEDS = {"members_silver": MEMBERS, "user_logs_silver": USER_LOGS, "transactions_silver": TRANSACTIONS}

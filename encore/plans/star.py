@@ -7,7 +7,7 @@ row a day for a fixed range, so it is broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.functions import day_key, parse_day, strict_int
@@ -60,10 +60,13 @@ def dim_member_rows(members_silver: DataFrame) -> DataFrame:
 
 def dim_member(members_silver: DataFrame) -> DataFrame:
     """Member dimension: rows with a parsed registration date and a surrogate key from 1."""
-    rows = expect_or_drop(dim_member_rows(members_silver), DIM_MEMBER_RULES)
-    keyed = with_row_index(rows, "members_sk", 1)
-    return keyed.select("members_sk", "member_num_nk", "city_cd", "age", "gender", "registered_via",
-                        "registration_date")
+    return _keyed_members(dim_member_rows(members_silver))
+
+
+def _keyed_members(rows: DataFrame) -> DataFrame:
+    """Number the rows that pass the rules; this computes and stores them."""
+    keyed = with_row_index(expect_or_drop(rows, DIM_MEMBER_RULES), "members_sk", 1)
+    return keyed.select("members_sk", *rows.columns)
 
 
 def dated_members(members: DataFrame) -> DataFrame:
@@ -167,20 +170,27 @@ def store_table(spark: SparkSession, df: DataFrame, root: str, name: str, rules:
     """
     checked, seen = observe_rules(df, rules or {}, name)
     checked.write.parquet(f"{root}/_staged/{name}")
-    counts = seen.get
     if rules:
-        _store_counts(spark.createDataFrame(
-            [(name, rule, counts["rows"] - counts[f"failed_{rule}"], counts[f"failed_{rule}"]) for rule in rules],
-            "dataset STRING, rule STRING, passed BIGINT, failed BIGINT"), root, name)
+        _store_counts(_observed_counts(spark, seen, rules, name), root, name)
     files = files_for(stored_bytes(spark, f"{root}/_staged/{name}"), target_bytes)
     cluster_by(spark.read.parquet(f"{root}/_staged/{name}"), CLUSTERED_BY[name], f"{root}/{name}", files)
     return spark.read.parquet(f"{root}/{name}")
 
 
 def store_dim_member(spark: SparkSession, members_silver: DataFrame, root: str) -> DataFrame:
-    """Store the member dimension; rows that break a rule are dropped and counted."""
-    _store_counts(rule_counts(dim_member_rows(members_silver), DIM_MEMBER_RULES, "dim_member"), root, "dim_member")
-    return store_table(spark, dim_member(members_silver), root, "dim_member")
+    """Store the member dimension; rows that break a rule are dropped and counted on the way."""
+    rows, seen = observe_rules(dim_member_rows(members_silver), DIM_MEMBER_RULES, "dim_member")
+    dim = _keyed_members(rows)
+    _store_counts(_observed_counts(spark, seen, DIM_MEMBER_RULES, "dim_member"), root, "dim_member")
+    return store_table(spark, dim, root, "dim_member")
+
+
+def _observed_counts(spark: SparkSession, seen: Observation, rules: dict[str, Rule], name: str) -> DataFrame:
+    """What ``rule_counts`` returns, from rows observed while they were stored."""
+    counts = seen.get
+    return spark.createDataFrame(
+        [(name, rule, counts["rows"] - counts[f"failed_{rule}"], counts[f"failed_{rule}"]) for rule in rules],
+        "dataset STRING, rule STRING, passed BIGINT, failed BIGINT")
 
 
 def _store_counts(counts: DataFrame, root: str, name: str) -> None:
@@ -236,24 +246,27 @@ def fact_user_logs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def star_aggregate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = star_inputs(spark, tables_dir)
-    dim = dim_member(s["members_silver"]).checkpoint()
+    dim = dim_member(s["members_silver"])
     return star_aggregate(fact_transactions(s["transactions_silver"], dim), dim, dim_date(spark))
 
 
 def quality_report(spark: SparkSession, members: DataFrame, logs: DataFrame,
                    transactions: DataFrame) -> DataFrame:
-    """Passed and failed rows for each named rule of the cleaning and star jobs."""
-    m_silver = S.members_silver(members)
-    dim = dim_member(m_silver).checkpoint()
+    """Passed and failed rows for each named rule of the cleaning and star jobs.
+
+    Whether a fact row finds its member depends on the member alone, so the facts are not built:
+    their rows are counted per member, and those counts are joined with the members.
+    """
+    cleaned = dim_member_rows(S.members_silver(members)).select("member_num_nk", "registration_date").checkpoint()
+    known = expect_or_drop(cleaned, DIM_MEMBER_RULES).select(F.col("member_num_nk").alias("msno"), F.lit(True).alias("known"))
     tx_prepared = S.TRANSACTIONS.prepare(transactions)
     parts = [
         rule_counts(members, S.MEMBERS.rules, "members"),
         rule_counts(logs, S.USER_LOGS.rules, "user_logs"),
         rule_counts(tx_prepared, S.TRANSACTIONS.rules, "transactions"),
-        rule_counts(dim_member_rows(m_silver), DIM_MEMBER_RULES, "dim_member"),
-        rule_counts(fact_transactions(S.transactions_silver(transactions), dim), FACT_RULES,
-                    "fact_transactions"),
-        rule_counts(fact_user_logs(S.user_logs_silver(logs), dim), FACT_RULES, "fact_user_logs"),
+        rule_counts(cleaned, DIM_MEMBER_RULES, "dim_member"),
+        _member_counts(S.transactions_silver(transactions), known, "fact_transactions"),
+        _member_counts(S.user_logs_silver(logs), known, "fact_user_logs"),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -261,6 +274,17 @@ def quality_report(spark: SparkSession, members: DataFrame, logs: DataFrame,
     return out
 
 
+def _member_counts(rows: DataFrame, known: DataFrame, dataset: str) -> DataFrame:
+    """How many fact rows have a known member and how many do not, as ``rule_counts`` returns it."""
+    per_member = rows.groupBy("msno").agg(F.count(F.lit(1)).alias("n")).join(known, "msno", "left")
+
+    def total(found: Column) -> Column:
+        return F.coalesce(F.sum(F.when(found, F.col("n"))), F.lit(0))
+
+    return per_member.agg(total(F.col("known")).alias("passed"), total(F.col("known").isNull()).alias("failed")).select(
+        F.lit(dataset).alias("dataset"), F.lit(next(iter(FACT_RULES))).alias("rule"), "passed", "failed")
+
+
 def quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_report(spark, load(spark, tables_dir, "subscribers"),
                           load(spark, tables_dir, "listening_logs"),

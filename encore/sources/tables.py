@@ -26,42 +26,17 @@ PROFILE_COLUMNS = ["msno", "city", "bd", "gender", "registered_via", "registrati
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
 
 
-def read_parquet(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame:
-    """Scan a Parquet file or folder of parts; ``merge_schema`` widens over all parts."""
-    reader = spark.read
-    if merge_schema:
-        reader = reader.option("mergeSchema", "true")
-    return reader.parquet(path)
-
-
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from a folder holding ``<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_table(spark: SparkSession, name_or_path: str) -> DataFrame:
-    """Scan a stored table by catalog name, or a Parquet folder by path."""
-    if "/" in name_or_path or ":" in name_or_path:
-        return spark.read.parquet(name_or_path)
-    return spark.table(name_or_path)
-
-
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
-                partition_by: list[str] | None = None, merge_schema: bool = False) -> str:
-    """Store ``df`` as Parquet at ``path`` (``overwrite``, ``append``, ``errorifexists``, ``ignore``)."""
-    writer = df.write.mode(mode)
-    if merge_schema:
-        writer = writer.option("mergeSchema", "true")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
-
-
 def write_partitioned(df: DataFrame, path: str, by: list[str], mode: str = "errorifexists") -> str:
-    """One folder per value of ``by``; rows are first clustered on ``by`` so each
-    folder gets few files instead of one per input partition."""
-    df.repartition(*[F.col(c) for c in by]).write.mode(mode).partitionBy(*by).parquet(path)
+    """One folder per value of ``by``, with few files instead of one per input partition.
+
+    Rows of a value are brought together, but a value with many rows is spread over several tasks.
+    """
+    df.hint("rebalance", *[F.col(c) for c in by]).write.mode(mode).partitionBy(*by).parquet(path)
     return path
 
 
@@ -71,53 +46,49 @@ def _check_name(name: str) -> str:
     return name
 
 
+def _columns(schema: StructType) -> list[tuple[str, str]]:
+    return [(field.name, field.dataType.simpleString()) for field in schema]
+
+
 def register_table(spark: SparkSession, name: str, path: str, comment: str | None = None,
                    properties: dict[str, str] | None = None,
                    partition_by: list[str] | None = None,
                    schema: StructType | None = None) -> str:
     """Make stored files queryable by name, with a comment and table properties.
 
-    An earlier external registration of the same name is replaced; its files stay.
+    An earlier external registration of the same name is replaced; its files stay. Where the columns
+    are the same, the name is pointed at the new files in one step, so readers find the table at any
+    time. With other columns or partitions it is dropped and made anew.
     """
     _check_name(name)
+    if schema is None:
+        schema = spark.read.parquet(path).schema
+    location = path.replace("'", "\\'")
+    comment = (comment or "").replace("'", "\\'")
+    props = ", ".join("'{}' = '{}'".format(k.replace("'", ""), str(v).replace("'", ""))
+                      for k, v in (properties or {}).items())
     if spark.catalog.tableExists(name):
         kind = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Type'").collect()
         if kind and kind[0]["data_type"].strip().upper() != "EXTERNAL":
             raise ValueError(f"{name} is a managed table; refusing to replace it")
+        if not partition_by and _columns(spark.table(name).schema) == _columns(schema):
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+            spark.sql(f"COMMENT ON TABLE {name} IS '{comment}'")
+            if props:
+                spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({props})")
+            spark.catalog.refreshTable(name)
+            return name
         spark.sql(f"DROP TABLE {name}")
-    if schema is None:
-        schema = spark.read.parquet(path).schema
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     parts = [f"CREATE TABLE {name} ({cols}) USING parquet"]
     if partition_by:
         parts.append("PARTITIONED BY (" + ", ".join(f"`{c}`" for c in partition_by) + ")")
-    parts.append("LOCATION '" + path.replace("'", "\\'") + "'")
+    parts.append(f"LOCATION '{location}'")
     if comment:
-        parts.append("COMMENT '" + comment.replace("'", "\\'") + "'")
-    if properties:
-        props = ", ".join("'{}' = '{}'".format(k.replace("'", ""), str(v).replace("'", ""))
-                          for k, v in properties.items())
+        parts.append(f"COMMENT '{comment}'")
+    if props:
         parts.append(f"TBLPROPERTIES ({props})")
     spark.sql(" ".join(parts))
     if partition_by:
         spark.catalog.recoverPartitions(name)
     return name
-
-
-def create_table_as(spark: SparkSession, name: str, df: DataFrame, path: str,
-                    properties: dict[str, str] | None = None) -> bool:
-    """Store ``df`` as table ``name`` unless that table exists. Returns True when created."""
-    if spark.catalog.tableExists(_check_name(name)):
-        return False
-    df.write.mode("errorifexists").parquet(path)
-    register_table(spark, name, path, properties=properties)
-    return True
-
-
-def from_rows(spark: SparkSession, rows: list[tuple], schema: str | StructType,
-              view: str | None = None) -> DataFrame:
-    """A small literal relation, optionally exposed as a temporary view."""
-    df = spark.createDataFrame(rows, schema)
-    if view:
-        df.createOrReplaceTempView(_check_name(view))
-    return df

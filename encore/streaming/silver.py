@@ -6,8 +6,9 @@ from earlier batches, and written in one append: the reduced rows, the change ro
 causes (insert, or update pre- and post-image when a key's winning row changes) and the
 rule counts, tagged with the batch id and a write id. The table is the keyed reduction
 of all stored batch rows; a batch compares itself only with the stored rows of its own
-keys (a semi join), so its work grows with the batch, not the table. Because the reduction is a maximum under a total order,
-neither arrival order nor a replayed batch changes the table. A write's rule counts are stored
+keys (a semi join). Rows are stored apart from change rows, and those of payments and listening by month.
+A batch reads only the parts that its keys lie in, so what a load of recent days reads does not grow
+with the table; a load of members reads all stored members. Because the reduction is a maximum under a total order, neither arrival order nor a replayed batch changes the table. A write's rule counts are stored
 last, in one file, and a write without them is ignored: a batch that was cut short counts for
 nothing, and its replay takes its place. Of two whole writes of a batch, one is read.
 """
@@ -27,6 +28,9 @@ from encore.plans.silver import Feed
 BATCH = "_batch_id"
 WRITE = "_write_id"
 KIND = "_kind"
+PART = "_part"
+#: The columns that the stored rows are foldered by.
+FOLDERS = [KIND, PART]
 
 
 def _whole_writes(spark: SparkSession, store: str) -> DataFrame | None:
@@ -56,6 +60,8 @@ def read_silver(spark: SparkSession, store: str, feed: Feed, before_batch: int |
     if before_batch is not None:
         rows = rows.where(F.col(BATCH) < before_batch)
     if keys is not None:
+        parts = [part for (part,) in keys.select(feed.part()).distinct().collect()]  # PARTS at most
+        rows = rows.where(F.col(PART).isin(parts))
         k = keys.select(*[F.col(c).alias(f"_k_{c}") for c in feed.keys]).distinct()
         cond = None
         for c in feed.keys:
@@ -110,8 +116,9 @@ def process_batch(spark: SparkSession, feed: Feed, store: str, batch: DataFrame,
         out = (reduced.withColumn(KIND, F.lit("row")).withColumn(CHANGE_TYPE, F.lit(None).cast("string"))
                .unionByName(changes.withColumn(KIND, F.lit("change"))
                             .withColumn("etl_timestamp", F.lit(None).cast("timestamp")))
-               .withColumn(BATCH, F.lit(batch_id).cast("bigint")).withColumn(WRITE, F.lit(write_id)))
-        out.write.mode("append").parquet(f"{store}/rows")
+               .withColumn(BATCH, F.lit(batch_id).cast("bigint")).withColumn(WRITE, F.lit(write_id))
+               .withColumn(PART, feed.part()))
+        out.hint("rebalance", *map(F.col, FOLDERS)).write.mode("append").partitionBy(*FOLDERS).parquet(f"{store}/rows")
         (rule_rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")).withColumn(WRITE, F.lit(write_id))
          .coalesce(1).write.mode("append").parquet(f"{store}/rules"))
     finally:

@@ -101,6 +101,13 @@ def test_quality_report(spark, sf001):
     m = rep[("members", "msno_nullcheck")]
     assert m["passed"] + m["failed"] == subs.count()
     assert m["failed"] == subs.where(F.col("msno").isNull()).count()
+    s = ST.star_inputs(spark, sf001)
+    dim = ST.dim_member(s["members_silver"])
+    for name, fact in (("fact_transactions", ST.fact_transactions(s["transactions_silver"], dim)),
+                       ("fact_user_logs", ST.fact_user_logs(s["user_logs_silver"], dim))):
+        known, rows = fact.agg(F.count_if(F.col("members_fk") > 0), F.count(F.lit(1))).first()
+        found = rep[(name, "members_fk_isnull")]
+        assert (found["passed"], found["failed"]) == (known, rows - known) and rows > known > 0
 
 
 def test_views(spark, sf001):

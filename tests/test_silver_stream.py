@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from encore.plans.silver import FEEDS
 from encore.sources.tables import load
-from encore.streaming.silver import KIND, WRITE, process_batch, read_changes, read_rule_counts, read_silver
+from encore.streaming.silver import FOLDERS, KIND, WRITE, process_batch, read_changes, read_rule_counts, read_silver
 from tests.helpers import rows_of
 
 
@@ -26,9 +26,25 @@ def test_replay_after_a_batch_cut_short(spark, sf0001, tmp_path):
     process_batch(spark, feed, whole, second, 1)
     # made up: a few rows of batch 1 that a lost writer left, under an id that sorts first
     part = spark.read.parquet(f"{whole}/rows").where((F.col("_batch_id") == 1) & (F.col(KIND) == "row")).limit(3)
-    part.withColumn(WRITE, F.lit("0")).write.mode("append").parquet(f"{broken}/rows")
+    part.withColumn(WRITE, F.lit("0")).write.mode("append").partitionBy(*FOLDERS).parquet(f"{broken}/rows")
     assert _state(spark, broken, feed)[0] == Counter(
         rows_of(read_silver(spark, whole, feed, before_batch=1).drop("etl_timestamp")))
     for _ in range(2):  # the replay, and one more
         process_batch(spark, feed, broken, second, 1)
         assert _state(spark, broken, feed) == _state(spark, whole, feed)
+
+
+def test_a_load_reads_only_the_months_it_touches(spark, sf0001, tmp_path):
+    feed, store = FEEDS["user_logs_silver"], str(tmp_path / "store")
+    logs = load(spark, sf0001, "listening_logs")
+    process_batch(spark, feed, store, logs, 0)
+    late = logs.where("date LIKE '201702%'")
+    found = read_silver(spark, store, feed, keys=late.select(*feed.keys))
+    names = {path.split("/rows/")[1].rsplit("/", 1)[0] for (path,) in
+             spark.read.parquet(f"{store}/rows").select(F.input_file_name()).distinct().collect()}
+    (part,) = late.select(feed.part()).distinct().first()
+    assert f"_kind=row/_part={part}" in names and len(names) > 2
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert f" = {part})" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    expected = feed.reduce(feed.clean(logs)).where("date LIKE '201702%'")
+    assert Counter(rows_of(found.drop("etl_timestamp"))) == Counter(rows_of(expected))
