@@ -51,10 +51,14 @@ SYLLABLES = 4
 _SYLLABLES = {
     "latin": ["ba", "de", "fi", "go", "ka", "le", "mi", "no", "pa", "re", "si", "to", "va", "ze", "lu", "ne"],
     "cyrillic": ["ба", "де", "фи", "го", "ка", "ле", "ми", "но", "па", "ре", "си", "то", "ва", "зе", "лу", "не"],
+    "greek": ["βα", "δε", "φι", "γο", "κα", "λε", "μι", "νο", "πα", "ρε", "σι", "το", "θα", "ζε", "λυ", "νε"],
 }
+#: Sixteen letters that stand for others in addresses and numbers.
+_LETTERS = {"latin": "bcdfghjklmnprstv", "cyrillic": "бвгджзклмнпрстфх", "greek": "βγδζθκλμνξπρστφχ"}
 #: Endings of given names and surnames for women and men.
 _ENDINGS = {"latin": {"given": ("lina", "bert"), "surname": ("man", "man")},
-            "cyrillic": {"given": ("на", "слав"), "surname": ("нова", "нов")}}
+            "cyrillic": {"given": ("на", "слав"), "surname": ("нова", "нов")},
+            "greek": {"given": ("να", "νος"), "surname": ("κου", "κος")}}
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -62,6 +66,12 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _in_script(text: Column, build: Callable[[str], Column]) -> Column:
+    """What ``build`` gives for the script of a text; scripts without letters of their own here get Latin ones."""
+    return (F.when(text.rlike(r"\p{IsCyrillic}"), build("cyrillic"))
+            .when(text.rlike(r"\p{IsGreek}"), build("greek")).otherwise(build("latin")))
+
+
 def _kind(entity: Column) -> Column:
     out = None
     for kind, pattern in KINDS.items():
@@ -94,13 +104,11 @@ def _filled(value: Column, digest: Column) -> Column:
     """The value with other letters and digits of the same case and script."""
     signs = F.split(value, "")
     digits = F.translate(digest, "abcdef", "172839")
-    letters = F.translate(digest, "0123456789abcdef", "bcdfghjklmnprstv")
-    cyrillic = F.translate(digest, "0123456789abcdef", "бвгджзклмнпрстфх")
 
     def fill(sign: Column, at: Column) -> Column:
         place = at % 64 + 1
-        letter = F.when(sign.rlike(r"\p{IsCyrillic}"), F.substring(cyrillic, place, F.lit(1))).otherwise(
-            F.substring(letters, place, F.lit(1)))
+        letter = _in_script(sign, lambda script: F.translate(
+            F.substring(digest, place, F.lit(1)), "0123456789abcdef", _LETTERS[script]))
         return (F.when(sign.rlike(r"^\d"), F.substring(digits, place, F.lit(1)))
                 .when(sign.rlike(r"^\p{Lu}"), F.upper(letter)).when(sign.rlike(r"^\p{L}"), letter).otherwise(sign))
 
@@ -129,7 +137,7 @@ def _name(digest: Column, unit: Column, attempt: Column) -> Column:
             F.when(woman, surname[0]).otherwise(surname[1]))
         return F.initcap(F.concat(F.array_join(chosen, ""), ending))
 
-    return F.when(parts[2].rlike(r"\p{IsCyrillic}"), build("cyrillic")).otherwise(build("latin"))
+    return _in_script(parts[2], build)
 
 
 def _surrogate(entity: Column, attempts: Column, key: str) -> Column:

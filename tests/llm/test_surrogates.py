@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import regex
 from pyspark.sql import functions as F
 
 from encore.llm import surrogates
@@ -31,3 +32,14 @@ def test_names_and_phone_numbers_of_many_forms(spark):
     for i, phone in enumerate(phones):
         text, replaced = found[10 + i]
         assert replaced == 1 and phone not in text and len(text) == len(phone) + 9
+
+
+def test_names_keep_their_script(spark):
+    rows = [(1, "Mr. Γιώργος Παπαδόπουλος"), (2, "Mrs. Анна Иванова"), (3, "Mr. John Smith"), (4, "νίκος@example.com")]
+    found = {row["doc_id"]: row["text"] for row in surrogates.replace_personal_data(
+        spark.createDataFrame(rows, "doc_id int, text string"), "a key").collect()}
+    for doc_id, script in (1, "Greek"), (2, "Cyrillic"), (3, "Latin"):
+        title, *names = found[doc_id].split()
+        assert title == rows[doc_id - 1][1].split()[0] and not set(names) & set(rows[doc_id - 1][1].split())
+        assert all(regex.fullmatch(r"\p{Lu}\p{Ll}+", name) and regex.fullmatch(rf"\p{{{script}}}+", name) for name in names)
+    assert regex.fullmatch(r"\p{Greek}{5}@[a-z]{7}\.com", found[4]) and found[4] != rows[3][1]
