@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding.
 
 Text repeats its words, so each task lists its distinct words and turns every document into
-the places of its words in that list. Spark then encodes the distinct words alone: a fold over
-each word's byte tokens merges the adjacent pair of the lowest rank until none is left.
+the places of its words in that list. Only the distinct words are encoded, many at a time: a fold
+over their byte tokens merges each word's adjacent pair of the lowest rank until none is left.
 Encoding needs no shuffle.
 """
 
@@ -11,13 +11,14 @@ from __future__ import annotations
 import base64
 from array import array
 from collections.abc import Iterator
+from functools import cached_property
+from heapq import heapify, heappop, heappush
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from encore.llm.words import replace_text, slices, texts
 
@@ -26,11 +27,12 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Distinct words that a task holds before it starts a new list.
 LISTED_WORDS = 200_000
 
-#: Bits of a token in packed numbers, the rank that stands for no merge, and the places in the
-#: rank map, which may be filled by half.
+#: Bytes of a word from which on it is folded by itself.
+LONG_WORD = 500
+
+#: Bits of a token in packed numbers, and the rank that stands for no merge.
 _BITS = 20
 _NONE = 2**19
-_SLOTS = 300_007
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -77,70 +79,92 @@ class _Words:
             return self._split(text)
 
 
-def _slots(pair: Column | int) -> tuple:
-    """The two places in the rank map where a pair of tokens may be."""
-    return pair % _SLOTS, pair % 250_007
-
-
-def _rank_map(ranks: dict[bytes, int]) -> Column:
-    """A literal map from token pairs to the tokens they merge into.
-
-    Spark goes through a map key by key, so this one is a hash table in an array: each pair,
-    with its token, lies in one of two places.
-    """
-    table: list[int] = [-1] * _SLOTS
-    for token, rank in ranks.items():
-        for i in range(1, len(token)):
-            if token[:i] not in ranks or token[i:] not in ranks:
-                continue
-            entry = (ranks[token[:i]] << _BITS | ranks[token[i:]]) << _BITS | rank
-            place = _slots(entry >> _BITS)[0]
-            for _ in range(10_000):  # whoever lies there moves to its other place
-                entry, table[place] = table[place], entry
-                if entry < 0:
-                    break
-                place = sum(_slots(entry >> _BITS)) - place
-            else:
-                raise ValueError("the vocabulary has too many token pairs")
-    return F.split(F.lit(",".join(map(str, table))), ",").cast("array<bigint>")
-
-
-def merge(tokens: Column, table: Column) -> Column:
-    """Fold the ranked merges over an array of byte tokens.
-
-    While folding, each element holds a token and, above it, the rank of its pair with the next
-    one. The least element is then the next pair to merge, and a merge changes two ranks.
-    """
-    def link(left: Column, right: Column) -> Column:
-        """The left token under the rank of the pair; a rank of 2**19 or more means none."""
-        pair = F.shiftleft(left, _BITS).bitwiseOR(right)
-        first, second = (F.abs(F.get(table, place.cast("int")) - F.shiftleft(pair, _BITS)) for place in _slots(pair))
-        rank = F.coalesce(F.least(first, second, F.lit(_NONE)), F.lit(_NONE))
-        return F.shiftleft(rank, _BITS).bitwiseOR(left)
-
-    def token(element: Column) -> Column:
-        return element.bitwiseAND((1 << _BITS) - 1)
-
-    def join(acc: Column, least: Column) -> Column:
-        merged = F.shiftright(least, _BITS)
-
-        def at(place: Column) -> Column:
-            before = F.slice(acc, F.greatest(place - 1, F.lit(1)), F.when(place > 1, 1).otherwise(0))
-            return F.concat(F.slice(acc, F.lit(1), F.greatest(place - 2, F.lit(0))),
-                            F.transform(before, lambda e: link(token(e), merged)),
-                            F.array(link(merged, token(F.get(acc, place + 1)))),
-                            F.slice(acc, place + 2, F.size(acc)))
-
-        return F.transform(F.array(F.array_position(acc, least).cast("int")), at)[0]
-
-    def step(acc: Column, _: Column) -> Column:
-        return F.transform(F.array(F.array_min(acc)), lambda least: F.when(
-            least >= _NONE << _BITS, acc).otherwise(join(acc, least)))[0]
-
-    longs = tokens.cast("array<bigint>")
-    linked = F.zip_with(longs, F.slice(longs, F.lit(2), F.size(longs)), link)
-    folded = F.aggregate(F.sequence(F.lit(2), F.size(tokens)), linked, step)
-    return F.when(F.size(tokens) < 2, tokens).otherwise(F.transform(folded, lambda e: token(e).cast("int")))
+class _Merges:
+    """Which token each pair of tokens merges into; a lower one merges first."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+        self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        merged = {ranks[token[:i]] << _BITS | ranks[token[i:]]: rank for token, rank in ranks.items()
+                  for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks}
+        self.pairs = np.array([*sorted(merged), np.iinfo(np.int64).max])
+        self.merged = np.array([*map(merged.__getitem__, self.pairs[:-1].tolist()), _NONE])
+
+    @cached_property
+    def by_pair(self) -> dict[int, int]:
+        return dict(zip(self.pairs.tolist(), self.merged.tolist(), strict=True))
+
+    def of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The token of each pair, or ``_NONE``."""
+        pairs = left << _BITS | right
+        places = np.searchsorted(self.pairs, pairs)
+        return np.where(self.pairs[places] == pairs, self.merged[places], _NONE)
+
+    def encode(self, words: list[bytes]) -> list[bytes]:
+        """The packed ids of each word."""
+        found = [self.ranks.get(word) for word in words]
+        out = [b"" if rank is None else rank.to_bytes(4, "little") for rank in found]
+        rest = [i for i, rank in enumerate(found) if rank is None and len(words[i]) <= LONG_WORD]
+        ids, sizes = self.fold([words[i] for i in rest])
+        packed, ends = ids.astype("<u4").tobytes(), (np.cumsum(sizes) * 4).tolist()
+        for i, start, end in zip(rest, [0, *ends], ends, strict=False):
+            out[i] = packed[start:end]
+        for i, rank in enumerate(found):
+            if rank is None and len(words[i]) > LONG_WORD:
+                out[i] = self.fold_long(words[i])
+        return out
+
+    def fold(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and how many each word has.
+
+        Every round merges the pair of the lowest rank, the first of equal ones, in each word that
+        still has a pair to merge.
+        """
+        tokens = self.bytes[np.frombuffer(b"".join(words), np.uint8)]
+        word = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), np.int64, len(words)))
+        ranks = np.full(len(tokens), _NONE)
+        inside = np.flatnonzero(word[1:] == word[:-1])
+        ranks[inside] = self.of(tokens[inside], tokens[inside + 1])
+        done = [(word[:0], tokens[:0])]
+        while len(tokens):
+            starts = np.flatnonzero(np.diff(word, prepend=-1))
+            ends = np.append(starts[1:], len(tokens))
+            least = np.minimum.reduceat(ranks << 32 | np.arange(len(tokens)), starts)
+            live = least >> 32 < _NONE
+            kept = np.repeat(live, ends - starts)
+            done.append((word[~kept], tokens[~kept]))
+            at, starts, ends = least[live] & 0xFFFFFFFF, starts[live], ends[live]
+            tokens[at], ranks[at], kept[at + 1] = least[live] >> 32, _NONE, False
+            left, right = at[at > starts], at[at + 2 < ends]
+            ranks[left - 1] = self.of(tokens[left - 1], tokens[left])
+            ranks[right] = self.of(tokens[right], tokens[right + 2])
+            word, tokens, ranks = word[kept], tokens[kept], ranks[kept]
+        word, tokens = map(np.concatenate, zip(*done, strict=True))
+        return tokens[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(words))
+
+    def fold_long(self, word: bytes) -> bytes:
+        """The packed ids of one word, with its pairs in a heap, so that time grows with its length."""
+        tokens = self.bytes[np.frombuffer(word, np.uint8)]
+        ranks = [*self.of(tokens[:-1], tokens[1:]).tolist(), _NONE]
+        tokens, size = tokens.tolist(), len(word)
+        before, after = [*range(-1, size - 1)], [*range(1, size + 1)]
+        heap = [(rank, i) for i, rank in enumerate(ranks) if rank < _NONE]
+        heapify(heap)
+        while heap:
+            rank, i = heappop(heap)
+            if ranks[i] != rank:
+                continue  # one of its tokens has merged since
+            gone = after[i]
+            tokens[i], tokens[gone], ranks[gone], after[i] = rank, None, _NONE, after[gone]
+            if after[i] < size:
+                before[after[i]] = i
+            for left, right in ((before[i], i), (i, after[i])):
+                if left >= 0:
+                    ranks[left] = (
+                        self.by_pair.get(tokens[left] << _BITS | tokens[right], _NONE) if right < size else _NONE)
+                    if ranks[left] < _NONE:
+                        heappush(heap, (ranks[left], left))
+        return np.array([token for token in tokens if token is not None], "<u4").tobytes()
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text",
@@ -153,57 +177,25 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text",
     """
     if max(ranks.values()) >= _NONE:
         raise ValueError(f"ranks must be below {_NONE}")
-    kept = [f for f in docs.schema if f.name != text_col]
-    row = ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in kept) or "none: int"
-    bytes_ = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+    merges = _Merges(ranks)
     pieces = {rank: token for token, rank in ranks.items()} if with_decoded else {}
-    new = ["token_ids", "decoded"] if with_decoded else ["token_ids"]
 
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = regex.compile(pattern)
-        words = _Words(split)
+        words, packed = _Words(split), []
         for batch in slices(batches, text_col, 2_000_000):
-            if len(words.places) > LISTED_WORDS:
-                words = _Words(split)
-            listed = len(words.places)
+            if len(packed) > LISTED_WORDS:
+                words, packed = _Words(split), []
             places = [words.index(text) for text in texts(batch, text_col)]
-            encoded = [word.encode() for word in islice(words.places, listed, None)]
-            tokens = bytes_[np.frombuffer(b"".join(encoded), np.uint8)]
-            ends = np.cumsum([0, *map(len, encoded)])
-            rows = pa.StructArray.from_arrays(
-                [batch.column(f.name) for f in kept] or [pa.nulls(batch.num_rows, pa.int32())],
-                names=[f.name for f in kept] or ["none"])
-            yield pa.RecordBatch.from_arrays(
-                [_one(rows), _one(pa.array(places, pa.binary())), pa.array([listed], pa.int32()),
-                 _one(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens, pa.int32())))],
-                names=["rows", "places", "listed", "words"])
-
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packed: list[bytes] = []
-        for batch in batches:
-            for i in range(batch.num_rows):
-                rows, places, words = (batch.column(name)[i].values for name in ("rows", "places", "words"))
-                tokens = words.flatten().to_numpy().astype("<u4").tobytes()
-                ends = np.cumsum(np.concatenate([[0], words.value_lengths().to_numpy()])) * 4
-                del packed[batch.column("listed")[i].as_py():]
-                packed += [tokens[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
-                ids = [b"".join(map(packed.__getitem__, memoryview(p).cast("i"))) for p in places.to_pylist()]
-                found = [ids, [_decoded(some, pieces) for some in ids]] if with_decoded else [ids]
-                yield pa.RecordBatch.from_arrays(
-                    [rows.field(f.name) for f in kept] + [pa.array(values, pa.binary()) for values in found],
-                    names=[f.name for f in kept] + new)
-
-    indexed = docs.mapInArrow(index, f"rows array<struct<{row}>>, places array<binary>, listed int, words array<array<int>>")
-    # The map is bound once: a literal of its size must not be repeated in the plan.
-    merged = indexed.withColumn("words", F.transform(F.array(_rank_map(ranks)), lambda table: F.transform(
-        "words", lambda word: merge(word, table)))[0])
-    columns = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in kept)
-    return merged.mapInArrow(collect, columns + ", ".join(f"{name} binary" for name in new))
-
-
-def _one(values: pa.Array) -> pa.ListArray:
-    """A list array of one row that holds all values."""
-    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+            packed += merges.encode([word.encode() for word in islice(words.places, len(packed), None)])
+            ids = [b"".join(map(packed.__getitem__, memoryview(p).cast("i"))) for p in places]
+            new = {"token_ids": pa.array(ids, pa.binary())}
+            if with_decoded:
+                new["decoded"] = pa.array([_decoded(some, pieces) for some in ids], pa.binary())
+            yield replace_text(batch, text_col, **new)
+
+    columns = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema if f.name != text_col)
+    return docs.mapInArrow(run, columns + "token_ids binary" + (", decoded binary" if with_decoded else ""))
 
 
 def _decoded(ids: bytes | None, pieces: dict[int, bytes]) -> bytes:

@@ -145,6 +145,17 @@ def test_byte_bpe_round_trip(spark, docs, vocabulary):
         (i, np.array(known.encode_ordinary(t or ""), "<u4").tobytes(), (t or "").encode()) for i, t in ROWS)
 
 
+def test_byte_bpe_encodes_long_words_in_one_step(spark, vocabulary):
+    ranks = byte_bpe.read_ranks(spark, f"file://{os.path.abspath(vocabulary)}/byte_bpe_multi_50k.tiktoken")
+    known = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    letters = np.random.default_rng(1).choice([*"abdeinrst漢字"], 20_000)
+    texts = ["".join(letters[:n]) for n in (1, 2, 400, 600, 20_000)] + ["a" * 5_000, "ab" * 200 + " cd" * 3]
+    encoded = byte_bpe.encode(spark.createDataFrame([*enumerate(texts)], "doc_id int, text string"), ranks)
+    assert encoded._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert {r["doc_id"]: bytes(r["token_ids"]) for r in encoded.collect()} == {
+        i: np.array(known.encode_ordinary(text), "<u4").tobytes() for i, text in enumerate(texts)}
+
+
 def test_token_files_round_trip(spark, docs, vocabulary, tmp_path):
     with open(f"{vocabulary}/word_bpe_49k.json", encoding="utf-8") as file:
         text = file.read()
