@@ -17,10 +17,11 @@ def latest_by_key(df: DataFrame, keys: list[str], order: list[str | Column]) ->
     greatest on ``order`` compared left to right, NULL losing. Rows still tied are
     compared on their remaining columns, so the choice is fully determined.
     Output keeps ``df``'s columns and order."""
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    named = [oc.alias(f"_o{i}") for i, oc in enumerate(order_cols)]
     rest = [c for c in df.columns if c not in keys]
-    packed = F.struct(*named, *[F.col(c) for c in rest])
+    first = [c for c in dict.fromkeys(order) if c in rest] if all(isinstance(c, str) for c in order) else []
+    named = [] if first else [(F.col(c) if isinstance(c, str) else c).alias(f"_o{i}") for i, c in enumerate(order)]
+    # a column travels once: the order's own columns lead, the others follow
+    packed = F.struct(*named, *first, *[c for c in rest if c not in first])
     reduced = df.groupBy(*keys).agg(F.max(packed).alias("_best"))
     return reduced.select(*[F.col(k) for k in keys],
                           *[F.col(f"_best.{c}").alias(c) for c in rest]).select(*df.columns)

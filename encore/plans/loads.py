@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from encore.functions import strict_int
 from encore.operators import layout as L
+from encore.operators.changes import CHANGE_TYPE
 from encore.plans import star as ST
 from encore.plans.silver import FEEDS
 from encore.sources.files import load_new_files, text_schema
 from encore.sources.tables import register_table
-from encore.streaming.silver import read_rule_counts, read_silver, run_silver_stream
+from encore.streaming.silver import read_changes, read_rule_counts, read_silver, run_silver_stream
 
 
 def copy_churn_labels(spark: SparkSession, landing: str, dest: str, checkpoint: str) -> int:
@@ -62,7 +63,8 @@ def build_star(spark: SparkSession, store_root: str, dest_root: str) -> DataFram
     for name in FEEDS:
         rules = read_rule_counts(spark, f"{store_root}/{name}")
         dropped = rules.groupBy("_batch_id").agg(F.max("dropped_rows").alias("d")).agg(F.sum("d")).first()[0]
-        summary.append((name, silver[name].count(), int(dropped or 0)))
+        inserts = read_changes(spark, f"{store_root}/{name}", FEEDS[name]).where(F.col(CHANGE_TYPE) == "insert")
+        summary.append((name, inserts.count(), int(dropped or 0)))  # a silver row is inserted once and never deleted
     dim = ST.store_dim_member(spark, silver["members_silver"], dest_root)
     stored = {
         "dim_date": ST.store_table(spark, ST.dim_date(spark), dest_root, "dim_date"),

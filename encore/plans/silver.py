@@ -12,12 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions import parse_day, strict_int
+from encore.operators.changes import CHANGE_TYPE
 from encore.operators.dedup import latest_by_key
 from encore.operators.quality import expect_or_drop
 
 
 #: Folders that the stored rows of a feed are spread over, at most.
 PARTS = 128
+#: Whether a stored row is a batch's own or one that it replaced.
+KIND = "_kind"
 
 
 class Feed:
@@ -53,30 +56,29 @@ class Feed:
         """Like :meth:`reduce`, keeping ``df``'s columns, with ``extra_order`` breaking ties."""
         return latest_by_key(df, self.keys, self.order + extra_order)
 
-    def diff(self, state: DataFrame, batch: DataFrame) -> DataFrame:
-        """Change rows from merging reduced ``batch`` rows into ``state`` (one row per key
-        each): a new key is an insert; a key whose batch row beats the state row gives an
-        update pre-image and post-image; otherwise nothing changes. Keys match NULL to NULL."""
-        cols = self.columns
-        ranked = self.order + [c for c in cols if c not in self.keys and c not in self.order]
-        b = batch.select(*[F.col(c).alias(f"_b_{c}") for c in cols])
-        s = state.select(*cols, F.lit(True).alias("_s_in"))
-        cond = None
-        for k in self.keys:
-            e = F.col(k).eqNullSafe(F.col(f"_b_{k}"))
-            cond = e if cond is None else cond & e
-        j = b.join(s, cond, "left")
-        b_rank = F.struct(*[F.col(f"_b_{c}").alias(f"f{i}") for i, c in enumerate(ranked)])
-        s_rank = F.struct(*[F.col(c).alias(f"f{i}") for i, c in enumerate(ranked)])
-        present = F.coalesce(F.col("_s_in"), F.lit(False))
-        new_rows = j.select(*[F.col(f"_b_{c}").alias(c) for c in cols], present.alias("_p"),
-                            (b_rank > s_rank).alias("_wins"))
-        olds = j.where(present & (b_rank > s_rank)).select(*cols)
-        inserts = new_rows.where(~F.col("_p")).select(*cols).withColumn("_change_type", F.lit("insert"))
-        posts = new_rows.where(F.col("_p") & F.col("_wins")).select(*cols) \
-            .withColumn("_change_type", F.lit("update_postimage"))
-        pres = olds.withColumn("_change_type", F.lit("update_preimage"))
-        return inserts.unionByName(pres).unionByName(posts)
+    def merge(self, stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+        """One row per key of ``batch``, and the ``stored`` rows that these replace.
+
+        Rows of kind "row" are the batch's own, with the change that each makes: "insert" for a new
+        key, "update_postimage" where it beats the stored rows, else none. What it beats has the kind
+        "change" and is its "update_preimage". One aggregation over both sides finds all of this;
+        NULL keys match.
+        """
+        rest = self.order + [c for c in self.columns if c not in self.keys and c not in self.order]
+        rows = batch.select(*self.columns, F.lit(True).alias("_new"))
+        if stored is not None:
+            rows = rows.unionByName(stored.select(*self.columns, F.lit(False).alias("_new")))
+        best, new = F.struct(*rest), F.col("_new")
+        sides = rows.groupBy(*self.keys).agg(F.max(F.when(new, best)).alias("new"), F.max(F.when(~new, best)).alias("old"))
+        wins = F.col("new") > F.col("old")
+
+        def row(side: str, kind: str, change: Column) -> Column:
+            return F.struct(F.lit(kind).alias(KIND), change.alias(CHANGE_TYPE), F.col(side).alias("best"))
+
+        change = F.when(F.col("old").isNull(), "insert").when(wins, "update_postimage")
+        found = F.array(row("new", "row", change), F.when(wins, row("old", "change", F.lit("update_preimage"))))
+        return (sides.where("new IS NOT NULL").select(*self.keys, F.inline(F.array_compact(found)))
+                .select(*[F.col(c if c in self.keys else f"best.{c}") for c in self.columns], KIND, CHANGE_TYPE))
 
     def silver(self, df: DataFrame, load_time: Column | None = None) -> DataFrame:
         out = self.reduce(self.clean(df))

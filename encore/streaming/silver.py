@@ -1,12 +1,11 @@
 """Silver tables kept current from streams, whatever the batching or arrival order.
 
 Each micro-batch is cleaned (rows breaking a not-NULL rule are dropped and counted),
-reduced to one row per key by the feed's total order, compared with the state built
-from earlier batches, and written in one append: the reduced rows, the change rows it
-causes (insert, or update pre- and post-image when a key's winning row changes) and the
-rule counts, tagged with the batch id and a write id. The table is the keyed reduction
-of all stored batch rows; a batch compares itself only with the stored rows of its own
-keys (a semi join). Rows are stored apart from change rows, and those of payments and listening by month.
+reduced to one row per key by the feed's total order together with what earlier batches
+stored, and written in one append, tagged with the batch id and a write id. Each reduced row
+says which change it makes (an insert, an update's post-image, or none), so it is stored once;
+only the rows that updates replace (their pre-images) are stored besides. The table is the keyed
+reduction of all stored batch rows. Pre-images are stored apart, and payments and listening by month.
 A batch reads only the parts that its keys lie in, so what a load of recent days reads does not grow
 with the table; a load of members reads all stored members. Because the reduction is a maximum under a total order, neither arrival order nor a replayed batch changes the table. A write's rule counts are stored
 last, in one file, and a write without them is ignored: a batch that was cut short counts for
@@ -23,11 +22,10 @@ from pyspark.sql.types import StructType
 
 from encore.operators.changes import CHANGE_TYPE
 from encore.operators.quality import holds
-from encore.plans.silver import Feed
+from encore.plans.silver import KIND, Feed
 
 BATCH = "_batch_id"
 WRITE = "_write_id"
-KIND = "_kind"
 PART = "_part"
 #: The columns that the stored rows are foldered by.
 FOLDERS = [KIND, PART]
@@ -75,10 +73,19 @@ def read_silver(spark: SparkSession, store: str, feed: Feed, before_batch: int |
     return best.select(*cols)
 
 
+def _stored(spark: SparkSession, store: str, feed: Feed, batch_id: int, batch_rows: DataFrame) -> DataFrame | None:
+    """The rows that earlier batches stored in the parts that a batch touches."""
+    rows = _store_rows(spark, store)
+    if rows is None:
+        return None
+    parts = [part for (part,) in batch_rows.select(feed.part()).distinct().collect()]  # PARTS at most
+    return rows.where((F.col(KIND) == "row") & (F.col(BATCH) < batch_id) & F.col(PART).isin(parts)).select(*feed.columns)
+
+
 def read_changes(spark: SparkSession, store: str, feed: Feed) -> DataFrame:
     """Change rows per batch: the data columns, ``_change_type`` and ``_batch_id``."""
     rows = _store_rows(spark, store)
-    return rows.where(F.col(KIND) == "change").select(*feed.columns, CHANGE_TYPE, BATCH)
+    return rows.where(F.col(CHANGE_TYPE).isNotNull()).select(*feed.columns, CHANGE_TYPE, BATCH)
 
 
 def read_rule_counts(spark: SparkSession, store: str) -> DataFrame:
@@ -87,7 +94,7 @@ def read_rule_counts(spark: SparkSession, store: str) -> DataFrame:
 
 
 def process_batch(spark: SparkSession, feed: Feed, store: str, batch: DataFrame, batch_id: int) -> None:
-    """Clean, reduce, diff against earlier batches and store one micro-batch."""
+    """Clean one micro-batch, reduce it together with earlier ones and store it."""
     write_id = uuid.uuid4().hex
     prepared = feed.prepare(batch).persist()
     try:
@@ -105,17 +112,11 @@ def process_batch(spark: SparkSession, feed: Feed, store: str, batch: DataFrame,
                                  F.col(f"_f_{name}").alias("failed"), F.col("_dropped").alias("dropped_rows"))
             rule_rows = part if rule_rows is None else rule_rows.unionByName(part)
 
-        reduced = feed.reduce(prepared.where(~failed_any)).withColumn("etl_timestamp", F.current_timestamp())
-        reduced = reduced.checkpoint(eager=True)
-        # only keys of this batch can change: reduce just their stored rows
-        state = read_silver(spark, store, feed, before_batch=batch_id, keys=reduced.select(*feed.keys))
-        if state is None:
-            changes = reduced.select(*feed.columns).withColumn(CHANGE_TYPE, F.lit("insert"))
-        else:
-            changes = feed.diff(state.select(*feed.columns), reduced.select(*feed.columns))
-        out = (reduced.withColumn(KIND, F.lit("row")).withColumn(CHANGE_TYPE, F.lit(None).cast("string"))
-               .unionByName(changes.withColumn(KIND, F.lit("change"))
-                            .withColumn("etl_timestamp", F.lit(None).cast("timestamp")))
+        batch_rows = prepared.where(~failed_any).select(*feed.columns)
+        # only keys of this batch can change, and they lie in its parts
+        state = _stored(spark, store, feed, batch_id, batch_rows)
+        out = (feed.merge(state, batch_rows)
+               .withColumn("etl_timestamp", F.when(F.col(KIND) == "row", F.current_timestamp()))
                .withColumn(BATCH, F.lit(batch_id).cast("bigint")).withColumn(WRITE, F.lit(write_id))
                .withColumn(PART, feed.part()))
         out.hint("rebalance", *map(F.col, FOLDERS)).write.mode("append").partitionBy(*FOLDERS).parquet(f"{store}/rows")

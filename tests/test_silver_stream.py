@@ -48,3 +48,22 @@ def test_a_load_reads_only_the_months_it_touches(spark, sf0001, tmp_path):
     assert f" = {part})" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
     expected = feed.reduce(feed.clean(logs)).where("date LIKE '201702%'")
     assert Counter(rows_of(found.drop("etl_timestamp"))) == Counter(rows_of(expected))
+
+
+def test_each_row_is_stored_once_with_the_change_it_makes(spark, tmp_path):
+    feed, store = FEEDS["user_logs_silver"], str(tmp_path / "store")
+
+    def log(*rows):
+        return spark.createDataFrame(
+            [(member, date, n, "1", 1, 1, 1, 1, 1.0) for member, date, n in rows],
+            "msno string, date string, num_25 int, num_50 string, num_75 int, num_985 int, num_100 int, num_unq int, total_secs double")
+
+    process_batch(spark, feed, store, log(("a", "20170201", 3), ("a", "20170201", 1), ("a", None, 2), ("b", "20170301", 5)), 0)
+    assert spark.read.parquet(f"{store}/rows").count() == 3
+    process_batch(spark, feed, store, log(("a", "20170201", 4), ("a", None, 2), ("b", "20170301", None), ("c", None, None)), 1)
+    changes = read_changes(spark, store, feed).where("_batch_id = 1").select("msno", "date", "num_25", "_change_type")
+    assert Counter(map(tuple, changes.collect())) == Counter([
+        ("a", "20170201", 3, "update_preimage"), ("a", "20170201", 4, "update_postimage"), ("c", None, None, "insert")])
+    assert spark.read.parquet(f"{store}/rows").where("_batch_id = 1").count() == 5
+    assert Counter(map(tuple, read_silver(spark, store, feed).select("msno", "date", "num_25").collect())) == Counter([
+        ("a", "20170201", 4), ("a", None, 2), ("b", "20170301", 5), ("c", None, None)])
