@@ -17,7 +17,7 @@ from pyspark.ml.classification import (
     LogisticRegression,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import Imputer, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +26,8 @@ from encore.session import new_workspace
 
 LABEL = "is_churn"
 SEED = 42
+#: Values of a category that a tree tells apart (its ``maxBins``).
+CATEGORIES = 32
 
 
 # ---------------------------------------------------------------- splits
@@ -130,11 +132,16 @@ def feature_columns(df: DataFrame) -> list[str]:
 
 def build_pipeline(df: DataFrame, classifier) -> Pipeline:
     """Registration text becomes a day number, gender an index (unseen labels kept),
-    NULL numbers are imputed, and everything is assembled into one vector."""
+    NULL numbers are imputed, and everything is assembled into one vector.
+
+    Gender is free text, so its labels grow with the table. The most frequent ones of ``df`` are
+    categories of their own and all others share the one of unseen labels."""
     reg = SQLTransformer(statement=(
         "SELECT *, CAST(datediff(try_to_date(registration_init_time, 'yyyyMMdd'), DATE '1970-01-01') "
         "AS DOUBLE) AS reg_days FROM __THIS__"))
-    gender = StringIndexer(inputCol="gender", outputCol="gender_ix", handleInvalid="keep")
+    frequent = (df.where("gender IS NOT NULL").groupBy("gender").count()
+                .orderBy(F.desc("count"), "gender").limit(CATEGORIES - 1).collect())
+    gender = StringIndexerModel.from_labels([label for label, _ in frequent], "gender", "gender_ix", handleInvalid="keep")
     numeric = [c for c, t in df.dtypes if c in feature_columns(df)
                and t in ("int", "bigint", "double", "float", "smallint")] + ["reg_days"]
     imputed = [f"{c}_imp" for c in numeric]

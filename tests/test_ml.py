@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -57,3 +58,17 @@ def test_class_metrics_on_fixed_predictions(spark):
     assert abs(m["0"]["f1"] - 2 / 3) < 1e-9
     assert abs(m["weighted"]["f1"] - (0.5 * 2 + (2 / 3) * 3) / 5) < 1e-9
     assert m["weighted"]["support"] == 5
+
+
+@pytest.fixture(scope="module")
+def many_genders(spark):
+    """Made-up training rows whose gender text has more labels than a tree tells apart."""
+    return spark.range(600).select(
+        (F.col("id") % 3 == 0).cast("int").alias("is_churn"), (F.col("id") % 3).cast("int").alias("is_cancel"),
+        F.when(F.col("id") < 400, "NA").otherwise(F.concat(F.lit("broken line "), F.col("id") % 100)).alias("gender"),
+        F.lit("20150301").alias("registration_init_time")).checkpoint()
+
+
+def test_training_with_many_gender_labels(spark, many_genders):
+    model = ML.build_pipeline(many_genders, ML.default_classifier()).fit(many_genders)
+    assert ML.evaluate(ML.saved(model, new_workspace(spark, "t-labels")), many_genders)["weighted_f1"] == 1.0
