@@ -72,3 +72,12 @@ def many_genders(spark):
 def test_training_with_many_gender_labels(spark, many_genders):
     model = ML.build_pipeline(many_genders, ML.default_classifier()).fit(many_genders)
     assert ML.evaluate(ML.saved(model, new_workspace(spark, "t-labels")), many_genders)["weighted_f1"] == 1.0
+
+
+@pytest.mark.parametrize("name", ["decision_tree", "gradient_boosted_trees"])
+def test_every_tree_candidate_takes_many_gender_labels(many_genders, name):
+    classifier = next(found for kind, _, found in ML.candidates() if kind == name)
+    if name == "gradient_boosted_trees":
+        classifier = classifier.copy().setMaxIter(2)
+    model = ML.build_pipeline(many_genders, classifier).fit(many_genders)
+    assert ML.evaluate(model, many_genders)["weighted_f1"] == 1.0
