@@ -81,3 +81,12 @@ def test_every_tree_candidate_takes_many_gender_labels(many_genders, name):
         classifier = classifier.copy().setMaxIter(2)
     model = ML.build_pipeline(many_genders, classifier).fit(many_genders)
     assert ML.evaluate(model, many_genders)["weighted_f1"] == 1.0
+
+
+def test_scoring_keeps_rows_whatever_their_gender_label(spark, many_genders):
+    root = new_workspace(spark, "t-unseen")
+    ML.saved(ML.build_pipeline(many_genders, ML.default_classifier()).fit(many_genders), f"{root}/model")
+    unseen = many_genders.withColumn("gender", F.concat("gender", F.lit(" unseen")))
+    rows = many_genders.unionByName(unseen).unionByName(many_genders.withColumn("gender", F.lit(None).cast("string")))
+    scored = ML.score(root, rows, f"{root}/scored")
+    assert scored.count() == 1800 and scored.where("prediction IS NULL").isEmpty()
