@@ -301,18 +301,19 @@ GROUP BY 1, 2
 
 
 def tenure_vs_listening(logs: DataFrame, members: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Mean listening seconds per (member, cancel flag, days since registration)."""
+    """Mean listening seconds per (member, cancel flag, days since registration).
+
+    Registrations and cancel flags are joined first (a few rows per member), so the listening
+    days are sorted for one join and held by one aggregation."""
     per_day = (logs.where(F.col("msno").isNotNull())
                .groupBy("msno", "date")
                .agg(F.sum("total_secs").alias("_s"), F.count("total_secs").alias("_c")))
     reg = members.where(F.col("msno").isNotNull()).select(
         "msno", parse_day("registration_init_time").alias("_reg"))
-    tenure = (per_day.join(reg, "msno")
-              .withColumn("days_subscriber", F.datediff(parse_day("date"), F.col("_reg")).cast("int"))
-              .groupBy("msno", "days_subscriber").agg(F.sum("_s").alias("_s"), F.sum("_c").alias("_c")))
     churn_pairs = (transactions.where(F.col("msno").isNotNull())
                    .select("msno", F.col("is_cancel").alias("churned")).distinct())
-    return (tenure.join(churn_pairs, "msno")
+    return (per_day.join(reg.join(churn_pairs, "msno"), "msno")
+            .withColumn("days_subscriber", F.datediff(parse_day("date"), F.col("_reg")).cast("int"))
             .groupBy("msno", "churned", "days_subscriber")
             .agg(F.sum("_s").alias("_s"), F.sum("_c").alias("_c"))
             .select("msno", "churned", "days_subscriber",

@@ -87,3 +87,17 @@ def test_sample_rows_are_table_rows(spark, sf001):
     assert sum(got.values()) == 5
     table = Counter(tuple(r) for r in spark.read.parquet(f"{sf001}/member_transactions.parquet").collect())
     assert all(table[k] >= v for k, v in got.items())
+
+
+def test_tenure_holds_the_listening_days_once_after_joining(spark):
+    """Made-up rows of a member with two registrations and both cancel flags."""
+    logs = spark.createDataFrame([("a", "20170103", 10.0), ("a", "20170103", 20.0), ("a", "20170102", 60.0)],
+                                 "msno string, date string, total_secs double")
+    members = spark.createDataFrame([("a", "20170101"), ("a", "20170102")], "msno string, registration_init_time string")
+    paid = spark.createDataFrame([("a", 0), ("a", 1), ("a", 1)], "msno string, is_cancel int")
+    found = A.tenure_vs_listening(logs, members, paid)
+    assert {tuple(r) for r in found.collect()} == {
+        ("a", flag, days, secs) for flag in (0, 1) for days, secs in ((0, 60.0), (1, 30.0), (2, 15.0))}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    above_joins = plan[:plan.index("Join")]
+    assert above_joins.count("Aggregate [") == 1 and plan.count("Aggregate [") == 3
