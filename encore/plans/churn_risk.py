@@ -58,12 +58,13 @@ def member_labels(labels: DataFrame) -> DataFrame:
 def fit_risk(rows: DataFrame) -> PipelineModel | None:
     """A forest over all columns but key, side and label; none without members of both kinds.
 
-    Rows are put in a fixed order first, as a forest draws its samples by their place.
+    Rows are put in a fixed order first, as a forest draws its samples by their place. Each row keeps
+    its place in every tree: the same forest grows, without walking down from the roots at every level.
     """
     if rows.select("label").distinct().count() < 2:
         return None
     features = [c for c in rows.columns if c not in ("msno", "split", "label")]
-    forest = RandomForestClassifier(numTrees=60, maxDepth=8, minInstancesPerNode=5, seed=SEED)
+    forest = RandomForestClassifier(numTrees=60, maxDepth=8, minInstancesPerNode=5, seed=SEED, cacheNodeIds=True)
     return Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"), forest]).fit(
         rows.repartition("msno").sortWithinPartitions(*rows.columns))
 

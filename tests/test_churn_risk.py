@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from encore.plans import churn_risk as R
@@ -52,3 +53,16 @@ def test_labels_of_one_kind_give_a_constant(spark):
     labels = spark.createDataFrame([("a", 1), ("b", 1)], "msno string, is_churn int")
     scored = R.score_members(spark, features, labels, new_workspace(spark, "t-risk"))
     assert [r["churn_probability"] for r in scored.collect()] == [0.5, 0.5]
+
+
+def test_forest_keeps_the_place_of_each_row(spark):
+    """It is the forest that grows without that, and no level walks down from the roots again."""
+    rows = spark.range(400).select(
+        F.col("id").cast("string").alias("msno"), (F.col("id") % 7).cast("double").alias("payments"),
+        (F.col("id") % 5).cast("double").alias("songs"), (F.col("id") * 3 % 7 > 3).cast("double").alias("label"))
+    assembler, forest = R.fit_risk(rows).stages
+    assert forest.getCacheNodeIds()
+    plain = RandomForestClassifier(numTrees=60, maxDepth=8, minInstancesPerNode=5, seed=R.SEED).fit(
+        assembler.transform(rows.repartition("msno").sortWithinPartitions(*rows.columns)))
+    assert [tree.toDebugString.split("\n", 1)[1] for tree in forest.trees] == [
+        tree.toDebugString.split("\n", 1)[1] for tree in plain.trees]
