@@ -11,6 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Rows that one task reduces, about; they take some 100 MB there.
+ROWS_PER_TASK = 400_000
+
+
+def by_key(df: DataFrame, keys: list[str], rows: int) -> DataFrame:
+    """Deal the ``rows`` rows of ``df`` out by ``keys``, so that they can be reduced where they are.
+
+    For rows that are mostly one to a key, where combining them before the shuffle only costs a sort.
+    The tasks grow in number with the rows, not in size."""
+    return df.repartition(max(1, -(-rows // ROWS_PER_TASK)), *keys)
+
 
 def latest_by_key(df: DataFrame, keys: list[str], order: list[str | Column]) -> DataFrame:
     """One row per distinct ``keys`` (NULL keys group together): the row that is

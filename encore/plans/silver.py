@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from encore.functions import parse_day, strict_int
 from encore.operators.changes import CHANGE_TYPE
-from encore.operators.dedup import latest_by_key
+from encore.operators.dedup import by_key, latest_by_key
 from encore.operators.quality import expect_or_drop
 
 
@@ -56,20 +56,21 @@ class Feed:
         """Like :meth:`reduce`, keeping ``df``'s columns, with ``extra_order`` breaking ties."""
         return latest_by_key(df, self.keys, self.order + extra_order)
 
-    def merge(self, stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+    def merge(self, stored: DataFrame | None, batch: DataFrame, count: int) -> DataFrame:
         """One row per key of ``batch``, and the ``stored`` rows that these replace.
 
         Rows of kind "row" are the batch's own, with the change that each makes: "insert" for a new
         key, "update_postimage" where it beats the stored rows, else none. What it beats has the kind
         "change" and is its "update_preimage". One aggregation over both sides finds all of this;
-        NULL keys match.
+        NULL keys match. ``count`` is the number of rows of both sides, which sets the number of tasks.
         """
         rest = self.order + [c for c in self.columns if c not in self.keys and c not in self.order]
         rows = batch.select(*self.columns, F.lit(True).alias("_new"))
         if stored is not None:
             rows = rows.unionByName(stored.select(*self.columns, F.lit(False).alias("_new")))
         best, new = F.struct(*rest), F.col("_new")
-        sides = rows.groupBy(*self.keys).agg(F.max(F.when(new, best)).alias("new"), F.max(F.when(~new, best)).alias("old"))
+        sides = by_key(rows, self.keys, count).groupBy(*self.keys).agg(
+            F.max(F.when(new, best)).alias("new"), F.max(F.when(~new, best)).alias("old"))
         wins = F.col("new") > F.col("old")
 
         def row(side: str, kind: str, change: Column) -> Column:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from encore.operators.changes import CHANGE_TYPE
+from encore.operators.dedup import by_key
 from encore.operators.quality import holds
 from encore.plans.silver import KIND, Feed
 
@@ -60,6 +61,8 @@ def read_silver(spark: SparkSession, store: str, feed: Feed, before_batch: int |
     if keys is not None:
         parts = [part for (part,) in keys.select(feed.part()).distinct().collect()]  # PARTS at most
         rows = rows.where(F.col(PART).isin(parts))
+    stored = rows.count()
+    if keys is not None:
         k = keys.select(*[F.col(c).alias(f"_k_{c}") for c in feed.keys]).distinct()
         cond = None
         for c in feed.keys:
@@ -69,7 +72,7 @@ def read_silver(spark: SparkSession, store: str, feed: Feed, before_batch: int |
     cols = feed.columns + ["etl_timestamp"]
     # ties on the data columns go to the earliest load time
     ordered = rows.select(*cols, (-F.unix_micros("etl_timestamp")).alias("_first"))
-    best = feed.reduce_with(ordered, extra_order=["_first"])
+    best = feed.reduce_with(by_key(ordered, feed.keys, stored), extra_order=["_first"])
     return best.select(*cols)
 
 
@@ -104,22 +107,21 @@ def process_batch(spark: SparkSession, feed: Feed, store: str, batch: DataFrame,
             failed_any = failed_any | ~ok
         counts = prepared.agg(F.count(F.lit(1)).alias("_rows"),
                               F.count_if(failed_any).alias("_dropped"),
-                              *[F.count_if(~ok).alias(f"_f_{name}") for name, ok in rules])
-        rule_rows = None
-        for name, _ in rules:
-            part = counts.select(F.lit(feed.name).alias("dataset"), F.lit(name).alias("rule"),
-                                 (F.col("_rows") - F.col(f"_f_{name}")).alias("passed"),
-                                 F.col(f"_f_{name}").alias("failed"), F.col("_dropped").alias("dropped_rows"))
-            rule_rows = part if rule_rows is None else rule_rows.unionByName(part)
+                              *[F.count_if(~ok).alias(f"_f_{name}") for name, ok in rules]).first()
+        rule_rows = spark.createDataFrame(
+            [(feed.name, name, counts["_rows"] - counts[f"_f_{name}"], counts[f"_f_{name}"], counts["_dropped"])
+             for name, _ in rules],
+            "dataset STRING, rule STRING, passed BIGINT, failed BIGINT, dropped_rows BIGINT")
 
         batch_rows = prepared.where(~failed_any).select(*feed.columns)
         # only keys of this batch can change, and they lie in its parts
         state = _stored(spark, store, feed, batch_id, batch_rows)
-        out = (feed.merge(state, batch_rows)
+        rows = counts["_rows"] - counts["_dropped"] + (state.count() if state is not None else 0)
+        out = (feed.merge(state, batch_rows, rows)
                .withColumn("etl_timestamp", F.when(F.col(KIND) == "row", F.current_timestamp()))
                .withColumn(BATCH, F.lit(batch_id).cast("bigint")).withColumn(WRITE, F.lit(write_id))
                .withColumn(PART, feed.part()))
-        out.hint("rebalance", *map(F.col, FOLDERS)).write.mode("append").partitionBy(*FOLDERS).parquet(f"{store}/rows")
+        out.write.mode("append").partitionBy(*FOLDERS).parquet(f"{store}/rows")
         (rule_rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")).withColumn(WRITE, F.lit(write_id))
          .coalesce(1).write.mode("append").parquet(f"{store}/rules"))
     finally:

@@ -67,3 +67,16 @@ def test_each_row_is_stored_once_with_the_change_it_makes(spark, tmp_path):
     assert spark.read.parquet(f"{store}/rows").where("_batch_id = 1").count() == 5
     assert Counter(map(tuple, read_silver(spark, store, feed).select("msno", "date", "num_25").collect())) == Counter([
         ("a", "20170201", 4), ("a", None, 2), ("b", "20170301", 5), ("c", None, None)])
+
+
+def test_more_rows_bring_more_tasks_not_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("encore.operators.dedup.ROWS_PER_TASK", 50)
+    feed, store = FEEDS["user_logs_silver"], str(tmp_path / "store")
+    logs = spark.range(1000).select(
+        F.concat(F.lit("m"), F.col("id")).alias("msno"), F.lit("20170201").alias("date"), F.lit("1").alias("num_50"),
+        *[F.lit(1).alias(c) for c in ("num_25", "num_75", "num_985", "num_100", "num_unq")], F.lit(1.0).alias("total_secs"))
+    process_batch(spark, feed, store, logs, 0)
+    stored = spark.read.parquet(f"{store}/rows").groupBy(F.input_file_name()).count().agg(F.count("*"), F.max("count")).first()
+    assert stored[0] == 20 and stored[1] < 100
+    table = read_silver(spark, store, feed)
+    assert table.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 100 and table.count() == 1000
